@@ -58,7 +58,7 @@ def code_text(c: str | Column) -> Column:
 def double_code_text(c: str | Column) -> Column:
     """Text of a double code: whole values through long so they print without '.0'."""
     col = as_col(c)
-    return F.when(col == F.floor(col), col.cast("long").cast("string")).otherwise(col.cast("string"))
+    return F.when((col == F.floor(col)) & (F.abs(col) < 1e15), col.cast("long").cast("string")).otherwise(col.cast("string"))
 
 
 def format_subject_id(n: str | Column, prefix: str = "p", width: int = 7) -> Column:

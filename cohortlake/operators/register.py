@@ -125,32 +125,27 @@ def infer_column_types(raw: DataFrame, columns=REGISTER_COLUMNS) -> DataFrame:
     bits; else ``double`` if every value is a number with a decimal point (a
     decimal comma fails); else ``date`` if every value is a valid yyyy-mm-dd;
     else ``string``. Missing values (empty, NA) are ignored; a column with only
-    missing values is ``string``. One pass over the data computes all columns.
+    missing values is ``string``. Cells are unpivoted to ``(column, value)`` and
+    aggregated per column with map-side combining.
     """
-    aggs = []
-    for c in columns:
-        t = clean_text(c)
-        present = t.isNotNull()
-        is_int = t.rlike(INTEGER_PATTERN) & t.try_cast("long").isNotNull()
-        is_double = t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$") & t.try_cast("double").isNotNull()
-        is_date = t.rlike(ISO_DATE_PATTERN) & F.try_to_date(t, "yyyy-MM-dd").isNotNull()
-        aggs += [
-            F.count_if(present).alias(f"{c}__n"),
-            F.count_if(~present | t.isNull()).alias(f"{c}__miss"),
-            F.count_if(present & ~is_int).alias(f"{c}__notint"),
-            F.count_if(present & ~is_double & ~is_int).alias(f"{c}__notdouble"),
-            F.count_if(present & ~is_date).alias(f"{c}__notdate"),
-        ]
-    wide = raw.agg(*aggs)
-    rows = []
-    for c in columns:
-        n, miss = F.col(f"{c}__n"), F.col(f"{c}__miss")
-        kind = (
-            F.when(n == 0, "string")
-            .when(F.col(f"{c}__notint") == 0, "int")
-            .when(F.col(f"{c}__notdouble") == 0, "double")
-            .when(F.col(f"{c}__notdate") == 0, "date")
-            .otherwise("string")
-        )
-        rows.append(F.struct(F.lit(c).alias("column"), kind.alias("inferred_type"), n.alias("n_values"), miss.alias("n_missing")))
-    return wide.select(F.inline(F.array(*rows)))
+    cells = raw.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), qcol(c).alias("v")) for c in columns])))
+    t = clean_text(F.col("v"))
+    present = t.isNotNull()
+    is_int = t.rlike(INTEGER_PATTERN) & t.try_cast("long").isNotNull()
+    is_double = t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$") & t.try_cast("double").isNotNull()
+    is_date = t.rlike(ISO_DATE_PATTERN) & F.try_to_date(t, "yyyy-MM-dd").isNotNull()
+    stats = cells.groupBy("column").agg(
+        F.count_if(present).alias("n_values"),
+        F.count_if(~present).alias("n_missing"),
+        F.count_if(present & ~is_int).alias("not_int"),
+        F.count_if(present & ~is_double & ~is_int).alias("not_double"),
+        F.count_if(present & ~is_date).alias("not_date"),
+    )
+    kind = (
+        F.when(F.col("n_values") == 0, "string")
+        .when(F.col("not_int") == 0, "int")
+        .when(F.col("not_double") == 0, "double")
+        .when(F.col("not_date") == 0, "date")
+        .otherwise("string")
+    )
+    return stats.select("column", kind.alias("inferred_type"), "n_values", "n_missing")

@@ -1,0 +1,67 @@
+"""Versioned Parquet tables: every change writes a new version folder, then records it in a log.
+
+Plain Parquet has no transactions, so a table is never overwritten while it
+is being read. A change writes ``<root>/v<NNNNNN>`` and only then appends a row
+to ``<root>/_log``; readers take the highest logged version. A job that stops
+half way leaves an unlogged folder that no reader sees, and a rerun simply
+writes the next version.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _log(spark: SparkSession, root: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{root}/_log")
+    except AnalysisException:
+        return None
+
+
+def latest_version(spark: SparkSession, root: str) -> int:
+    """Highest committed version, 0 when the table has none."""
+    log = _log(spark, root)
+    if log is None:
+        return 0
+    v = log.agg(F.max("version")).first()[0]
+    return int(v or 0)
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+    """The table's current version, or None when nothing has been committed."""
+    v = latest_version(spark, root)
+    return spark.read.parquet(f"{root}/v{v:06d}") if v else None
+
+
+def commit(df: DataFrame, root: str, note: str = "") -> DataFrame:
+    """Write ``df`` as the next version and log it; returns the stored version read back."""
+    spark = df.sparkSession
+    v = latest_version(spark, root) + 1
+    path = f"{root}/v{v:06d}"
+    df.write.mode("overwrite").parquet(path)
+    spark.createDataFrame([(v, path, note)], "version int, path string, note string").write.mode("append").parquet(f"{root}/_log")
+    return spark.read.parquet(path)
+
+
+def read_ledger(spark: SparkSession, root: str) -> DataFrame | None:
+    """Names of the input files already applied to a table (``source_file``), or None."""
+    try:
+        return spark.read.parquet(f"{root}/_applied")
+    except AnalysisException:
+        return None
+
+
+def record_applied(files: DataFrame, root: str) -> None:
+    """Remember input files as applied, after the version holding them is committed."""
+    files.select("source_file").distinct().write.mode("append").parquet(f"{root}/_applied")
+
+
+def unapplied(df: DataFrame, root: str, file_col: str = "source_file") -> DataFrame:
+    """Rows of input files not yet applied to the table at ``root``."""
+    ledger = read_ledger(df.sparkSession, root)
+    if ledger is None:
+        return df
+    return df.join(ledger.withColumnRenamed("source_file", file_col), file_col, "left_anti")
