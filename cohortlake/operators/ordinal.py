@@ -11,8 +11,11 @@ numbers rows in a distributed way instead:
 3. add the number of rows of the same group in earlier slices, found from a
    table of slice sizes that has at most one row per (slice, group).
 
-The order columns must be unique within a group, so the numbering is
-deterministic and the same on every re-run of a lost task.
+The sliced and locally numbered rows are checkpointed into the shared work
+folder before the slice sizes are taken: range boundaries come from a sample,
+and a second evaluation of an input that was itself shuffled could draw other
+boundaries. The order columns must be unique within a group, so the
+numbering is deterministic.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlake.functions.columns import qcol
+from cohortlake.session import cut_lineage
 
 
 def ordinal(df: DataFrame, group: tuple[str, ...] | list[str], order: tuple[str, ...] | list[str],
@@ -31,13 +35,17 @@ def ordinal(df: DataFrame, group: tuple[str, ...] | list[str], order: tuple[str,
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [qcol(c) for c in (*group, *order)]
     sliced = df.repartitionByRange(n, *keys).withColumn("_slice", F.spark_partition_id())
-    local = sliced.withColumn(
+    local = cut_lineage(sliced.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_slice", *[qcol(c) for c in group]).orderBy(*[qcol(c) for c in order]))
-    )
+    ))
     sizes = local.groupBy("_slice", *[qcol(c) for c in group]).agg(F.max("_local").alias("_n"))
     before = Window.partitionBy(*[qcol(c) for c in group]).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    joined = local.join(offsets, on=["_slice", *group], how="inner")
+    offsets = offsets.select(F.col("_slice").alias("_os"), *[qcol(c).alias(f"_og{i}") for i, c in enumerate(group)], "_offset")
+    cond = local["_slice"] == offsets["_os"]
+    for i, c in enumerate(group):
+        cond = cond & local[c].eqNullSafe(offsets[f"_og{i}"])
+    joined = local.join(offsets, cond, "inner").drop("_os", *[f"_og{i}" for i in range(len(group))])
     return joined.withColumn(name, (F.col("_local") + F.col("_offset")).cast("int")).drop("_slice", "_local", "_offset")
 
 
