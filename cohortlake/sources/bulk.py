@@ -1,6 +1,6 @@
 """Bulk NDJSON files: an action line naming the index, then the document, for every document.
 
-Writing produces one folder per index (``<root>/_index=<name>/part-*``) so that
+Writing produces one folder per index (``<root>/_folder=<name>/part-*``) so that
 an index with most of the documents is still written by many tasks. Reading
 does not pair lines by position, since a file split can fall between an
 action and its document: each file names a single index, found from its action
@@ -39,14 +39,17 @@ def encode_document(df: DataFrame, columns: list[str] | None = None, digits: int
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"})
 
 
-def bulk_lines(docs: DataFrame, index_col: str = "_index", doc_col: str = "doc") -> DataFrame:
-    """``(_index, value)`` where value is the action line, a newline, then the document."""
-    return docs.select(qcol(index_col).alias("_index"), F.concat_ws("\n", action_line(qcol(index_col)), qcol(doc_col)).alias("value"))
+def bulk_lines(docs: DataFrame, index_col: str = "_index", doc_col: str = "doc", folder_col: str | None = None) -> DataFrame:
+    """``(_folder, value)`` where value is the action line, a newline, then the document."""
+    folder = qcol(folder_col or index_col)
+    return docs.select(folder.alias("_folder"), F.concat_ws("\n", action_line(qcol(index_col)), qcol(doc_col)).alias("value"))
 
 
-def write_bulk_ndjson(docs: DataFrame, root: str, index_col: str = "_index", doc_col: str = "doc", mode: str = "append") -> None:
-    """Write documents as bulk NDJSON, one folder per index; no ids, nulls explicit."""
-    bulk_lines(docs, index_col, doc_col).write.mode(mode).partitionBy("_index").text(root)
+def write_bulk_ndjson(docs: DataFrame, root: str, index_col: str = "_index", doc_col: str = "doc", mode: str = "append",
+                      folder_col: str | None = None) -> None:
+    """Write documents as bulk NDJSON, one folder per index (or per ``folder_col`` value); no ids, nulls explicit."""
+    lines = bulk_lines(docs, index_col, doc_col, folder_col)
+    lines.write.mode(mode).partitionBy("_folder").text(root)
 
 
 def scan_bulk_ndjson(spark: SparkSession, path: str) -> DataFrame:
