@@ -70,7 +70,7 @@ def subcohort_visit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # The current register and the lake's events, in SQL.
-CURRENT_REGISTER_SQL = """
+CURRENT_REGISTER_CTE = """
 current_register AS (
   SELECT * FROM (
     SELECT r.*, trim(pat_code) AS pc,
@@ -79,7 +79,7 @@ current_register AS (
     FROM register_rows r) WHERE rn = 1
 )"""
 
-LAKE_EVENTS_SQL = CURRENT_REGISTER_SQL + """,
+LAKE_EVENTS_CTE = CURRENT_REGISTER_CTE + """,
 lake_events AS (
   SELECT trim(subject_id) AS subject_id, event_date, dataset_filename, sample_setting AS event_setting
   FROM sample_events
@@ -95,15 +95,15 @@ lake_events AS (
   FROM current_register
 )"""
 
-DATASET_FILE_COUNTS_SQL = "WITH " + LAKE_EVENTS_SQL + """
+DATASET_FILE_COUNTS_SQL = "WITH " + LAKE_EVENTS_CTE + """
 SELECT dataset_filename, count(*) AS doc_count FROM lake_events
 WHERE dataset_filename IS NOT NULL GROUP BY 1"""
 
-INDIVIDUALS_PER_DATASET_SQL = "WITH " + LAKE_EVENTS_SQL + """
+INDIVIDUALS_PER_DATASET_SQL = "WITH " + LAKE_EVENTS_CTE + """
 SELECT dataset_filename, subject_id, count(*) AS doc_count FROM lake_events
 WHERE dataset_filename IS NOT NULL AND subject_id IS NOT NULL GROUP BY 1, 2"""
 
-DATASET_OVERLAP_SQL = "WITH " + LAKE_EVENTS_SQL + """,
+DATASET_OVERLAP_SQL = "WITH " + LAKE_EVENTS_CTE + """,
 m AS (SELECT DISTINCT dataset_filename AS d, subject_id AS s FROM lake_events
       WHERE dataset_filename IS NOT NULL AND subject_id IS NOT NULL),
 n AS (SELECT d, count(*) AS n FROM m GROUP BY d)
@@ -112,12 +112,12 @@ FROM m a JOIN m b ON a.s = b.s AND a.d < b.d
 JOIN n na ON na.d = a.d JOIN n nb ON nb.d = b.d
 GROUP BY 1, 2, 3, 4"""
 
-REPEAT_INDIVIDUALS_SQL = "WITH " + LAKE_EVENTS_SQL + """
+REPEAT_INDIVIDUALS_SQL = "WITH " + LAKE_EVENTS_CTE + """
 SELECT subject_id, count(DISTINCT event_date) AS n_dates, min(event_date) AS first_date, max(event_date) AS last_date
 FROM lake_events WHERE subject_id IS NOT NULL AND event_date IS NOT NULL
 GROUP BY 1 HAVING count(DISTINCT event_date) >= 2"""
 
-INDIVIDUAL_EVENT_TIMELINE_SQL = "WITH " + LAKE_EVENTS_SQL + """,
+INDIVIDUAL_EVENT_TIMELINE_SQL = "WITH " + LAKE_EVENTS_CTE + """,
 per AS (SELECT subject_id, count(*) AS n_events, count(DISTINCT dataset_filename) AS n_datasets,
                min(event_date) AS first_date, max(event_date) AS last_date
         FROM lake_events WHERE subject_id IS NOT NULL GROUP BY 1)
@@ -133,7 +133,7 @@ SELECT dataset_filename,
        count(*) AS n_rows
 FROM sample_events GROUP BY 1"""
 
-SUBCOHORT_VISIT_COUNTS_SQL = "WITH " + CURRENT_REGISTER_SQL + """
+SUBCOHORT_VISIT_COUNTS_SQL = "WITH " + CURRENT_REGISTER_CTE + """
 SELECT nullif(nullif(trim(delproj), ''), 'NA') AS delproj, count(*) AS n_visits,
        count(DISTINCT nullif(nullif(trim(subject_id), ''), 'NA')) AS n_individuals,
        min(CASE WHEN regexp_full_match(trim(pdatum), '\\d{4}-\\d{2}-\\d{2}') THEN try_cast(trim(pdatum) AS DATE) END) AS first_date,
