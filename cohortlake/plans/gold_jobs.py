@@ -249,3 +249,19 @@ SELECT s.index_id, count(e.parts) AS n_before,
        count(e.parts) FILTER (WHERE e.case_control IS NULL OR e.case_control <> 'control') AS n_after
 FROM s LEFT JOIN e ON len(e.parts) = 5 AND e.parts[3] = s.project AND e.parts[4] IS NOT DISTINCT FROM s.dataset
 GROUP BY 1"""
+
+
+def curate_analyte_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analytes per dataset by platform: the metabolite annotation rows, or the distinct proteins of the panel file.
+
+    Returns ``(project, dataset, doc)``, one search document per analyte with its ``dataset.filename``.
+    """
+    return _analyte_docs(Lake(spark, tables_dir))
+
+
+def curate_vardict_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Variable dictionaries as documents: one per variable and alias, attributes null in the whole file left out.
+
+    Returns ``(project, kind, doc)`` where kind names the index kind the dictionary feeds.
+    """
+    return _vardict_docs(decoded_documents(spark, tables_dir))
