@@ -26,25 +26,46 @@ def as_col(c: str | Column) -> Column:
     return qcol(c) if isinstance(c, str) else c
 
 
+def sql_name(name: str) -> str:
+    """A column name quoted for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _clean_sql(name: str) -> str:
+    q = sql_name(name)
+    return f"CASE WHEN trim({q}) IN ('', 'NA') THEN NULL ELSE trim({q}) END"
+
+
+# Typing rules are written as SQL text when the input is a column name: the whole
+# expression is built in one call instead of one call per operator.
+
 def clean_text(c: str | Column) -> Column:
     """Trimmed text; empty or ``NA`` becomes null."""
-    t = F.trim(as_col(c))
+    if isinstance(c, str):
+        return F.expr(_clean_sql(c))
+    t = F.trim(c)
     return F.when(t.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(t)
 
 
 def parse_decimal(c: str | Column) -> Column:
     """A number that may use a decimal comma: trim, comma to point, then read; unparsable is null."""
+    if isinstance(c, str):
+        return F.expr(f"try_cast(replace({_clean_sql(c)}, ',', '.') AS DOUBLE)")
     return F.regexp_replace(clean_text(c), ",", ".").try_cast("double")
 
 
 def parse_int(c: str | Column) -> Column:
     """A whole number in text, after trimming; anything else is null."""
-    t = clean_text(c)
-    return t.try_cast("int")
+    if isinstance(c, str):
+        return F.expr(f"try_cast({_clean_sql(c)} AS INT)")
+    return clean_text(c).try_cast("int")
 
 
 def parse_iso_date(c: str | Column) -> Column:
     """A date written exactly as yyyy-mm-dd and valid on the calendar; else null."""
+    if isinstance(c, str):
+        t = _clean_sql(c)
+        return F.expr(f"CASE WHEN {t} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' THEN try_to_date({t}, 'yyyy-MM-dd') END")
     t = clean_text(c)
     return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 

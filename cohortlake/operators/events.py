@@ -80,14 +80,24 @@ def union_by_name(*dfs: DataFrame) -> DataFrame:
 
 def union_events(register: DataFrame, samples: DataFrame, filename: str = REGISTER_FILENAME,
                  columns=UNION_EVENT_COLUMNS) -> DataFrame:
-    """Health, questionnaire and sample events in one table, by column name."""
-    parts = [health_events(register, filename), questionnaire_events(register, filename), samples]
-    aligned = []
-    for df in parts:
-        have = set(df.columns)
-        aligned.append(df.select(*[qcol(c) for c in columns if c in have]))
-    out = union_by_name(*aligned)
-    return out.select(*[qcol(c) for c in columns])
+    """Health, questionnaire and sample events in one table, appended by column name.
+
+    The register needs only ``subject_id, pat_code, delproj, pdatum, q_date``;
+    a column a source lacks is null.
+    """
+    reg = register.select(
+        "subject_id", "pat_code", F.col("delproj").alias("event_setting"),
+        F.explode(F.array(
+            F.struct(F.lit("health,sample").alias("event_type"), F.col("pdatum").alias("event_date")),
+            F.struct(F.lit("questionnaire").alias("event_type"), F.col("q_date").alias("event_date")),
+        )).alias("e"),
+    ).select(
+        "subject_id", "pat_code", "e.event_type", "e.event_date", "event_setting",
+        F.lit(filename).alias("dataset_filename"), F.lit("register").alias("dataset_datatype"),
+    )
+    parts = [reg, samples]
+    aligned = [df.select(*[qcol(c) for c in columns if c in set(df.columns)]) for df in parts]
+    return union_by_name(*aligned).select(*[qcol(c) for c in columns])
 
 
 def lake_events(register: DataFrame, samples: DataFrame, filename: str = REGISTER_FILENAME) -> DataFrame:

@@ -1,10 +1,10 @@
 """Index tables: settings resolution, loading documents, field typing, deletes and refreshes.
 
 Instead of a search server, each index is a set of rows ``(_index, _id, doc,
-source_file)`` in one Parquet table partitioned by ``_index`` and kept in
-versions (see ``cohortlake.sources.versioned``). Loading all indices is one
-write, not a loop per index; a refresh writes a new version in which only the
-loaded indices are replaced.
+source_file)`` in one Parquet table kept in versions (see
+``cohortlake.sources.versioned``). Loading all indices is one write, not a
+loop per index, and writes only the new documents; a refresh writes a new
+version in which only the loaded indices are replaced.
 """
 
 from __future__ import annotations
@@ -78,16 +78,14 @@ def with_ids(docs: DataFrame) -> DataFrame:
 def load_documents(docs: DataFrame, root: str, settings: DataFrame) -> DataFrame:
     """Append ``(_index, doc, source_file)`` documents to the index table at ``root``.
 
-    Files already loaded are skipped (restarts append no file twice); every
+    Only the new documents are written (the version keeps the earlier
+    folders). Files already loaded are skipped (restarts append no file twice); every
     configured index exists afterwards, empty or not; indices without a
     template are logged and recorded. Returns the stored table.
     """
-    spark = docs.sparkSession
     fresh = versioned.unapplied(docs, root)
-    current = versioned.read_current(spark, root)
     new = with_ids(fresh).select("_index", "_id", "doc", "source_file")
-    merged = new if current is None else current.unionByName(new)
-    stored = versioned.commit(merged, root, "load")
+    stored = versioned.append(new, root, "load")
     versioned.record_applied(fresh, root)
     record_catalog(settings, root)
     return stored
@@ -163,24 +161,24 @@ def delete_by_query(root: str, spark, where: Column | None, indices: DataFrame |
 
 
 def leaf_fields(docs: DataFrame, depth: int = 4) -> DataFrame:
-    """``(_index, path, value)`` for every leaf of every JSON document; list items keep their field's path."""
-    level = docs.select("_index", F.explode(F.from_json("doc", ENTRY_MAP)).alias("path", "value"))
-    leaves = []
+    """``(_index, path, value)`` for every leaf of every JSON document; list items keep their field's path.
+
+    One chain of generators, one level per step: a list becomes one row per
+    item, a record one row per child (its path extended); anything else passes
+    through. The documents are read once; records deeper than ``depth`` stay
+    whole and are left out.
+    """
+    cur = docs.select("_index", F.explode(F.from_json("doc", ENTRY_MAP)).alias("path", "value"))
     for _ in range(depth):
-        kind = shape("value")
-        arrays = level.filter(kind == "array").select(
-            "_index", "path", F.explode(F.try_variant_get("value", "$", "array<variant>")).alias("value")
+        items = F.when(shape("value") == "array", F.try_variant_get("value", "$", "array<variant>")).otherwise(F.array("value"))
+        cur = cur.select("_index", "path", F.explode_outer(items).alias("value"))
+        cur = cur.select("_index", "path", "value", F.explode_outer(children("value")).alias("_k", "_v"))
+        cur = cur.select(
+            "_index",
+            F.when(F.col("_k").isNull(), F.col("path")).otherwise(F.concat_ws(".", "path", "_k")).alias("path"),
+            F.when(F.col("_k").isNull(), F.col("value")).otherwise(F.col("_v")).alias("value"),
         )
-        level = level.filter(kind != "array").unionByName(arrays)
-        kind = shape("value")
-        leaves.append(level.filter(kind != "object"))
-        level = level.filter(kind == "object").select(
-            "_index", F.col("path").alias("parent"), F.explode(children("value")).alias("child", "value")
-        ).select("_index", F.concat_ws(".", "parent", "child").alias("path"), "value")
-    out = leaves[0]
-    for more in leaves[1:]:
-        out = out.unionByName(more)
-    return out
+    return cur.filter(F.col("value").isNotNull() & (shape("value") != "object"))
 
 
 def json_type(v: Column) -> Column:

@@ -104,18 +104,21 @@ def latest_per_key(df: DataFrame, key: str, order: tuple[str, ...], payload: lis
     return out.select(qcol(key), *[F.col("_best")[c].alias(c) for c in (*order, *payload)])
 
 
-def current_register(raw: DataFrame) -> DataFrame:
+def current_register(raw: DataFrame, columns: tuple[str, ...] | list[str] = REGISTER_COLUMNS) -> DataFrame:
     """The current register: rule T typing, then one line per trimmed pat_code.
 
     The kept line has the latest ``file_mtime``, then the larger
     ``source_file``, then the larger ``line_no``. Exact repeats and late
     corrections are handled by the same rule; applying deliveries one at a time
-    in file_mtime order gives the same table.
+    in file_mtime order gives the same table. Only ``columns`` (plus
+    ``pat_code`` and the lineage columns) are typed and carried, since the
+    aggregate cannot prune the fields it carries.
     """
-    typed = type_register(raw)
-    cols = [c for c in typed.columns if c not in ("pat_code", "file_mtime", "source_file", "line_no")]
-    latest = latest_per_key(typed.filter(F.col("pat_code").isNotNull()), "pat_code", ("file_mtime", "source_file", "line_no"), cols)
-    return latest.select(*[qcol(c) for c in REGISTER_COLUMNS], "source_file", "line_no", "file_mtime")
+    keep = [c for c in REGISTER_COLUMNS if c in set(columns) | {"pat_code"}]
+    typed = type_register(raw.select("source_file", "line_no", "file_mtime", *keep))
+    payload = [c for c in keep if c != "pat_code"]
+    latest = latest_per_key(typed.filter(F.col("pat_code").isNotNull()), "pat_code", ("file_mtime", "source_file", "line_no"), payload)
+    return latest.select(*[qcol(c) for c in keep], "source_file", "line_no", "file_mtime")
 
 
 def infer_column_types(raw: DataFrame, columns=REGISTER_COLUMNS) -> DataFrame:

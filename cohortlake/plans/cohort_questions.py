@@ -20,7 +20,8 @@ from cohortlake.sources.lake_tables import Lake
 def lake_event_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The narrow lake-wide event table (subject_id, event_date, dataset_filename, event_setting)."""
     lake = Lake(spark, tables_dir)
-    return lake_events(current_register(lake.register_rows), lake.sample_events)
+    reg = current_register(lake.register_rows, ("subject_id", "delproj", "pdatum", "q_date"))
+    return lake_events(reg, lake.sample_events)
 
 
 def dataset_file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def dataset_case_control_counts(spark: SparkSession, tables_dir: str) -> DataFra
 
 def subcohort_visit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits, individuals and date span per sub-cohort of the current register."""
-    reg = current_register(Lake(spark, tables_dir).register_rows)
+    reg = current_register(Lake(spark, tables_dir).register_rows, ("subject_id", "delproj", "pdatum"))
     return cohorts.subcohort_visit_counts(reg.withColumn("subject_id", F.trim("subject_id")))
 
 

@@ -83,36 +83,57 @@ def _vardict_docs(decoded: DataFrame, register_file: str = REGISTER_FILENAME) ->
                                                      F.to_json(body, {"ignoreNullFields": "false"}).alias("doc"))
 
 
-def gold_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every gold document with the settings row that places it: ``project, dataset, kind, index_file, index_id, doc``."""
+def gold_documents(spark: SparkSession, tables_dir: str, settings: DataFrame | None = None) -> DataFrame:
+    """Every gold document with the settings row that places it: ``project, dataset, kind, index_file, index_id, doc``.
+
+    ``settings`` (default: all index settings) limits the documents to those
+    rows; record kinds no row asks for are not built at all.
+    """
     lake = Lake(spark, tables_dir)
-    settings = lake.index_settings.dropDuplicates()
-    reg = current_register(lake.register_rows)
-    health = health_events(reg).select(*HEALTH_COLUMNS)
-    quest = questionnaire_events(reg).select(*QUESTIONNAIRE_COLUMNS)
-    decoded = decoded_documents(spark, tables_dir)
-    flat = docs_ops.dataset_documents(docs_ops.descriptions_only(decoded).select("path", "doc"), lake.lake_datasets)
-    by_dataset = (
-        _event_docs(lake).withColumn("kind", F.lit("index_events"))
-        .unionByName(_analyte_docs(lake).withColumn("kind", F.lit("index_analytes")))
-        .unionByName(flat.select("project", "dataset", "doc").withColumn("kind", F.lit("index_dataset")))
-    )
-    register_docs = (
-        health.select(F.lit("index_health_events").alias("kind"), encode_document(health, rename=DOTTED).alias("doc"))
-        .unionByName(quest.select(F.lit("index_questionnaire_events").alias("kind"), encode_document(quest, rename=DOTTED).alias("doc")))
-    )
+    settings = (settings if settings is not None else lake.index_settings).dropDuplicates()
+    kinds = {r["kind"] for r in settings.select("kind").distinct().collect()}
     s = settings.select("project", "dataset", "kind", "index_file", "index_id")
-    # dataset-level documents join on project, dataset (null-safe) and kind
-    a = by_dataset.alias("a")
-    placed = s.alias("s").join(
-        a, (F.col("s.project") == F.col("a.project")) & F.col("s.dataset").eqNullSafe(F.col("a.dataset")) & (F.col("s.kind") == F.col("a.kind"))
-    ).select("s.project", "s.dataset", "s.kind", "s.index_file", "s.index_id", "a.doc")
-    reg_placed = s.join(register_docs, "kind").filter(F.col("project") == "register").select(
-        "project", "dataset", "kind", "index_file", "index_id", "doc"
-    )
-    vd = _vardict_docs(decoded)
-    vd_placed = s.join(vd, ["project", "kind"]).select("project", "dataset", "kind", "index_file", "index_id", "doc")
-    return placed.unionByName(reg_placed).unionByName(vd_placed)
+    parts = []
+    dataset_kinds = []
+    if "index_events" in kinds:
+        dataset_kinds.append(_event_docs(lake).withColumn("kind", F.lit("index_events")))
+    if "index_analytes" in kinds:
+        dataset_kinds.append(_analyte_docs(lake).withColumn("kind", F.lit("index_analytes")))
+    needs_yaml = "index_dataset" in kinds or any(k.endswith("_vardict") for k in kinds)
+    decoded = decoded_documents(spark, tables_dir) if needs_yaml else None
+    if "index_dataset" in kinds:
+        flat = docs_ops.dataset_documents(docs_ops.descriptions_only(decoded).select("path", "doc"), lake.lake_datasets)
+        dataset_kinds.append(flat.select("project", "dataset", "doc").withColumn("kind", F.lit("index_dataset")))
+    if dataset_kinds:
+        by_dataset = dataset_kinds[0]
+        for more in dataset_kinds[1:]:
+            by_dataset = by_dataset.unionByName(more)
+        # dataset-level documents join on project, dataset (null-safe) and kind
+        a = by_dataset.alias("a")
+        parts.append(s.alias("s").join(
+            a, (F.col("s.project") == F.col("a.project")) & F.col("s.dataset").eqNullSafe(F.col("a.dataset")) & (F.col("s.kind") == F.col("a.kind"))
+        ).select("s.project", "s.dataset", "s.kind", "s.index_file", "s.index_id", "a.doc"))
+    register_kinds = []
+    if {"index_health_events", "index_questionnaire_events"} & kinds:
+        reg = current_register(lake.register_rows)
+        if "index_health_events" in kinds:
+            health = health_events(reg).select(*HEALTH_COLUMNS)
+            register_kinds.append(health.select(F.lit("index_health_events").alias("kind"), encode_document(health, rename=DOTTED).alias("doc")))
+        if "index_questionnaire_events" in kinds:
+            quest = questionnaire_events(reg).select(*QUESTIONNAIRE_COLUMNS)
+            register_kinds.append(quest.select(F.lit("index_questionnaire_events").alias("kind"), encode_document(quest, rename=DOTTED).alias("doc")))
+    for docs in register_kinds:
+        parts.append(s.filter(F.col("project") == "register").join(docs, "kind").select(
+            "project", "dataset", "kind", "index_file", "index_id", "doc"))
+    if any(k.endswith("_vardict") for k in kinds):
+        vd = _vardict_docs(decoded)
+        parts.append(s.join(vd, ["project", "kind"]).select("project", "dataset", "kind", "index_file", "index_id", "doc"))
+    if not parts:
+        return spark.createDataFrame([], "project string, dataset string, kind string, index_file string, index_id string, doc string")
+    out = parts[0]
+    for more in parts[1:]:
+        out = out.unionByName(more)
+    return out
 
 
 def build_gold_indices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,7 +236,9 @@ def data_view(indices: DataFrame, pattern: str) -> DataFrame:
 
 def data_view_events(spark: SparkSession, tables_dir: str, pattern: str = "*--sample--events") -> DataFrame:
     """All sample-event indices as one table: ``_index, subject_id, event_date, dataset_filename``."""
-    docs = gold_documents(spark, tables_dir).select(F.col("index_id").alias("_index"), "doc")
+    settings = Lake(spark, tables_dir).index_settings
+    wanted = data_view(settings.withColumn("_index", F.col("index_id")), pattern).drop("_index")
+    docs = gold_documents(spark, tables_dir, wanted).select(F.col("index_id").alias("_index"), "doc")
     view = data_view(docs, pattern)
     fields = F.from_json("doc", "struct<subject_id:string, event_date:date, `dataset.filename`:string>")
     return view.select("_index", fields.alias("d")).select(

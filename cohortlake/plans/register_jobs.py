@@ -29,8 +29,8 @@ from cohortlake.sources.delimited import write_tsv
 from cohortlake.sources.lake_tables import Lake, write_table
 
 
-def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reg.current_register(Lake(spark, tables_dir).register_rows)
+def _current(spark: SparkSession, tables_dir: str, columns=reg.REGISTER_COLUMNS) -> DataFrame:
+    return reg.current_register(Lake(spark, tables_dir).register_rows, columns)
 
 
 def ingest_register_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,19 +102,20 @@ def curate_questionnaire_events(spark: SparkSession, tables_dir: str) -> DataFra
 def union_all_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Health, questionnaire and sample events appended by column name."""
     lake = Lake(spark, tables_dir)
-    return union_events(reg.current_register(lake.register_rows), lake.sample_events)
+    cur = reg.current_register(lake.register_rows, ("subject_id", "delproj", "pdatum", "q_date"))
+    return union_events(cur, lake.sample_events)
 
 
 def first_n_per_subcohort(spark: SparkSession, tables_dir: str, quotas: dict[str, int] | None = None) -> DataFrame:
     """The first visits of each sub-cohort by visit date, up to its quota (VIP 90, MA 5, MO 5)."""
-    cur = _current(spark, tables_dir)
+    cur = _current(spark, tables_dir, ("subject_id", "delproj", "pdatum"))
     picked = first_n_per_group(cur, "delproj", quotas or reg.SUBCOHORT_QUOTAS, [F.asc_nulls_last("pdatum"), F.asc("pat_code")])
     return picked.select("delproj", F.col("rank").cast("int").alias("rank"), "pat_code", "subject_id", "pdatum")
 
 
 def register_bmi_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Body mass index recomputed from weight and height beside the delivered value."""
-    cur = _current(spark, tables_dir)
+    cur = _current(spark, tables_dir, ("weight", "height", "bmi"))
     computed = body_mass_index("weight", "height")
     return cur.select(
         "pat_code", "weight", "height",
@@ -126,7 +127,7 @@ def register_bmi_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reanchor_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Questionnaire dates moved onto each individual's age-40 visit date, keeping the day distance."""
-    cur = _current(spark, tables_dir)
+    cur = _current(spark, tables_dir, ("subject_id", "pdatum", "q_date"))
     ind = Lake(spark, tables_dir).individuals.select("subject_id", F.col("vip40_date").alias("new_anchor"))
     joined = cur.join(ind, "subject_id", "inner")
     offset, new_q = reanchor("pdatum", "q_date", "new_anchor")
@@ -135,7 +136,7 @@ def reanchor_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reference weight (age-50 visit) and height brought into each current visit by individual."""
-    cur = _current(spark, tables_dir)
+    cur = _current(spark, tables_dir, ("subject_id", "delproj", "weight", "height"))
     ind = Lake(spark, tables_dir).individuals
     out = enrich_left(cur, ind, "subject_id", {"ref_weight": "vip50_weight", "ref_height": "height"})
     return out.select("pat_code", "subject_id", "delproj", "weight", "height", "ref_weight", "ref_height")

@@ -1,10 +1,12 @@
-"""Versioned Parquet tables: every change writes a new version folder, then records it in a log.
+"""Versioned Parquet tables: a version is a list of data folders, recorded in a log after they are written.
 
 Plain Parquet has no transactions, so a table is never overwritten while it
-is being read. A change writes ``<root>/v<NNNNNN>`` and only then appends a row
-to ``<root>/_log``; readers take the highest logged version. A job that stops
-half way leaves an unlogged folder that no reader sees, and a rerun simply
-writes the next version.
+is being read. A change writes a new folder ``<root>/v<NNNNNN>`` and only then
+appends a row ``(version, paths)`` to ``<root>/_log``; readers take the paths of
+the highest logged version. An append lists the previous folders plus the new
+one, so loading more documents writes only the new documents; a rewrite
+(merge, delete, refresh) lists only its own folder. A job that stops half way
+leaves an unlogged folder that no reader sees, and a rerun writes the next version.
 """
 
 from __future__ import annotations
@@ -21,29 +23,44 @@ def _log(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def latest_version(spark: SparkSession, root: str) -> int:
-    """Highest committed version, 0 when the table has none."""
+def _latest(spark: SparkSession, root: str) -> tuple[int, list[str]]:
     log = _log(spark, root)
     if log is None:
-        return 0
-    v = log.agg(F.max("version")).first()[0]
-    return int(v or 0)
+        return 0, []
+    row = log.orderBy(F.desc("version")).select("version", "paths").first()
+    return (int(row["version"]), list(row["paths"])) if row else (0, [])
+
+
+def latest_version(spark: SparkSession, root: str) -> int:
+    """Highest committed version, 0 when the table has none."""
+    return _latest(spark, root)[0]
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     """The table's current version, or None when nothing has been committed."""
-    v = latest_version(spark, root)
-    return spark.read.parquet(f"{root}/v{v:06d}") if v else None
+    _, paths = _latest(spark, root)
+    return spark.read.parquet(*paths) if paths else None
 
 
-def commit(df: DataFrame, root: str, note: str = "") -> DataFrame:
-    """Write ``df`` as the next version and log it; returns the stored version read back."""
+def _commit(df: DataFrame, root: str, note: str, keep: list[str]) -> DataFrame:
     spark = df.sparkSession
-    v = latest_version(spark, root) + 1
-    path = f"{root}/v{v:06d}"
+    v, _ = _latest(spark, root)
+    path = f"{root}/v{v + 1:06d}"
     df.write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(v, path, note)], "version int, path string, note string").write.mode("append").parquet(f"{root}/_log")
-    return spark.read.parquet(path)
+    paths = [*keep, path]
+    spark.createDataFrame([(v + 1, paths, note)], "version int, paths array<string>, note string").write.mode("append").parquet(f"{root}/_log")
+    return spark.read.parquet(*paths)
+
+
+def commit(df: DataFrame, root: str, note: str = "") -> DataFrame:
+    """Write ``df`` as the whole next version; returns the stored table read back."""
+    return _commit(df, root, note, [])
+
+
+def append(df: DataFrame, root: str, note: str = "") -> DataFrame:
+    """Add ``df``'s rows as the next version, keeping every folder of the current one."""
+    _, paths = _latest(df.sparkSession, root)
+    return _commit(df, root, note, paths)
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame | None:
