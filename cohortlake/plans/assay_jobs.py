@@ -81,13 +81,16 @@ def unmeasured_study_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_olink_csv2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Protein lines written back as ``;``-delimited text with decimal commas, one folder per source file.
 
-    Returns ``(source_file, line_no, line)``: each stored line as the text written.
+    Returns ``(source_file, line_no, line)`` read back from the written files:
+    each line as the text of its stored values, so the result is the round trip itself.
     """
-    from cohortlake.sources.delimited import write_olink_export
+    from cohortlake.sources.delimited import scan_olink_export, write_olink_export
 
-    rows = Lake(spark, tables_dir).olink_rows
-    write_olink_export(assays.olink_lines(rows), f"{run_folder(spark, 'olink_export')}/export")
-    return assays.olink_export_lines(rows)
+    root = f"{run_folder(spark, 'olink_export')}/export"
+    write_olink_export(assays.olink_lines(Lake(spark, tables_dir).olink_rows), root)
+    back = scan_olink_export(spark, root)
+    parts = [F.coalesce(F.col(f"`{c}`"), F.lit("NA")) for c in assays.OLINK_TEXT_COLUMNS]
+    return back.select("source_file", F.col("line_no").cast("long").alias("line_no"), F.concat_ws(";", *parts).alias("line"))
 
 
 _OLINK_LINES_SQL = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_file, line_no ORDER BY SampleID) AS _r

@@ -36,7 +36,7 @@ def curate_dataset_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     appends the documents to the ``datasets`` index as bulk NDJSON.
     """
     lake = Lake(spark, tables_dir)
-    decoded = descriptions(spark, tables_dir).select("path", "doc")
+    decoded = decoded_documents(spark, tables_dir).select("path", "doc")
     flat = docs_ops.dataset_documents(decoded, lake.lake_datasets).cache()
     out = run_folder(spark, "dataset_documents")
     nested = _silver_descriptions(decoded, lake.lake_datasets)
@@ -99,7 +99,7 @@ def token_search_datasets(spark: SparkSession, tables_dir: str, query: str = "Ca
 
 def platform_files(spark: SparkSession, tables_dir: str, platform: str = "Metabolon") -> DataFrame:
     """Bronze paths of datasets whose description names the platform exactly (a term filter)."""
-    flat = docs_ops.dataset_documents(descriptions(spark, tables_dir).select("path", "doc"), Lake(spark, tables_dir).lake_datasets)
+    flat = docs_ops.dataset_documents(decoded_documents(spark, tables_dir).select("path", "doc"), Lake(spark, tables_dir).lake_datasets)
     return flat.filter(F.col("analytics_platform") == platform).select(F.col("filename").alias("dataset_filename")).distinct()
 
 

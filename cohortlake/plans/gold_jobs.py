@@ -102,7 +102,7 @@ def gold_documents(spark: SparkSession, tables_dir: str, settings: DataFrame | N
     needs_yaml = "index_dataset" in kinds or any(k.endswith("_vardict") for k in kinds)
     decoded = decoded_documents(spark, tables_dir) if needs_yaml else None
     if "index_dataset" in kinds:
-        flat = docs_ops.dataset_documents(docs_ops.descriptions_only(decoded).select("path", "doc"), lake.lake_datasets)
+        flat = docs_ops.dataset_documents(decoded.select("path", "doc"), lake.lake_datasets)
         dataset_kinds.append(flat.select("project", "dataset", "doc").withColumn("kind", F.lit("index_dataset")))
     if dataset_kinds:
         by_dataset = dataset_kinds[0]

@@ -75,25 +75,26 @@ def parse_lake_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def list_lake_files(spark: SparkSession, tables_dir: str, patterns: tuple[str, ...] = ("meta_", "delivery")) -> DataFrame:
-    """Lake files whose name contains a pattern, with the number of rows carrying each."""
+    """Lake files whose name contains a pattern, with the number of rows carrying each.
+
+    Rows are counted per path in each table first (combined on the map side),
+    so the name test runs once per distinct path, not once per row.
+    """
     lake = Lake(spark, tables_dir)
     sources = [
-        lake.register_rows.select(F.col("source_file").alias("path")),
-        lake.olink_rows.select(F.col("source_file").alias("path")),
-        lake.metabolon_samples.select(F.col("source_file").alias("path")),
-        lake.metabolon_cells.select(F.col("source_file").alias("path")),
-        lake.analyte_annotations.select(F.col("source_file").alias("path")),
-        lake.meta_files.select("path"),
+        (lake.register_rows, "source_file"), (lake.olink_rows, "source_file"), (lake.metabolon_samples, "source_file"),
+        (lake.metabolon_cells, "source_file"), (lake.analyte_annotations, "source_file"), (lake.meta_files, "path"),
     ]
+    counted = None
+    for df, col in sources:
+        per = df.groupBy(F.col(col).alias("path")).agg(F.count(F.lit(1)).alias("n"))
+        counted = per if counted is None else counted.unionByName(per)
     name = F.regexp_extract("path", r"([^/]*)$", 1)
     cond = None
     for p in patterns:
         c = name.contains(p)
         cond = c if cond is None else cond | c
-    allp = sources[0]
-    for s in sources[1:]:
-        allp = allp.unionByName(s)
-    return allp.filter(cond).groupBy("path").agg(F.count(F.lit(1)).alias("n_rows"))
+    return counted.filter(cond).groupBy("path").agg(F.sum("n").cast("long").alias("n_rows"))
 
 
 def smallest_file(files: DataFrame, col: str = "source_file") -> DataFrame:
