@@ -86,7 +86,7 @@ def load_documents(docs: DataFrame, root: str, settings: DataFrame) -> DataFrame
     fresh = versioned.unapplied(docs, root)
     new = with_ids(fresh).select("_index", "_id", "doc", "source_file")
     stored = versioned.append(new, root, "load")
-    versioned.record_applied(fresh, root)
+    versioned.record_applied(versioned.newest_folder(stored.sparkSession, root), root)
     record_catalog(settings, root)
     return stored
 

@@ -63,6 +63,12 @@ def append(df: DataFrame, root: str, note: str = "") -> DataFrame:
     return _commit(df, root, note, paths)
 
 
+def newest_folder(spark: SparkSession, root: str) -> DataFrame | None:
+    """Only the folder written by the latest version (the rows a last append added)."""
+    _, paths = _latest(spark, root)
+    return spark.read.parquet(paths[-1]) if paths else None
+
+
 def read_ledger(spark: SparkSession, root: str) -> DataFrame | None:
     """Names of the input files already applied to a table (``source_file``), or None."""
     try:
