@@ -75,19 +75,21 @@ def with_ids(docs: DataFrame) -> DataFrame:
     )
 
 
-def load_documents(docs: DataFrame, root: str, settings: DataFrame) -> DataFrame:
+def load_documents(docs: DataFrame, root: str, settings: DataFrame, catalog: bool = True) -> DataFrame:
     """Append ``(_index, doc, source_file)`` documents to the index table at ``root``.
 
     Only the new documents are written (the version keeps the earlier
     folders). Files already loaded are skipped (restarts append no file twice); every
     configured index exists afterwards, empty or not; indices without a
-    template are logged and recorded. Returns the stored table.
+    template are logged and recorded (``catalog=False`` skips that, for
+    callers that record the catalog once, such as a stream). Returns the stored table.
     """
     fresh = versioned.unapplied(docs, root)
     new = with_ids(fresh).select("_index", "_id", "doc", "source_file")
     stored = versioned.append(new, root, "load")
     versioned.record_applied(versioned.newest_folder(stored.sparkSession, root), root)
-    record_catalog(settings, root)
+    if catalog:
+        record_catalog(settings, root)
     return stored
 
 

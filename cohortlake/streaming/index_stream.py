@@ -34,13 +34,17 @@ def bulk_batch_documents(lines: DataFrame) -> DataFrame:
 
 
 def run_index_stream(spark: SparkSession, source: str, root: str, settings: DataFrame, checkpoint: str,
-                     files_per_batch: int = 1) -> None:
-    """Load every bulk file now below ``source`` into the index table at ``root``, then stop."""
+                     files_per_batch: int = 16) -> None:
+    """Load every bulk file now below ``source`` into the index table at ``root``, then stop.
+
+    The configured indices are created once, before the first batch.
+    """
+    idx.record_catalog(settings, root)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         if already_done(spark, root, batch_id):
             return
-        idx.load_documents(bulk_batch_documents(batch), root, settings)
+        idx.load_documents(bulk_batch_documents(batch), root, settings, catalog=False)
         mark_done(spark, root, batch_id)
 
     stream = (
