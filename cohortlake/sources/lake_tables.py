@@ -34,11 +34,14 @@ class Lake:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._tables: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.tables_dir, name)
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.tables_dir, name)
+        return self._tables[name]
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
