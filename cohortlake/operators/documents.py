@@ -217,3 +217,23 @@ def vardict_rows(docs: DataFrame, attributes: tuple[str, ...] | None = None) ->
         "alias",
         *[text(F.element_at(F.col("m"), F.lit(a))).alias(a) for a in names],
     )
+
+
+def drop_null_attributes(rows: DataFrame, group: str, attributes: tuple[str, ...] | list[str]) -> DataFrame:
+    """Add ``attributes``: a map of the named attribute columns that are non-null somewhere in the row's group.
+
+    Used for dictionaries, whose documents keep only attributes some variable
+    of the same file fills in. The per-group set of attribute names is small
+    (at most the number of attributes), so it is joined back as is.
+    """
+    present = (
+        rows.select(group, F.explode(F.array(*[F.when(F.col(a).isNotNull(), F.lit(a)) for a in attributes])).alias("_a"))
+        .filter(F.col("_a").isNotNull())
+        .groupBy(group)
+        .agg(F.collect_set("_a").alias("_keep"))
+    )
+    attrs = F.create_map(*[x for a in attributes for x in (F.lit(a), F.col(a))])
+    out = rows.join(present, group, "left").withColumn(
+        "attributes", F.map_filter(attrs, lambda k, v: F.coalesce(F.array_contains(F.col("_keep"), k), F.lit(False)))
+    )
+    return out.drop("_keep")

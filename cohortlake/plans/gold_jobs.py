@@ -67,19 +67,16 @@ def _analyte_docs(lake: Lake) -> DataFrame:
 def _vardict_docs(decoded: DataFrame, register_file: str = REGISTER_FILENAME) -> DataFrame:
     """``(project, kind, doc)``: one document per variable and alias, attributes null in the whole file left out."""
     dicts = decoded.filter(F.col("kind") == "vardict")
-    rows = docs_ops.vardict_rows(dicts, VARDICT_ATTRIBUTES)
-    present = rows.select("path", F.explode(F.array(*[F.when(F.col(a).isNotNull(), F.lit(a)) for a in VARDICT_ATTRIBUTES])).alias("a")) \
-        .filter(F.col("a").isNotNull()).groupBy("path").agg(F.collect_set("a").alias("keep"))
-    attrs = F.create_map(*[x for a in VARDICT_ATTRIBUTES for x in (F.lit(a), F.col(a))])
+    rows = docs_ops.drop_null_attributes(docs_ops.vardict_rows(dicts, VARDICT_ATTRIBUTES), "path", VARDICT_ATTRIBUTES)
     body = F.map_concat(
         F.create_map(F.lit("id"), F.col("id"), F.lit("aliases"), F.col("alias")),
-        F.map_filter(attrs, lambda k, v: F.array_contains(F.col("keep"), k)),
+        F.col("attributes"),
         F.create_map(F.lit("dataset.filename"), F.lit(register_file)),
     )
     name = F.regexp_extract("path", r"([^/]*)$", 1)
     project = F.regexp_extract("path", r"/([^/]+)/[^/]+$", 1)
     kind = F.concat(F.lit("index_"), F.regexp_replace(F.regexp_replace(name, r"^meta_", ""), r"\.yaml$", ""))
-    return rows.join(present, "path", "left").select(project.alias("project"), kind.alias("kind"),
+    return rows.select(project.alias("project"), kind.alias("kind"),
                                                      F.to_json(body, {"ignoreNullFields": "false"}).alias("doc"))
 
 
@@ -227,10 +224,16 @@ def infer_field_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     return idx.infer_field_mapping(docs, templates)
 
 
-def data_view(indices: DataFrame, pattern: str) -> DataFrame:
-    """Documents of every index whose name matches a wildcard (``*`` any run), tagged by ``_index``."""
+def data_view(indices: DataFrame, pattern: str, view_name: str | None = None) -> DataFrame:
+    """Documents of every index whose name matches a wildcard (``*`` any run), tagged by ``_index``.
+
+    With ``view_name`` the result is also registered as a temporary view, for SQL.
+    """
     like = pattern.replace("%", "\\%").replace("_", "\\_").replace("*", "%")
-    return indices.filter(F.col("_index").like(like))
+    out = indices.filter(F.col("_index").like(like))
+    if view_name:
+        out.createOrReplaceTempView(view_name)
+    return out
 
 
 def data_view_events(spark: SparkSession, tables_dir: str, pattern: str = "*--sample--events") -> DataFrame:

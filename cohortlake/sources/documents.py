@@ -144,3 +144,13 @@ def write_yaml_documents(docs: DataFrame, root: str, path_col: str = "path", doc
             yield pd.DataFrame({"path": b[path_col], "written": written})
 
     return docs.select(path_col, doc_col).mapInPandas(write, "path string, written string")
+
+
+def list_lake_files(spark: SparkSession, root: str, pattern: str = "index_") -> DataFrame:
+    """Files below ``root`` whose name contains ``pattern``: ``path, length, modificationTime``.
+
+    Uses the ``binaryFile`` listing without selecting ``content``, so no file is read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    name = F.regexp_extract("path", r"([^/]*)$", 1)
+    return files.select("path", "length", "modificationTime").filter(name.contains(pattern))

@@ -1,0 +1,115 @@
+"""Spreadsheet workbooks (XLSX): one named sheet from every workbook under a folder, as text.
+
+Workbooks are read whole by the ``binaryFile`` source and decoded on the
+executors, one workbook per row, in Arrow batches: an XLSX file is a zip of
+XML parts (the workbook's sheet list, its relationships, the shared strings,
+one part per sheet). Every cell comes out as text with its file, row and
+column; the header row names the columns, and ``sheet_table`` pivots the
+cells of the wanted columns into one row per sheet row.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import sys
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+CELL_SCHEMA = "source_file string, sheet string, row_no int, col_no int, value string"
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+
+
+def _column_number(ref: str) -> int:
+    """``A`` gives 1, ``Z`` 26, ``AA`` 27 (the letters of a cell reference)."""
+    n = 0
+    for ch in re.match(r"[A-Z]+", ref).group(0):
+        n = n * 26 + (ord(ch) - 64)
+    return n
+
+
+def _text(el) -> str:
+    return "".join(t.text or "" for t in el.iter(f"{_MAIN}t"))
+
+
+def sheet_cells(content: bytes, sheet: str) -> list[tuple[int, int, str]]:
+    """``(row_no, col_no, text)`` of every non-empty cell of one sheet; an absent sheet gives none."""
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        names = set(z.namelist())
+        wb = ElementTree.fromstring(z.read("xl/workbook.xml"))
+        rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+        targets = {r.get("Id"): r.get("Target") for r in rels.iter(f"{_PKG_REL}Relationship")}
+        part = None
+        for s in wb.iter(f"{_MAIN}sheet"):
+            if s.get("name") == sheet:
+                target = targets.get(s.get(f"{_REL}id"), "")
+                part = target.lstrip("/") if target.startswith("/") else "xl/" + target
+        if part is None or part not in names:
+            return []
+        shared = []
+        if "xl/sharedStrings.xml" in names:
+            shared = [_text(si) for si in ElementTree.fromstring(z.read("xl/sharedStrings.xml")).iter(f"{_MAIN}si")]
+        out = []
+        root = ElementTree.fromstring(z.read(part))
+        for row in root.iter(f"{_MAIN}row"):
+            r = int(row.get("r"))
+            for c in row.iter(f"{_MAIN}c"):
+                kind = c.get("t")
+                v = c.find(f"{_MAIN}v")
+                if kind == "inlineStr":
+                    value = _text(c.find(f"{_MAIN}is"))
+                elif v is None:
+                    continue
+                elif kind == "s":
+                    value = shared[int(v.text)]
+                else:
+                    value = v.text or ""
+                out.append((r, _column_number(c.get("r")), value))
+        return out
+
+
+def scan_workbook_cells(spark: SparkSession, path: str, sheet: str, glob: str = "*.xlsx") -> DataFrame:
+    """Cells of the named sheet of every workbook below ``path``: ``source_file, sheet, row_no, col_no, value``."""
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", glob).load(path)
+        .select("path", "content")
+    )
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            rows = [(p, sheet, r, c, v) for p, data in zip(b["path"], b["content"]) for r, c, v in sheet_cells(data, sheet)]
+            yield pd.DataFrame(rows, columns=["source_file", "sheet", "row_no", "col_no", "value"])
+
+    return files.mapInPandas(decode, CELL_SCHEMA)
+
+
+def sheet_table(cells: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per sheet row below the header, with the named columns as text, plus file and row number.
+
+    Row 1 of each file names its columns, so files whose columns come in a
+    different order read the same way.
+    """
+    header = cells.filter(F.col("row_no") == 1).select("source_file", "col_no", F.col("value").alias("column"))
+    body = cells.filter(F.col("row_no") > 1).join(header, ["source_file", "col_no"])
+    return (
+        body.filter(F.col("column").isin(columns))
+        .groupBy("source_file", "row_no")
+        .pivot("column", columns)
+        .agg(F.first("value"))
+        .select("source_file", "row_no", *columns)
+    )
+
+
+def scan_workbook_sheet(spark: SparkSession, path: str, sheet: str, columns: list[str], glob: str = "*.xlsx") -> DataFrame:
+    """The named sheet of every workbook below ``path`` as text columns, with file and row number."""
+    return sheet_table(scan_workbook_cells(spark, path, sheet, glob), columns)
