@@ -244,3 +244,42 @@ FROM ({CURRENT_TYPED_SQL}) c JOIN individuals i ON i.subject_id = c.subject_id""
 ENRICH_REGISTER_SQL = f"""
 SELECT pat_code, c.subject_id, delproj, weight, c.height, i.vip50_weight AS ref_weight, i.height AS ref_height
 FROM ({CURRENT_TYPED_SQL}) c LEFT JOIN individuals i ON i.subject_id = c.subject_id"""
+
+_CELLS_CTE = ("r AS (SELECT source_file, line_no, " + ", ".join(reg.REGISTER_COLUMNS) + " FROM register_rows), "
+              "cells AS (SELECT * FROM r UNPIVOT INCLUDE NULLS (v FOR col_name IN (" + ", ".join(reg.REGISTER_COLUMNS) + ")))")
+
+INFER_REGISTER_COLUMN_TYPES_SQL = f"""
+WITH {_CELLS_CTE},
+c AS (SELECT col_name, nullif(nullif(trim(v), ''), 'NA') AS t FROM cells),
+k AS (SELECT col_name, t,
+             regexp_full_match(t, '-?[0-9]+') AND try_cast(t AS BIGINT) IS NOT NULL AS is_int,
+             regexp_full_match(t, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') AND try_cast(t AS DOUBLE) IS NOT NULL AS is_double,
+             regexp_full_match(t, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_cast(t AS DATE) IS NOT NULL AS is_date
+      FROM c)
+SELECT col_name AS "column",
+       CASE WHEN count(t) = 0 THEN 'string'
+            WHEN count(*) FILTER (WHERE t IS NOT NULL AND NOT is_int) = 0 THEN 'int'
+            WHEN count(*) FILTER (WHERE t IS NOT NULL AND NOT is_int AND NOT is_double) = 0 THEN 'double'
+            WHEN count(*) FILTER (WHERE t IS NOT NULL AND NOT is_date) = 0 THEN 'date'
+            ELSE 'string' END AS inferred_type,
+       count(t) AS n_values, count(*) - count(t) AS n_missing
+FROM k GROUP BY 1"""
+
+
+def _fails_sql(c: str) -> str:
+    kind = reg.REGISTER_TYPES[c]
+    if kind == "double":
+        return "try_cast(replace(t, ',', '.') AS DOUBLE) IS NULL"
+    if kind == "date":
+        return "NOT coalesce(regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(t AS DATE) IS NOT NULL, false)"
+    if kind == "int":
+        return "try_cast(t AS INTEGER) IS NULL"
+    return "false"
+
+
+REGISTER_QUARANTINE_SQL = f"""
+WITH {_CELLS_CTE},
+c AS (SELECT source_file, line_no, col_name, v, nullif(nullif(trim(v), ''), 'NA') AS t FROM cells)
+SELECT source_file, line_no, col_name AS "column", v AS raw_value FROM c
+WHERE (t IS NOT NULL AND CASE col_name {' '.join(f"WHEN '{c}' THEN {_fails_sql(c)}" for c in reg.REGISTER_COLUMNS)} END)
+   OR (col_name = 'pdatum' AND (v IS NULL OR trim(v) = ''))"""
