@@ -126,10 +126,11 @@ def sample_keep_controls(rows: DataFrame, seeds: DataFrame, n: int = 10) -> Data
     )
     w = Window.partitionBy("source_file").orderBy("_h", "SampleID")
     chosen = keyed.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n).select("source_file", "SampleID")
-    picked = lines.join(chosen.withColumn("_chosen", F.lit(True)), ["source_file", "SampleID"], "left")
-    return picked.filter(F.col("_chosen").isNotNull() | is_control("SampleID")).select(
-        "source_file", "line_no", "SampleID", is_control("SampleID").alias("is_control")
-    )
+    # control lines are kept as they are and never enter the join: one pooled
+    # control can hold a large share of all lines
+    controls = lines.filter(is_control("SampleID"))
+    study = lines.filter(~is_control("SampleID")).join(chosen, ["source_file", "SampleID"], "left_semi")
+    return controls.unionByName(study).select("source_file", "line_no", "SampleID", is_control("SampleID").alias("is_control"))
 
 
 def file_seeds(datasets: DataFrame) -> DataFrame:
