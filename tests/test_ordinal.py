@@ -31,3 +31,13 @@ def test_cycle_labels_restart_per_position(spark):
     df = spark.createDataFrame([(i,) for i in range(1, 6)], "p int")
     got = [r["label"] for r in cycle_labels(df, ["case", "control"], "p").orderBy("p").collect()]
     assert got == ["case", "control", "case", "control", "case"]
+
+
+def test_hot_group_is_numbered_across_slices(spark):
+    # one group holds nine tenths of the rows; it must be split over several slices and still numbered 1..n
+    df = spark.range(0, 2000).select(F.when(F.col("id") % 10 == 0, F.lit("cold")).otherwise(F.lit("hot")).alias("g"), F.col("id").alias("k"))
+    out = ordinal(df, ["g"], ["k"], partitions=6)
+    hot = [r["position"] for r in out.filter(F.col("g") == "hot").orderBy("k").collect()]
+    assert hot == list(range(1, 1801))
+    slices = df.repartitionByRange(6, "g", "k").withColumn("s", F.spark_partition_id()).filter(F.col("g") == "hot").select("s").distinct().count()
+    assert slices > 1
