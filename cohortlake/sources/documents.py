@@ -123,23 +123,34 @@ def _yaml_text(obj) -> str:
     return yaml.safe_dump(obj, allow_unicode=True, sort_keys=False, default_flow_style=False)
 
 
+def _filesystem(root: str):
+    """A pyarrow file system and base path for a folder given as a path or URI (file, s3, hdfs, gs ...)."""
+    from pyarrow import fs
+
+    if "://" in root:
+        return fs.FileSystem.from_uri(root)
+    return fs.LocalFileSystem(), root.removeprefix("file:")
+
+
 def write_yaml_documents(docs: DataFrame, root: str, path_col: str = "path", doc_col: str = "doc") -> DataFrame:
     """Write each JSON document as a YAML file ``<root>/<path>``; the files are written by the executors.
 
-    Returns ``(path, written)`` with the full path of each file.
+    Files go through pyarrow's file systems, so ``root`` may be a local or
+    mounted folder or an object-store or HDFS URI. Each file is written under a
+    temporary name and then moved into place, so a retried task leaves no
+    half-written file. Returns ``(path, written)`` with the full path of each file.
     """
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import os
-
+        filesystem, base = _filesystem(root)
         for b in batches:
             written = []
             for rel, doc in zip(b[path_col], b[doc_col]):
-                target = os.path.join(root.removeprefix("file:"), rel.lstrip("/"))
-                os.makedirs(os.path.dirname(target), exist_ok=True)
+                target = base.rstrip("/") + "/" + rel.lstrip("/")
+                filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
                 tmp = target + ".tmp"
-                with open(tmp, "w", encoding="utf-8") as fh:
-                    fh.write(_yaml_text(json.loads(doc)) if doc is not None else "")
-                os.replace(tmp, target)
+                with filesystem.open_output_stream(tmp) as fh:
+                    fh.write((_yaml_text(json.loads(doc)) if doc is not None else "").encode("utf-8"))
+                filesystem.move(tmp, target)
                 written.append(target)
             yield pd.DataFrame({"path": b[path_col], "written": written})
 
