@@ -210,3 +210,22 @@ def olink_export_lines(rows: DataFrame) -> DataFrame:
     """Each distinct line as ``;``-joined text of its stored values, ``NA`` for null."""
     parts = [F.coalesce(F.col(c), F.lit("NA")) for c in OLINK_TEXT_COLUMNS]
     return olink_lines(rows).select("source_file", "line_no", F.concat_ws(";", *parts).alias("line"))
+
+
+def data_identifiers(assay: DataFrame, data_type: str) -> DataFrame:
+    """Study-sample ids in file order for either assay kind (``data_type`` ignores case).
+
+    Protein files list each study id once, at its first line; metabolite sample
+    sheets list study rows in sheet order. Output: ``source_file, position, data_id``.
+    """
+    kind = data_type.lower()
+    if kind == "olink":
+        return olink_study_ids(assay).select("source_file", "position", F.col("SampleID").alias("data_id"))
+    if kind == "metabolon":
+        return metabolon_study_ids(assay).select("source_file", "position", F.col("PARENT_SAMPLE_NAME").alias("data_id"))
+    raise ValueError(f"unknown assay data type: {data_type}")
+
+
+def distinct_analytes(assay: DataFrame, cols=("OlinkID", "UniProt", "Assay", "Panel"), file_col: str = "source_file") -> DataFrame:
+    """Distinct analytes of each protein file (control lines included)."""
+    return assay.select(file_col, *cols).distinct()

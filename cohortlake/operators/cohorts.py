@@ -194,3 +194,9 @@ def subcohort_visit_counts(register: DataFrame) -> DataFrame:
         F.min("pdatum").alias("first_date"),
         F.max("pdatum").alias("last_date"),
     )
+
+
+def events_for_datasets(events: DataFrame, datasets: DataFrame, predicate=None, file_col: str = "dataset_filename") -> DataFrame:
+    """Events of the datasets that satisfy ``predicate`` (a Column on ``datasets``), as a semi join on the file."""
+    chosen = datasets if predicate is None else datasets.filter(predicate)
+    return events.join(chosen.select(qcol(file_col)).distinct(), file_col, "left_semi")

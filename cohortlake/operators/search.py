@@ -56,3 +56,24 @@ def search_hits(df: DataFrame, where: Column, order: list[Column], size: int = 1
     page = matches.orderBy(*order).limit(size)
     numbered = page.withColumn("hit", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return numbered, total
+
+
+def token_match(df: DataFrame, field: str, text: str, op: str = "or") -> DataFrame:
+    """Rows whose field shares a token with ``text`` (``op='or'``) or holds all its tokens (``op='and'``).
+
+    Tokens are maximal runs of Unicode letters, digits and underscore after
+    lower-casing, on both sides; list fields are matched element by element.
+    """
+    import re
+
+    wanted = sorted(set(re.findall(r"[^\W]+", text.lower())))
+    q = F.array(*[F.lit(t) for t in wanted]) if wanted else F.array().cast("array<string>")
+    col = qcol(field)
+    dtype = dict(df.dtypes).get(field, "")
+    if dtype.startswith("array"):
+        toks = F.flatten(F.transform(col, lambda x: F.regexp_extract_all(F.lower(x), F.lit(r"[\p{L}\p{N}_]+"), 0)))
+    else:
+        toks = F.regexp_extract_all(F.lower(col), F.lit(r"[\p{L}\p{N}_]+"), 0)
+    if op == "and":
+        return df.filter(col.isNotNull() & (F.size(F.array_except(q, toks)) == 0) & (F.size(q) > 0))
+    return df.filter(col.isNotNull() & F.arrays_overlap(toks, q))

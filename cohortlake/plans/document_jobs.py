@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.operators import documents as docs_ops
-from cohortlake.operators.cohorts import event_tally
+from cohortlake.operators.cohorts import event_tally, events_for_datasets
 from cohortlake.session import run_folder
 from cohortlake.sources.bulk import write_bulk_ndjson
 from cohortlake.sources.documents import scan_yaml_documents as decode_yaml_files
@@ -100,13 +100,13 @@ def token_search_datasets(spark: SparkSession, tables_dir: str, query: str = "Ca
 def platform_files(spark: SparkSession, tables_dir: str, platform: str = "Metabolon") -> DataFrame:
     """Bronze paths of datasets whose description names the platform exactly (a term filter)."""
     flat = docs_ops.dataset_documents(decoded_documents(spark, tables_dir).select("path", "doc"), Lake(spark, tables_dir).lake_datasets)
-    return flat.filter(F.col("analytics_platform") == platform).select(F.col("filename").alias("dataset_filename")).distinct()
+    return flat.select(F.col("filename").alias("dataset_filename"), "analytics_platform").filter(F.col("analytics_platform") == platform)
 
 
 def platform_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All sample events of datasets whose description names the Metabolon platform."""
     events = Lake(spark, tables_dir).sample_events
-    hits = events.join(platform_files(spark, tables_dir), "dataset_filename", "left_semi")
+    hits = events_for_datasets(events, platform_files(spark, tables_dir))
     return hits.select("subject_id", "event_date", "sample_setting", "data_id", "dataset_filename")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortlake.functions.columns import bronze_path, parse_lake_path
 from cohortlake.operators import documents as docs_ops
 from cohortlake.operators import indices as idx
-from cohortlake.operators.assays import olink_lines
+from cohortlake.operators.assays import distinct_analytes, olink_lines
 from cohortlake.operators.events import (
     HEALTH_COLUMNS,
     QUESTIONNAIRE_COLUMNS,
@@ -57,7 +57,7 @@ def _analyte_docs(lake: Lake) -> DataFrame:
     met = ann.join(ds.filter(F.col("data_type") == "metabolon"), ann["source_file"] == ds["`dataset.filename`"], "inner")
     met_body = met.select(*ann_cols, "`dataset.filename`")
     met_docs = met.select("project", "dataset", encode_document(met_body).alias("doc"))
-    prot = olink_lines(lake.olink_rows).select("source_file", "OlinkID", "UniProt", "Assay", "Panel").distinct()
+    prot = distinct_analytes(olink_lines(lake.olink_rows))
     ol = prot.join(ds.filter(F.col("data_type") == "olink"), prot["source_file"] == ds["`dataset.filename`"], "inner")
     ol_body = ol.select("OlinkID", "UniProt", "Assay", "Panel", "`dataset.filename`")
     ol_docs = ol.select("project", "dataset", encode_document(ol_body).alias("doc"))

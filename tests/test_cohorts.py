@@ -62,3 +62,16 @@ def test_repeat_individuals_ignore_null_dates(spark):
     )
     got = [(r["subject_id"], r["n_dates"], r["first_date"], r["last_date"]) for r in cohorts.repeat_individuals(df).collect()]
     assert got == [("a", 2, d1, d2)]
+
+
+def test_data_identifiers_both_kinds(spark):
+    from cohortlake.operators.assays import data_identifiers
+
+    # invented assay rows: protein lines with a repeated sample and a control; a sample sheet with a QC row
+    ol = spark.createDataFrame([("/f", 3, "B"), ("/f", 1, "A"), ("/f", 2, "CONTROL_1"), ("/f", 4, "A")], "source_file string, line_no long, SampleID string")
+    got = [(r["position"], r["data_id"]) for r in data_identifiers(ol, "OLINK").orderBy("position").collect()]
+    assert got == [(1, "A"), (2, "B")]
+    mb = spark.createDataFrame([("/w", 2, "S2", "Block1"), ("/w", 1, "Q", "QC"), ("/w", 3, "S3", "Block2")],
+                               "source_file string, row_no int, PARENT_SAMPLE_NAME string, GROUP_NAME string")
+    got = [(r["position"], r["data_id"]) for r in data_identifiers(mb, "Metabolon").orderBy("position").collect()]
+    assert got == [(1, "S2"), (2, "S3")]

@@ -61,3 +61,11 @@ def test_term_filter_exact_and_on_lists(spark):
     df = spark.createDataFrame([("health,sample", ["a", "b"]), ("sample", ["b"]), (None, None)], "t string, l array<string>")
     assert search.term_filter(df, "t", "sample").count() == 1
     assert search.term_filter(df, "l", "b").count() == 2
+
+
+def test_token_match_or_and(spark):
+    df = spark.createDataFrame([(1, "Cardiac risk"), (2, "lipid cardiac"), (3, "cardiacs"), (4, None)], "k int, t string")
+    assert sorted(r["k"] for r in search.token_match(df, "t", "CARDIAC lipid").collect()) == [1, 2]
+    assert [r["k"] for r in search.token_match(df, "t", "cardiac LIPID", op="and").collect()] == [2]
+    lists = spark.createDataFrame([(1, ["Health,sample"]), (2, ["questionnaire"])], "k int, l array<string>")
+    assert [r["k"] for r in search.token_match(lists, "l", "sample").collect()] == [1]
