@@ -28,7 +28,6 @@ from cohortlake.operators.register import current_register
 from cohortlake.operators.tables import cast_to_text
 from cohortlake.plans.document_jobs import decoded_documents
 from cohortlake.session import run_folder
-from cohortlake.sources import versioned
 from cohortlake.sources.bulk import encode_document, scan_bulk_ndjson, write_bulk_ndjson
 from cohortlake.sources.lake_tables import Lake, write_table
 

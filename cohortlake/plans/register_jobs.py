@@ -24,7 +24,7 @@ from cohortlake.operators.ordinal import zip_by_position
 from cohortlake.operators.tables import enrich_left, first_n_per_group, unpivot_visits
 from cohortlake.session import run_folder
 from cohortlake.sources import versioned
-from cohortlake.sources.bulk import action_line, encode_document, write_bulk_ndjson
+from cohortlake.sources.bulk import encode_document, write_bulk_ndjson
 from cohortlake.sources.delimited import write_tsv
 from cohortlake.sources.lake_tables import Lake, write_table
 
