@@ -124,17 +124,14 @@ def index_counts(stored: DataFrame, root: str) -> DataFrame:
 def refresh_documents(docs: DataFrame, root: str, settings: DataFrame) -> DataFrame:
     """Fully reload the indices present in ``settings``: drop their documents and write the new ones.
 
-    Indices not in the settings keep their documents. The new version is
-    written to a new folder, so the table being read is never overwritten.
+    Indices not in the settings keep their documents and are not rewritten:
+    the new version excludes the reloaded indices from the earlier folders and
+    adds one folder with their new documents, so nothing being read is overwritten.
     """
-    spark = docs.sparkSession
-    loading = settings.select(F.col("index_id").alias("_index")).distinct()
-    current = versioned.read_current(spark, root)
+    loading = sorted(r["index_id"] for r in settings.select("index_id").distinct().collect())
     new = with_ids(docs).select("_index", "_id", "doc", "source_file")
-    kept = None if current is None else current.join(loading, "_index", "left_anti")
-    merged = new if kept is None else kept.unionByName(new)
-    stored = versioned.commit(merged, root, "refresh")
-    versioned.record_applied(docs, root)
+    stored = versioned.replace_keys(new, root, loading, "_index", "refresh")
+    versioned.record_applied(versioned.newest_folder(stored.sparkSession, root), root)
     record_catalog(settings, root)
     return stored
 
@@ -158,7 +155,13 @@ def delete_by_query(root: str, spark, where: Column | None, indices: DataFrame |
     ).withColumn("n_after", F.col("n_before") - F.col("n_deleted"))
     report = report.cache()
     report.count()
-    stored = versioned.commit(marked.filter(~F.col("_hit")).drop("_hit", "_in"), root, "delete by query")
+    remaining = marked.filter(~F.col("_hit")).drop("_hit", "_in")
+    if indices is None:
+        stored = versioned.commit(remaining, root, "delete by query")
+    else:
+        # only the chosen indices are rewritten; the others stay in their folders
+        chosen = sorted(r["index_id"] for r in indices.select("index_id").distinct().collect())
+        stored = versioned.replace_keys(remaining.filter(F.col("_index").isin(chosen)), root, chosen, "_index", "delete by query")
     return report, stored
 
 

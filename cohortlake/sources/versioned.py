@@ -4,9 +4,12 @@ Plain Parquet has no transactions, so a table is never overwritten while it
 is being read. A change writes a new folder ``<root>/v<NNNNNN>`` and only then
 appends a row ``(version, paths)`` to ``<root>/_log``; readers take the paths of
 the highest logged version. An append lists the previous folders plus the new
-one, so loading more documents writes only the new documents; a rewrite
-(merge, delete, refresh) lists only its own folder. A job that stops half way
-leaves an unlogged folder that no reader sees, and a rerun writes the next version.
+one, so loading more documents writes only the new documents. Replacing the
+rows of some keys (refreshing or deleting from a few indices) keeps the earlier
+folders with those keys excluded when read and adds a folder with the new rows,
+so untouched keys are never rewritten; a full rewrite (a merge) lists only its
+own folder. A job that stops half way leaves an unlogged folder that no reader
+sees, and a rerun writes the next version.
 """
 
 from __future__ import annotations
@@ -23,12 +26,15 @@ def _log(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def _latest(spark: SparkSession, root: str) -> tuple[int, list[str]]:
+def _latest(spark: SparkSession, root: str) -> tuple[int, list[tuple[str, list[str]]], str | None]:
+    """``(version, [(folder, excluded keys)], key column)`` of the highest logged version."""
     log = _log(spark, root)
     if log is None:
-        return 0, []
-    row = log.orderBy(F.desc("version")).select("version", "paths").first()
-    return (int(row["version"]), list(row["paths"])) if row else (0, [])
+        return 0, [], None
+    row = log.orderBy(F.desc("version")).select("version", "paths", "excluded", "key_col").first()
+    if row is None:
+        return 0, [], None
+    return int(row["version"]), [(p, list(x or [])) for p, x in zip(row["paths"], row["excluded"])], row["key_col"]
 
 
 def latest_version(spark: SparkSession, root: str) -> int:
@@ -36,37 +42,66 @@ def latest_version(spark: SparkSession, root: str) -> int:
     return _latest(spark, root)[0]
 
 
+def _read(spark: SparkSession, entries: list[tuple[str, list[str]]], key_col: str | None) -> DataFrame | None:
+    if not entries:
+        return None
+    parts = []
+    for path, excluded in entries:
+        part = spark.read.parquet(path)
+        if excluded and key_col:
+            part = part.filter(~F.col(key_col).isin(excluded))
+        parts.append(part)
+    out = parts[0]
+    for more in parts[1:]:
+        out = out.unionByName(more)
+    return out
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     """The table's current version, or None when nothing has been committed."""
-    _, paths = _latest(spark, root)
-    return spark.read.parquet(*paths) if paths else None
+    _, entries, key_col = _latest(spark, root)
+    return _read(spark, entries, key_col)
 
 
-def _commit(df: DataFrame, root: str, note: str, keep: list[str]) -> DataFrame:
+def _commit(df: DataFrame, root: str, note: str, keep: list[tuple[str, list[str]]], key_col: str | None) -> DataFrame:
     spark = df.sparkSession
-    v, _ = _latest(spark, root)
+    v, _, _ = _latest(spark, root)
     path = f"{root}/v{v + 1:06d}"
     df.write.mode("overwrite").parquet(path)
-    paths = [*keep, path]
-    spark.createDataFrame([(v + 1, paths, note)], "version int, paths array<string>, note string").write.mode("append").parquet(f"{root}/_log")
-    return spark.read.parquet(*paths)
+    entries = [*keep, (path, [])]
+    spark.createDataFrame(
+        [(v + 1, [p for p, _ in entries], [x for _, x in entries], key_col, note)],
+        "version int, paths array<string>, excluded array<array<string>>, key_col string, note string",
+    ).write.mode("append").parquet(f"{root}/_log")
+    return _read(spark, entries, key_col)
 
 
 def commit(df: DataFrame, root: str, note: str = "") -> DataFrame:
     """Write ``df`` as the whole next version; returns the stored table read back."""
-    return _commit(df, root, note, [])
+    return _commit(df, root, note, [], None)
 
 
 def append(df: DataFrame, root: str, note: str = "") -> DataFrame:
     """Add ``df``'s rows as the next version, keeping every folder of the current one."""
-    _, paths = _latest(df.sparkSession, root)
-    return _commit(df, root, note, paths)
+    _, entries, key_col = _latest(df.sparkSession, root)
+    return _commit(df, root, note, entries, key_col)
+
+
+def replace_keys(df: DataFrame, root: str, keys: list[str], key_col: str, note: str = "") -> DataFrame:
+    """Replace every row whose ``key_col`` is in ``keys`` by ``df``'s rows; other rows are not rewritten.
+
+    The earlier folders stay in the version with those keys excluded when read,
+    so replacing one index of many writes only that index's new rows.
+    """
+    _, entries, _ = _latest(df.sparkSession, root)
+    kept = [(p, sorted(set(x) | set(keys))) for p, x in entries]
+    return _commit(df, root, note, kept, key_col)
 
 
 def newest_folder(spark: SparkSession, root: str) -> DataFrame | None:
     """Only the folder written by the latest version (the rows a last append added)."""
-    _, paths = _latest(spark, root)
-    return spark.read.parquet(paths[-1]) if paths else None
+    _, entries, _ = _latest(spark, root)
+    return spark.read.parquet(entries[-1][0]) if entries else None
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame | None:

@@ -42,6 +42,8 @@ def test_refresh_twice_and_other_indices_keep_documents(spark, scratch):
     got = {r["_index"]: r["n"] for r in stored.groupBy("_index").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got == {"old": 1, "ev": 2}
     assert versioned.latest_version(spark, root) == 3
+    written = {r["_index"] for r in versioned.newest_folder(spark, root).select("_index").distinct().collect()}
+    assert written == {"ev"}
 
 
 def test_delete_by_query_keeps_emptied_index(spark, scratch):
@@ -55,6 +57,8 @@ def test_delete_by_query_keeps_emptied_index(spark, scratch):
     assert got == {"a": (2, 1, 1), "b": (1, 1, 0)}
     counts = {r["index_id"]: r["n_docs"] for r in idx.index_counts(stored, root).collect()}
     assert counts == {"a": 1, "b": 0}
+    rewritten = {r["_index"] for r in versioned.newest_folder(spark, root).select("_index").distinct().collect()}
+    assert rewritten <= {"a", "b"}
 
 
 def test_resolve_settings_is_null_safe_on_dataset(spark):
