@@ -69,26 +69,31 @@ def _anchors(words: Column, span: int) -> Column:
     """The k-grams kept so that every run of ``span`` words holds one.
 
     An anchor has the hash of its k-gram, the place of the first span around it
-    and the words of all spans around it.
+    and the words of all spans around it, joined by spaces.
     """
     gram = min(GRAM_WORDS, span)
     window = span - gram + 1
     place = F.lit((1 << PLACE_BITS) - 1).cast("long")
 
+    def first_span(h: Column, i: Column) -> Column:
+        at = i + (h.bitwiseAND(place) - i).bitwiseAND(place).cast("int")
+        return F.greatest(at - (window - 1), F.lit(0))
+
+    def marks(kept: Column) -> Column:
+        # a window whose smallest hash, place included, is that of the window before it adds nothing
+        return F.array_compact(F.transform(kept, lambda h, i: F.when(
+            (i == 0) | (h != F.get(kept, i - 1)), F.struct(h.alias("hash"), first_span(h, i).alias("first")))))
+
     def anchor(mark: Column) -> Column:
-        at = mark["window"] + (mark["hash"] - mark["window"]).bitwiseAND(place).cast("int")
-        first = F.greatest(at - (window - 1), F.lit(0))
+        # single words are fetched because slice() copies the whole array each time
+        around = F.concat_ws(" ", *[F.get(words, mark["first"] + j) for j in range(span + window - 1)])
         return F.struct(
             F.lit(span).alias("span"), mark["hash"].bitwiseAND(F.lit(-(1 << PLACE_BITS)).cast("long")).alias("gram"),
-            first.alias("first"), F.slice(words, first + 1, at + span - first).alias("around"))
-
-    def marked(kept: Column) -> Column:
-        # a window whose smallest hash, place included, is that of the window before it adds nothing
-        new = F.transform(kept, lambda h, i: F.when((i == 0) | (h != F.get(kept, i - 1)), F.struct(h.alias("hash"), i.alias("window"))))
-        return F.transform(F.array_compact(new), anchor)
+            mark["first"].alias("first"), around.alias("around"))
 
-    return _bound(_gram_hashes(words, gram), lambda hashes: _least_of(
-        hashes, window, lambda kept: _bound(_first(kept, F.size(words) - (span - 1)), marked)))
+    found = _bound(_gram_hashes(words, gram), lambda hashes: _least_of(
+        hashes, window, lambda kept: _bound(_first(kept, F.size(words) - (span - 1)), marks)))
+    return F.transform(found, anchor)
 
 
 def _spans(words: Column, span: Column) -> Column:
@@ -124,7 +129,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     repeat count once.
     """
     grams, passages, lengths = _benchmark_index(items)
-    anchor = "struct<span:int,gram:bigint,first:int,around:array<string>>"
+    anchor = "struct<span:int,gram:bigint,first:int,around:string>"
 
     def described(words: Column) -> Column:
         itself = F.struct(F.lit(None), F.lit(None), F.size(words), F.lit(None)).cast(anchor)
@@ -137,7 +142,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     known = broadcast_if_small(grams.withColumn("known", F.lit(True)))
     rows = rows.join(known, ["span", "gram"], "left").where("span IS NULL OR known")
     rows = rows.withColumn("n_words", F.when(F.col("span").isNull(), F.col("first")))
-    spans = rows.select("row", "doc_id", "n_words", "span", "first", F.explode_outer(_spans(F.col("around"), F.col("span"))).alias("s"))
+    spans = rows.select("row", "doc_id", "n_words", "span", "first", F.explode_outer(_spans(F.split("around", " "), F.col("span"))).alias("s"))
     spans = spans.select("row", "doc_id", "n_words", "span", (F.col("first") + F.col("s.at")).alias("at"), F.col("s.passage").alias("passage"))
     found = spans.join(broadcast_if_small(passages), ["span", "passage"], "left")
     found = found.groupBy("row").agg(

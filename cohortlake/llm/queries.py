@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.llm import bpe, decontamination, pii, quality, simhash
-from cohortlake.llm.common import text_of
+from cohortlake.llm import bpe, decontamination, pii, quality, secrets, simhash, toxicity
+from cohortlake.llm.common import stored, text_of
 from cohortlake.sources.lake_tables import read_table
 
 
@@ -84,3 +84,22 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of each document and the group of near duplicates that it belongs to."""
     groups = simhash.near_duplicates(_documents(spark, tables_dir))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds passwords, tokens, keys and other secrets."""
+    found = stored(_documents(spark, tables_dir).select("doc_id", secrets.candidates(F.col("text")).alias("candidates")), "secret_candidates")
+    spans = found.select("doc_id", secrets.secret_spans(found, secrets.train_secrets(found)).alias("found"))
+    counts = [F.size(_of_kinds("found", k)).cast("long").alias(f"n_{k}") for k in secrets.KINDS]
+    return spans.select("doc_id", *counts, _sha256(_listed(_of_kinds("found", *secrets.KINDS))).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
+
+
+#: Documents in this fold of ten are kept out of training, to measure the models on.
+HELD_OUT = 0
+
+
+def toxicity_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How severe the toxic language of each document is, learned from the labelled ones."""
+    docs = _documents(spark, tables_dir)
+    model = toxicity.train_severity(docs, read_table(spark, tables_dir, "labels").where(_fold(10) != HELD_OUT))
+    return docs.select("doc_id", (_fold(10) == HELD_OUT).alias("held_out"), toxicity.severity(model, F.col("text"), spark).alias("s")).select("doc_id", "held_out", "s.*")
