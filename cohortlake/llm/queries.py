@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.llm import bpe, decontamination, pii, quality, secrets, simhash, toxicity
+from cohortlake.llm import bpe, decontamination, ngram_model, pii, quality, secrets, simhash, toxicity
 from cohortlake.llm.common import stored, text_of
 from cohortlake.sources.lake_tables import read_table
 
@@ -103,3 +103,11 @@ def toxicity_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _documents(spark, tables_dir)
     model = toxicity.train_severity(docs, read_table(spark, tables_dir, "labels").where(_fold(10) != HELD_OUT))
     return docs.select("doc_id", (_fold(10) == HELD_OUT).alias("held_out"), toxicity.severity(model, F.col("text"), spark).alias("s")).select("doc_id", "held_out", "s.*")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of each document under an n-gram model of all documents outside the held-out fold."""
+    docs = _documents(spark, tables_dir)
+    model = ngram_model.train_ngrams(docs.where(_fold(10) != HELD_OUT))
+    scored = docs.select("doc_id", (_fold(10) == HELD_OUT).alias("held_out"), ngram_model.ngram_score(model, F.col("text"), spark).alias("s"))
+    return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score")
