@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.llm import bpe, decontamination, ngram_model, pii, quality, secrets, simhash, toxicity
+from cohortlake.llm import bpe, decontamination, ngram_model, pii, quality, search, secrets, simhash, toxicity
 from cohortlake.llm.common import stored, text_of
 from cohortlake.sources.lake_tables import read_table
 
@@ -111,3 +111,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = ngram_model.train_ngrams(docs.where(_fold(10) != HELD_OUT))
     scored = docs.select("doc_id", (_fold(10) == HELD_OUT).alias("held_out"), ngram_model.ngram_score(model, F.col("text"), spark).alias("s"))
     return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score")
+
+
+def related_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that best match the most distinctive words of every hundredth document."""
+    docs = _documents(spark, tables_dir)
+    return search.search(docs, docs.where("doc_id % 100 = 0").withColumnRenamed("doc_id", "query_id"))

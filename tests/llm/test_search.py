@@ -1,0 +1,43 @@
+"""Full-text search against scoring every document."""
+
+from __future__ import annotations
+
+import math
+import random
+from collections import Counter
+
+import numpy as np
+
+from cohortlake.llm import search as s
+
+
+def test_pruned_search_equals_scoring_everything():
+    rng = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(60)]
+    texts = [" ".join(rng.choices(vocabulary, [1 / (i + 1) for i in range(60)], k=rng.randint(0, 40))) for _ in range(700)]
+    words = np.sort(next(s.hashed_blocks([" ".join(vocabulary)]))[0][:-1])
+    idf = np.linspace(0.1, 3, len(words))
+    index = s.Index(texts, words, idf, 20.0)
+    for _ in range(60):
+        query = rng.sample(range(60), rng.randint(1, 12))
+        scores = Counter()
+        for w in query:
+            for doc, score in zip(*index.lists.get(w, ([], []))[:2]):
+                scores[doc] += score
+        want = sorted(scores.items(), key=lambda x: (-round(x[1], 9), x[0]))[:10]
+        got = sorted(((-place, score) for score, place in index.search(query)), key=lambda x: (-round(x[1], 9), x[0]))
+        assert [d for d, _ in got] == [d for d, _ in want]
+        assert np.allclose([x for _, x in got], [x for _, x in want])
+
+
+def test_search_with_odd_rows(spark):
+    rows = [(1, "red fox jumps"), (2, "red fox"), (2, "red fox"), (None, "red deer"), (3, None), (4, ""), (5, "blue whale " * 50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    queries = spark.createDataFrame([(7, "red fox"), (8, None), (9, "unknown"), (None, "red")], "query_id long, text string")
+    got = [(r.query_id, r["rank"], r.doc_id) for r in s.search(docs, queries).orderBy("query_id", "rank").collect()]
+    assert got == [(7, 1, 2), (7, 2, 2), (7, 3, 1), (7, 4, None)]
+    lengths = [3, 2, 2, 2, 0, 0, 100]
+    idf = math.log1p((7 - 3 + 0.5) / 3.5) + math.log1p((7 - 4 + 0.5) / 4.5)
+    best = s.search(docs, queries).where("rank = 1").first().score
+    assert abs(best - idf * 2.2 / (1 + 1.2 * (0.25 + 0.75 * 2 / (sum(lengths) / 7)))) < 1e-9
+    assert s.search(docs.limit(0), queries).count() == 0 and s.search(docs, queries.limit(0)).count() == 0
