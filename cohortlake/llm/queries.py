@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.llm import bpe, decontamination, ngram_model, pii, quality, search, secrets, simhash, toxicity
+from cohortlake.llm import bpe, decontamination, ngram_model, pii, quality, repeats, search, secrets, simhash, toxicity
 from cohortlake.llm.common import stored, text_of
 from cohortlake.sources.lake_tables import read_table
 
@@ -117,3 +117,8 @@ def related_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that best match the most distinctive words of every hundredth document."""
     docs = _documents(spark, tables_dir)
     return search.search(docs, docs.where("doc_id % 100 = 0").withColumnRenamed("doc_id", "query_id"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document lie in long passages that occur again, and a digest of the others."""
+    return repeats.without_repeats(_documents(spark, tables_dir)).select("doc_id", "n_words", "n_removed", _sha256(F.col("kept")).alias("kept_sha256"))
