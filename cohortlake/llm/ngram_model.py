@@ -268,7 +268,7 @@ def _write_words(words: DataFrame, folder: str) -> list:
     n_bits = (words.count() // WORDS_PER_SHARD).bit_length()
     shard = F.shiftrightunsigned("hash", 64 - n_bits).cast("int") if n_bits else F.lit(0)
 
-    def write(key, rows: pd.DataFrame) -> pd.DataFrame:
+    def write(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         hashes = _unsigned(rows["hash"])
         order = np.argsort(hashes)
         _save(f"{folder}/{key[0]}-hashes.npy", hashes[order])
@@ -302,7 +302,7 @@ def _write_followers(pairs: DataFrame, model: NgramModel, shards: DataFrame) ->
     context = F.shiftright("pair", 32)
     shard = F.size(F.filter(bounds, lambda b: b <= context)) if len(firsts) > 1 else F.lit(0)
 
-    def write(key, rows: pd.DataFrame, _: pd.DataFrame) -> pd.DataFrame:
+    def write(key: tuple, rows: pd.DataFrame, _: pd.DataFrame) -> pd.DataFrame:
         s = key[0]
         pair = rows["pair"].to_numpy()
         order = np.argsort(pair)

@@ -24,7 +24,7 @@ IP = re.compile(r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: What follows a scheme: an optional user, a host with a dot, and the rest up to a blank or quote.
-ADDRESS = re.compile(r"(?:[^\s/@\"'<>]++@)?[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+(?::[0-9]+)?(?:[/?#][^\s\"'<>]*+)?")
+ADDRESS = re.compile(r"(?:[^\s/@\"'<>]++@)?[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+(?::[0-9]+)?(?:[/?#][^\s\"'<>]*(?<![.,;:!?)]))?")
 ACCOUNT = re.compile(r"(?: ?(?:no|nr|number)\b\.?)?[ \t]?[:=#]?[ \t]?([A-Za-z]{0,4}[0-9](?:[ -]?[A-Za-z0-9]){5,33})(?![A-Za-z0-9])", re.IGNORECASE)
 
 SCHEMES = ("http://", "https://", "ftp://", "sftp://", "ssh://")
