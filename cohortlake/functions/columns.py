@@ -15,6 +15,8 @@ MISSING_TOKENS = ("", "NA")
 
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 INTEGER_PATTERN = r"^-?\d+$"
+# A number as people write it; the cast alone would also take 12d, NaN and Infinity.
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def qcol(name: str) -> Column:
@@ -50,8 +52,10 @@ def clean_text(c: str | Column) -> Column:
 def parse_decimal(c: str | Column) -> Column:
     """A number that may use a decimal comma: trim, comma to point, then read; unparsable is null."""
     if isinstance(c, str):
-        return F.expr(f"try_cast(replace({_clean_sql(c)}, ',', '.') AS DOUBLE)")
-    return F.regexp_replace(clean_text(c), ",", ".").try_cast("double")
+        t = f"replace({_clean_sql(c)}, ',', '.')"
+        return F.expr(f"CASE WHEN {t} RLIKE '{NUMBER_PATTERN}' THEN try_cast({t} AS DOUBLE) END")
+    t = F.replace(clean_text(c), F.lit(","), F.lit("."))
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
 def parse_int(c: str | Column) -> Column:
@@ -71,7 +75,7 @@ def parse_iso_date(c: str | Column) -> Column:
 
 
 def code_text(c: str | Column) -> Column:
-    """A code as text: whole numbers print without a fraction (3 gives '3', 3.0 gives '3')."""
+    """A code as text, as Spark prints it; see ``double_code_text`` for codes held as doubles."""
     col = as_col(c)
     return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(col.cast("string"))
 
@@ -79,7 +83,7 @@ def code_text(c: str | Column) -> Column:
 def double_code_text(c: str | Column) -> Column:
     """Text of a double code: whole values through long so they print without '.0'."""
     col = as_col(c)
-    return F.when((col == F.floor(col)) & (F.abs(col) < 1e15), col.cast("long").cast("string")).otherwise(col.cast("string"))
+    return F.when((col == F.rint(col)) & (F.abs(col) < 1e37), col.cast("decimal(38,0)").cast("string")).otherwise(col.cast("string"))
 
 
 def format_subject_id(n: str | Column, prefix: str = "p", width: int = 7) -> Column:

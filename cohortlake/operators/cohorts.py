@@ -24,7 +24,7 @@ def dataset_file_counts(events: DataFrame, file_col: str = "dataset_filename") -
     )
 
 
-def terms_agg(df: DataFrame, field: str, size: int | None = 10) -> DataFrame:
+def terms_agg(df: DataFrame, field: str, size: int | None = None) -> DataFrame:
     """Buckets of a field: ``(key, doc_count)``, count descending then key; nulls skipped.
 
     ``size`` is the number of buckets reported (a top-k report); ``None`` lists all.

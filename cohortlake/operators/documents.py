@@ -116,6 +116,10 @@ def dataset_documents(descriptions: DataFrame, datasets: DataFrame) -> DataFrame
         F.count(F.lit(1)).cast("int").alias("n_fields"),
         platform,
     )
+    # a dataset whose description can't be read keeps its row, without a document
+    unread = joined.filter(F.col("doc").isNull()).select(
+        *keys, "_bronze", "doc", F.lit(None).cast("string").alias("analytics_platform"), F.lit(0).alias("n_fields"))
+    docs = docs.unionByName(unread)
     return docs.select(*keys, "doc", "analytics_platform", "n_fields", F.col("_bronze").alias("filename"))
 
 

@@ -10,6 +10,7 @@ version in which only the loaded indices are replaced.
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,8 +87,7 @@ def load_documents(docs: DataFrame, root: str, settings: DataFrame, catalog: boo
     """
     fresh = versioned.unapplied(docs, root)
     new = with_ids(fresh).select("_index", "_id", "doc", "source_file")
-    stored = versioned.append(new, root, "load")
-    versioned.record_applied(versioned.newest_folder(stored.sparkSession, root), root)
+    stored = versioned.append(new, root, "load", track=True)
     if catalog:
         record_catalog(settings, root)
     return stored
@@ -101,16 +101,12 @@ def record_catalog(settings: DataFrame, root: str) -> DataFrame:
         "index_id", F.concat(F.lit("no mapping template for index "), F.col("index_id"), F.lit(": default field typing")).alias("warning")
     )
     unmapped.write.mode("overwrite").parquet(f"{root}/_warnings")
-    for row in spark_rows(unmapped):
-        log.warning(row["warning"])
+    missing = cat.filter(~F.col("mapped")).count()
+    if missing:
+        log.warning("%d indices have no mapping template and use default field typing; see %s/_warnings", missing, root)
     return cat
 
 
-def spark_rows(df: DataFrame, limit: int = 100):
-    """A bounded number of report rows for logging."""
-    return df.limit(limit).collect()
-
-
 def index_counts(stored: DataFrame, root: str) -> DataFrame:
     """``(index_id, n_docs, n_files, mapped)`` for every index in the catalog; empty indices give 0."""
     spark = stored.sparkSession
@@ -130,8 +126,7 @@ def refresh_documents(docs: DataFrame, root: str, settings: DataFrame) -> DataFr
     """
     loading = sorted(r["index_id"] for r in settings.select("index_id").distinct().collect())
     new = with_ids(docs).select("_index", "_id", "doc", "source_file")
-    stored = versioned.replace_keys(new, root, loading, "_index", "refresh")
-    versioned.record_applied(versioned.newest_folder(stored.sparkSession, root), root)
+    stored = versioned.replace_keys(new, root, loading, "_index", "refresh", track=True)
     record_catalog(settings, root)
     return stored
 
@@ -165,16 +160,25 @@ def delete_by_query(root: str, spark, where: Column | None, indices: DataFrame |
     return report, stored
 
 
-def leaf_fields(docs: DataFrame, depth: int = 4) -> DataFrame:
+def nesting_depth(docs: DataFrame) -> int:
+    """How deep records and lists are nested in any of the documents, from their common schema."""
+    schema = docs.select(F.schema_of_variant_agg(F.try_parse_json("doc"))).first()[0] or ""
+    depth = deepest = 0
+    for opened, _ in re.findall(r"((?:OBJECT|ARRAY)?<)|(>)", schema):
+        depth += 1 if opened else -1
+        deepest = max(deepest, depth)
+    return deepest
+
+
+def leaf_fields(docs: DataFrame) -> DataFrame:
     """``(_index, path, value)`` for every leaf of every JSON document; list items keep their field's path.
 
     One chain of generators, one level per step: a list becomes one row per
     item, a record one row per child (its path extended); anything else passes
-    through. The documents are read once; records deeper than ``depth`` stay
-    whole and are left out.
+    through. There are as many steps as the deepest document has levels.
     """
     cur = docs.select("_index", F.explode(F.from_json("doc", ENTRY_MAP)).alias("path", "value"))
-    for _ in range(depth):
+    for _ in range(nesting_depth(docs)):
         items = F.when(shape("value") == "array", F.try_variant_get("value", "$", "array<variant>")).otherwise(F.array("value"))
         cur = cur.select("_index", "path", F.explode_outer(items).alias("value"))
         cur = cur.select("_index", "path", "value", F.explode_outer(children("value")).alias("_k", "_v"))

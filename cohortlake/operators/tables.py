@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlake.functions.columns import code_text, qcol
+from cohortlake.functions.columns import code_text, double_code_text, qcol
 
 
 def project_columns(df: DataFrame, keep: list[str] | None = None, drop: list[str] = (), drop_suffix: str | None = None,
@@ -51,9 +51,9 @@ def filter_keys(df: DataFrame, col: str, keys) -> DataFrame:
 
 
 def cast_to_text(df: DataFrame, cols=("sample_freezethaw", "sample_fasting", "icd_o", "data_id", "event_type", "event_fasting")) -> DataFrame:
-    """Force code columns to text, skipping absent ones; 3 gives '3'."""
-    present = [c for c in cols if c in df.columns]
-    return df.withColumns({c: code_text(c) for c in present})
+    """Force code columns to text, skipping absent ones; 3 and 3.0 give '3'."""
+    kinds = dict(df.dtypes)
+    return df.withColumns({c: double_code_text(c) if kinds[c] in ("double", "float") else code_text(c) for c in cols if c in kinds})
 
 
 VISIT_PATTERN = r"^vip(\d{2})_(\w+)$"

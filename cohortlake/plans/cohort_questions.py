@@ -142,27 +142,26 @@ SELECT nullif(nullif(trim(delproj), ''), 'NA') AS delproj, count(*) AS n_visits,
 FROM current_register GROUP BY 1"""
 
 
-def dataset_terms(spark: SparkSession, tables_dir: str, size: int = 10) -> DataFrame:
-    """The ten dataset files with the most event documents (a terms report: count, then name)."""
+def dataset_terms(spark: SparkSession, tables_dir: str, size: int | None = None) -> DataFrame:
+    """Dataset files by their number of event documents, then name; only the first ``size`` if given."""
     return cohorts.terms_agg(lake_event_table(spark, tables_dir), "dataset_filename", size)
 
 
-def top_individuals_per_dataset(spark: SparkSession, tables_dir: str, size: int = 500) -> DataFrame:
-    """Per dataset file, its individuals with the most documents, at most ``size`` (count, then id)."""
+def top_individuals_per_dataset(spark: SparkSession, tables_dir: str, size: int | None = None) -> DataFrame:
+    """Individuals of each dataset file ranked by their number of documents, then id; only the first ``size`` if given."""
     from pyspark.sql import Window
 
     per = cohorts.individuals_per_dataset(lake_event_table(spark, tables_dir))
     w = Window.partitionBy("dataset_filename").orderBy(F.desc("doc_count"), F.asc("subject_id"))
-    return per.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= size)
+    ranked = per.withColumn("rank", F.row_number().over(w))
+    return ranked if size is None else ranked.filter(F.col("rank") <= size)
 
 
 DATASET_TERMS_SQL = "WITH " + LAKE_EVENTS_CTE + """
 SELECT dataset_filename AS key, count(*) AS doc_count FROM lake_events WHERE dataset_filename IS NOT NULL
-GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10"""
+GROUP BY 1 ORDER BY 2 DESC, 1"""
 
 TOP_INDIVIDUALS_PER_DATASET_SQL = "WITH " + LAKE_EVENTS_CTE + """
-SELECT * FROM (
-  SELECT dataset_filename, subject_id, count(*) AS doc_count,
-         row_number() OVER (PARTITION BY dataset_filename ORDER BY count(*) DESC, subject_id) AS rank
-  FROM lake_events WHERE dataset_filename IS NOT NULL AND subject_id IS NOT NULL GROUP BY 1, 2)
-WHERE rank <= 500"""
+SELECT dataset_filename, subject_id, count(*) AS doc_count,
+       row_number() OVER (PARTITION BY dataset_filename ORDER BY count(*) DESC, subject_id) AS rank
+FROM lake_events WHERE dataset_filename IS NOT NULL AND subject_id IS NOT NULL GROUP BY 1, 2"""

@@ -50,19 +50,16 @@ def register_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_register(raw: DataFrame, root: str) -> DataFrame:
     """Merge delivery lines into the current register table at ``root``, by pat_code.
 
-    Files already applied are skipped, so a rerun after a stop applies no file
-    twice; the latest-line rule makes the merge order-independent.
+    A delivery may come in several parts: every line counts, in whatever order,
+    and merging a line again changes nothing, since the latest line of a visit wins.
     """
     spark = raw.sparkSession
-    fresh = versioned.unapplied(raw, root)
-    typed = reg.type_register(fresh)
+    typed = reg.type_register(raw)
     current = versioned.read_current(spark, root)
     both = typed if current is None else current.unionByName(typed)
     cols = [c for c in reg.REGISTER_COLUMNS if c != "pat_code"]
     merged = reg.latest_per_key(both.filter(F.col("pat_code").isNotNull()), "pat_code", ("file_mtime", "source_file", "line_no"), cols)
-    stored = versioned.commit(merged.select(*typed.columns), root, "register merge")
-    versioned.record_applied(fresh, root)
-    return stored
+    return versioned.commit(merged.select(*typed.columns), root, "register merge")
 
 
 def register_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,9 +47,12 @@ def bulk_lines(docs: DataFrame, index_col: str = "_index", doc_col: str = "doc",
 
 def write_bulk_ndjson(docs: DataFrame, root: str, index_col: str = "_index", doc_col: str = "doc", mode: str = "append",
                       folder_col: str | None = None) -> None:
-    """Write documents as bulk NDJSON, one folder per index (or per ``folder_col`` value); no ids, nulls explicit."""
+    """Write documents as bulk NDJSON, one folder per index (or per ``folder_col`` value); no ids, nulls explicit.
+
+    An index of normal size is one file; Spark divides very large ones.
+    """
     lines = bulk_lines(docs, index_col, doc_col, folder_col)
-    lines.write.mode(mode).partitionBy("_folder").text(root)
+    lines.hint("rebalance", F.col("_folder")).write.mode(mode).partitionBy("_folder").text(root)
 
 
 def scan_bulk_ndjson(spark: SparkSession, path: str) -> DataFrame:

@@ -20,7 +20,10 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from cohortlake.functions.columns import qcol
+from cohortlake.functions.columns import double_code_text, parse_decimal, qcol
+
+# Spark's writer cuts blanks off text unless told not to.
+KEEP_BLANKS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 _TEXT_TYPES = {"c": "string", "n": "double", "i": "int", "D": "date"}
 
@@ -46,6 +49,8 @@ def bind_types(df: DataFrame, types: dict[str, str], only: bool = False) -> Data
             out.append(F.try_to_date(F.trim(qcol(c)), "yyyy-MM-dd").alias(c))
         elif kind == "string":
             out.append(qcol(c))
+        elif kind == "double":
+            out.append(parse_decimal(c).alias(c))
         else:
             out.append(F.trim(qcol(c)).try_cast(kind).alias(c))
     return df.select(*out)
@@ -69,7 +74,7 @@ def scan_tsv_inferred(spark: SparkSession, path: str, text_cols: tuple[str, ...]
 def write_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """TSV with a header and ``NA`` for null; dates as yyyy-mm-dd."""
     (df.write.mode(mode).option("sep", "\t").option("header", True).option("nullValue", "NA")
-     .option("emptyValue", "").option("dateFormat", "yyyy-MM-dd").csv(path))
+     .option("emptyValue", "").option("dateFormat", "yyyy-MM-dd").options(**KEEP_BLANKS).csv(path))
 
 
 def decimal_comma(df: DataFrame) -> DataFrame:
@@ -78,8 +83,7 @@ def decimal_comma(df: DataFrame) -> DataFrame:
     for f in df.schema.fields:
         c = qcol(f.name)
         if isinstance(f.dataType, (DoubleType, FloatType)):
-            txt = F.when((c == F.floor(c)) & (F.abs(c) < 1e15), c.cast("long").cast("string")).otherwise(c.cast("string"))
-            out.append(F.translate(txt, ".", ",").alias(f.name))
+            out.append(F.translate(double_code_text(c), ".", ",").alias(f.name))
         elif isinstance(f.dataType, (IntegerType, LongType, NumericType)):
             out.append(c.cast("string").alias(f.name))
         elif isinstance(f.dataType, DateType):
@@ -91,7 +95,7 @@ def decimal_comma(df: DataFrame) -> DataFrame:
 
 def write_csv2(df: DataFrame, path: str, mode: str = "overwrite", partition_by: str | None = None) -> None:
     """``;``-delimited text with decimal commas and ``NA`` for null, one header line per file."""
-    w = decimal_comma(df).write.mode(mode).option("sep", ";").option("header", True).option("nullValue", "NA").option("quote", "\u0000")
+    w = decimal_comma(df).write.mode(mode).option("sep", ";").option("header", True).option("nullValue", "NA").option("quote", "\u0000").options(**KEEP_BLANKS)
     if partition_by:
         w = w.partitionBy(partition_by)
     w.csv(path)
@@ -100,16 +104,18 @@ def write_csv2(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
 def write_olink_export(lines: DataFrame, root: str, columns: tuple[str, ...] | None = None) -> None:
     """Protein lines as ``;``-delimited text, values as stored, ``NA`` for null, a header in every file.
 
-    Files go to one folder per source file; each task writes its own part, so
-    a file holding most lines is still written in parallel.
+    Files go to one folder per source file. Lines are brought together by source
+    file first, so a file of normal size becomes one part; Spark divides a file
+    that holds very many lines among several tasks.
     """
     from cohortlake.operators.assays import OLINK_TEXT_COLUMNS
 
     cols = list(columns or OLINK_TEXT_COLUMNS)
     (lines.select("source_file", "line_no", *cols)
+     .hint("rebalance", F.col("source_file"))
      .sortWithinPartitions("source_file", "line_no")
      .write.mode("overwrite").partitionBy("source_file")
-     .option("sep", ";").option("header", True).option("nullValue", "NA").option("quote", "\u0000")
+     .option("sep", ";").option("header", True).option("nullValue", "NA").option("quote", "\u0000").options(**KEEP_BLANKS)
      .csv(root))
 
 

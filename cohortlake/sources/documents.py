@@ -38,6 +38,18 @@ TextLoader.yaml_implicit_resolvers = {}
 TextLoader.add_implicit_resolver("tag:yaml.org,2002:null", re.compile(r"^(?:~|null|Null|NULL|)$"), ["~", "n", "N", ""])
 
 
+def _scalar_text(loader: yaml.SafeLoader, node: yaml.Node):
+    """Values with an explicit tag, as ``!!timestamp 2020-01-01``, stay text too; tags of lists and records are passed over."""
+    if isinstance(node, yaml.ScalarNode):
+        return loader.construct_scalar(node)
+    return loader.construct_sequence(node, deep=True) if isinstance(node, yaml.SequenceNode) else loader.construct_mapping(node, deep=True)
+
+
+for _tag in ("int", "float", "bool", "timestamp", "binary", "set", "omap", "pairs"):
+    TextLoader.add_constructor(f"tag:yaml.org,2002:{_tag}", _scalar_text)
+TextLoader.add_constructor(None, _scalar_text)
+
+
 def document_kind(path: str) -> str:
     """``dataset`` for ``meta_dataset_*`` files, ``vardict`` for ``*_vardict.yaml``, else ``other``."""
     name = path.rsplit("/", 1)[-1]

@@ -63,15 +63,18 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     return _read(spark, entries, key_col)
 
 
-def _commit(df: DataFrame, root: str, note: str, keep: list[tuple[str, list[str]]], key_col: str | None) -> DataFrame:
+def _commit(df: DataFrame, root: str, note: str, keep: list[tuple[str, list[str]]], key_col: str | None, track: bool = False) -> DataFrame:
     spark = df.sparkSession
     v, _, _ = _latest(spark, root)
     path = f"{root}/v{v + 1:06d}"
     df.write.mode("overwrite").parquet(path)
+    files = f"{root}/files{v + 1:06d}" if track else None
+    if track:
+        spark.read.parquet(path).select("source_file").distinct().write.mode("overwrite").parquet(files)
     entries = [*keep, (path, [])]
     spark.createDataFrame(
-        [(v + 1, [p for p, _ in entries], [x for _, x in entries], key_col, note)],
-        "version int, paths array<string>, excluded array<array<string>>, key_col string, note string",
+        [(v + 1, [p for p, _ in entries], [x for _, x in entries], key_col, files, note)],
+        "version int, paths array<string>, excluded array<array<string>>, key_col string, files string, note string",
     ).write.mode("append").parquet(f"{root}/_log")
     return _read(spark, entries, key_col)
 
@@ -81,13 +84,16 @@ def commit(df: DataFrame, root: str, note: str = "") -> DataFrame:
     return _commit(df, root, note, [], None)
 
 
-def append(df: DataFrame, root: str, note: str = "") -> DataFrame:
-    """Add ``df``'s rows as the next version, keeping every folder of the current one."""
+def append(df: DataFrame, root: str, note: str = "", track: bool = False) -> DataFrame:
+    """Add ``df``'s rows as the next version, keeping every folder of the current one.
+
+    ``track`` remembers their ``source_file`` names in the same log entry.
+    """
     _, entries, key_col = _latest(df.sparkSession, root)
-    return _commit(df, root, note, entries, key_col)
+    return _commit(df, root, note, entries, key_col, track)
 
 
-def replace_keys(df: DataFrame, root: str, keys: list[str], key_col: str, note: str = "") -> DataFrame:
+def replace_keys(df: DataFrame, root: str, keys: list[str], key_col: str, note: str = "", track: bool = False) -> DataFrame:
     """Replace every row whose ``key_col`` is in ``keys`` by ``df``'s rows; other rows are not rewritten.
 
     The earlier folders stay in the version with those keys excluded when read,
@@ -95,7 +101,7 @@ def replace_keys(df: DataFrame, root: str, keys: list[str], key_col: str, note:
     """
     _, entries, _ = _latest(df.sparkSession, root)
     kept = [(p, sorted(set(x) | set(keys))) for p, x in entries]
-    return _commit(df, root, note, kept, key_col)
+    return _commit(df, root, note, kept, key_col, track)
 
 
 def newest_folder(spark: SparkSession, root: str) -> DataFrame | None:
@@ -105,16 +111,14 @@ def newest_folder(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame | None:
-    """Names of the input files already applied to a table (``source_file``), or None."""
-    try:
-        return spark.read.parquet(f"{root}/_applied")
-    except AnalysisException:
-        return None
-
+    """Names of the input files that logged versions took in (``source_file``), or None.
 
-def record_applied(files: DataFrame, root: str) -> None:
-    """Remember input files as applied, after the version holding them is committed."""
-    files.select("source_file").distinct().write.mode("append").parquet(f"{root}/_applied")
+    The names are logged together with the rows, so a stop between two writes
+    leaves either both or neither.
+    """
+    log = _log(spark, root)
+    folders = [] if log is None else [r["files"] for r in log.where("files IS NOT NULL").select("files").collect()]
+    return spark.read.parquet(*folders).distinct() if folders else None
 
 
 def unapplied(df: DataFrame, root: str, file_col: str = "source_file") -> DataFrame:
