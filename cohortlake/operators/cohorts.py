@@ -56,17 +56,16 @@ def dataset_members(events: DataFrame, file_col: str = "dataset_filename", id_co
     )
 
 
-def dataset_overlap(events: DataFrame, file_col: str = "dataset_filename", id_col: str = "subject_id") -> DataFrame:
-    """For each pair of datasets sharing someone: both sizes and the number shared.
-
-    Instead of joining members to themselves (one pair per individual and
-    pair of their datasets), individuals are first grouped by the exact set of
-    datasets they belong to. Pairs are then expanded once per distinct
-    membership pattern and weighted by how many individuals share it, so the
-    work grows with the number of patterns, not with the individuals.
+def shared_members(members: DataFrame) -> DataFrame:
+    """``(dataset_a, dataset_b, n_shared)`` for each pair of datasets that share someone.
+
+    ``members`` holds distinct ``(subject_id, dataset)``. Instead of joining
+    members to themselves (one pair per individual and pair of their datasets),
+    individuals are first grouped by the exact set of datasets they belong to.
+    Pairs are then expanded once per distinct membership pattern and weighted by
+    how many individuals share it, so the work grows with the number of
+    patterns, not with the individuals. A row never holds more than one pattern.
     """
-    members = dataset_members(events, file_col, id_col)
-    sizes = members.groupBy("dataset").agg(F.count(F.lit(1)).alias("n"))
     patterns = (
         members.groupBy("subject_id")
         .agg(F.array_sort(F.collect_list("dataset")).alias("sets"))
@@ -74,63 +73,52 @@ def dataset_overlap(events: DataFrame, file_col: str = "dataset_filename", id_co
         .groupBy("sets")
         .agg(F.count(F.lit(1)).alias("n_people"))
     )
-    pairs = patterns.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "sets",
-                    lambda a, i: F.transform(F.slice("sets", i + 2, F.size("sets")), lambda b: F.struct(a.alias("a"), b.alias("b"))),
-                )
-            )
-        ).alias("p"),
-        "n_people",
-    )
-    shared = pairs.groupBy(F.col("p.a").alias("dataset_a"), F.col("p.b").alias("dataset_b")).agg(
-        F.sum("n_people").alias("n_shared")
-    )
+    firsts = patterns.select("sets", "n_people", F.posexplode("sets").alias("i", "dataset_a"))
+    pairs = firsts.select("dataset_a", "n_people", F.explode(F.slice("sets", F.col("i") + 2, F.size("sets"))).alias("dataset_b"))
+    return pairs.groupBy("dataset_a", "dataset_b").agg(F.sum("n_people").alias("n_shared"))
+
+
+def dataset_overlap(events: DataFrame, file_col: str = "dataset_filename", id_col: str = "subject_id") -> DataFrame:
+    """For each pair of datasets sharing someone: both sizes and the number shared."""
+    members = dataset_members(events, file_col, id_col)
+    sizes = members.groupBy("dataset").agg(F.count(F.lit(1)).alias("n"))
     sa = sizes.select(F.col("dataset").alias("dataset_a"), F.col("n").alias("n_a"))
     sb = sizes.select(F.col("dataset").alias("dataset_b"), F.col("n").alias("n_b"))
-    return shared.join(sa, "dataset_a").join(sb, "dataset_b").select(
+    return shared_members(members).join(sa, "dataset_a").join(sb, "dataset_b").select(
         "dataset_a", "dataset_b", "n_a", "n_b", F.col("n_shared").cast("long").alias("n_shared")
     )
 
 
 def approx_individuals_per_dataset(events: DataFrame, file_col: str = "dataset_filename", id_col: str = "subject_id",
-                                   rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct individuals per dataset file (HyperLogLog++, relative error ``rsd``)."""
+                                   lg_nom_entries: int = 14) -> DataFrame:
+    """Estimated distinct individuals per dataset file, from one theta sketch per dataset.
+
+    A sketch is exact up to ``2**lg_nom_entries`` individuals, so small datasets
+    have no error at all; beyond that the standard error is below 1% (0.8% at 14).
+    """
+    sketch = F.theta_sketch_agg(qcol(id_col), lg_nom_entries)
     return events.filter(qcol(file_col).isNotNull()).groupBy(qcol(file_col).alias("dataset_filename")).agg(
-        F.approx_count_distinct(qcol(id_col), rsd).cast("double").alias("approx_individuals")
+        F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("double").alias("approx_individuals")
     )
 
 
-def approx_dataset_overlap(events: DataFrame, file_col: str = "dataset_filename", id_col: str = "subject_id",
-                           lg_nom_entries: int = 14) -> DataFrame:
-    """Estimated shared individuals for every pair of datasets, overlapping or not.
+def approx_dataset_overlap(events: DataFrame, file_col: str = "dataset_filename", id_col: str = "subject_id") -> DataFrame:
+    """Shared individuals for every pair of datasets, overlapping or not.
 
-    One theta sketch per dataset (exact below ``2**lg_nom_entries`` distinct
-    ids), then a sketch intersection per pair. Pairs come from numbering the
-    datasets and joining each to every later number, an equi-join whose output
-    is exactly the report's rows; no per-individual pairs are formed.
+    A sketch of a large dataset cannot tell a small overlap from none, so the
+    shared number is counted over membership patterns (see ``shared_members``),
+    which also avoids comparing members pair by pair. Pairs without a common
+    member come from numbering the datasets and joining each to every later
+    number, an equi-join whose output is exactly the report's rows.
     """
-    sketches = (
-        events.filter(qcol(file_col).isNotNull())
-        .groupBy(qcol(file_col).alias("dataset"))
-        .agg(F.theta_sketch_agg(qcol(id_col), lg_nom_entries).alias("sk"))
-    )
-    numbered = ordinal(sketches.select("dataset"), (), ("dataset",), "k")
+    names = events.filter(qcol(file_col).isNotNull()).select(qcol(file_col).alias("dataset")).distinct()
+    numbered = ordinal(names, (), ("dataset",), "k")
     # each dataset b lists the numbers below its own; joining them to dataset a gives every pair once
-    below = numbered.select(
-        F.col("dataset").alias("dataset_b"),
-        F.explode(F.when(F.col("k") > 1, F.sequence(F.lit(1), F.col("k") - 1)).otherwise(F.array().cast("array<int>"))).alias("ka"),
-    )
-    names = below.join(numbered.select(F.col("k").alias("ka"), F.col("dataset").alias("dataset_a")), "ka")
-    pairs = (
-        names.join(sketches.select(F.col("dataset").alias("dataset_a"), F.col("sk").alias("sk_a")), "dataset_a")
-        .join(sketches.select(F.col("dataset").alias("dataset_b"), F.col("sk").alias("sk_b")), "dataset_b")
-    )
-    return pairs.select(
-        "dataset_a", "dataset_b",
-        F.theta_sketch_estimate(F.theta_intersection("sk_a", "sk_b")).cast("double").alias("approx_shared"),
+    below = numbered.filter("k > 1").select(F.col("dataset").alias("dataset_b"), F.explode(F.sequence(F.lit(1), F.col("k") - 1)).alias("k"))
+    pairs = below.join(numbered.withColumnRenamed("dataset", "dataset_a"), "k").select("dataset_a", "dataset_b")
+    shared = shared_members(dataset_members(events, file_col, id_col))
+    return pairs.join(shared, ["dataset_a", "dataset_b"], "left").select(
+        "dataset_a", "dataset_b", F.coalesce("n_shared", F.lit(0)).cast("double").alias("approx_shared")
     )
 
 

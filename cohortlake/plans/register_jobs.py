@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.functions.columns import body_mass_index, reanchor_dates as reanchor, subject_number
+from cohortlake.functions.columns import body_mass_index, reanchor_dates as reanchor
 from cohortlake.operators import register as reg
+from cohortlake.operators.assembly import assemble
 from cohortlake.operators.events import (
     HEALTH_COLUMNS,
     QUESTIONNAIRE_COLUMNS,
@@ -20,8 +21,7 @@ from cohortlake.operators.events import (
     questionnaire_events,
     union_events,
 )
-from cohortlake.operators.ordinal import zip_by_position
-from cohortlake.operators.tables import enrich_left, first_n_per_group, unpivot_visits
+from cohortlake.operators.tables import enrich_left, first_n_per_group
 from cohortlake.session import run_folder
 from cohortlake.sources import versioned
 from cohortlake.sources.bulk import encode_document, write_bulk_ndjson
@@ -140,35 +140,9 @@ def enrich_register(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assemble_register(spark: SparkSession, tables_dir: str, quotas: dict[str, int] | None = None) -> DataFrame:
-    """Build a register of visits from reference individuals and sub-cohort quotas.
-
-    The reference individuals' visits (one row per individual and visit age)
-    are paired by position with the first visits of each sub-cohort: the k-th
-    visit slot of a sub-cohort gets the k-th reference visit. The slot keeps
-    its visit code, sub-cohort and measurements; weight comes from the
-    reference visit and height from the individual, BMI is recomputed, the
-    visit date becomes the reference visit date, and the questionnaire date is
-    re-anchored onto it with the register's day distance.
-    """
+    """Build a register of visits from reference individuals; see ``operators.assembly``."""
     lake = Lake(spark, tables_dir)
-    quotas = quotas or reg.SUBCOHORT_QUOTAS
-    cur = reg.current_register(lake.register_rows)
-    slots = first_n_per_group(cur, "delproj", quotas, [F.asc_nulls_last("pdatum"), F.asc("pat_code")], "slot")
-    visits = unpivot_visits(lake.individuals, ["subject_id", "height", "sex"]).filter(F.col("date").isNotNull())
-    visits = visits.withColumn("_n", subject_number("subject_id"))
-    paired = zip_by_position(
-        slots.drop("subject_id", "height", "sex", "weight", "bmi").withColumn("_g", F.lit(1)),
-        visits.withColumn("_g", F.lit(1)),
-        ["delproj", "slot"], ["_n", "VIP_yr"], by=["_g"], how="inner",
-    )
-    offset, new_q = reanchor("pdatum", "q_date", "date")
-    out = paired.select(
-        "subject_id", "pat_code", "sex", "height", "weight",
-        body_mass_index(F.col("weight"), F.col("height")).alias("bmi"),
-        "delproj", F.col("date").alias("pdatum"), "enk", "fasta_enk", "fasta_prov", new_q.alias("q_date"),
-        "midja", "skol", "skol_mo", "hdl", "ldl", "stg", "stg_mo", "blods0", "blods2", "sambo",
-    )
-    return out
+    return assemble(lake.individuals, reg.current_register(lake.register_rows), quotas)
 
 
 # SQL statements of the register jobs, over the raw register lines.

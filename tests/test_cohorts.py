@@ -53,6 +53,21 @@ def test_approximations_are_close(spark):
         assert abs(est - shared) <= max(10, 0.1 * shared)
 
 
+def test_estimates_hold_for_small_overlaps_and_small_datasets(spark):
+    big = spark.range(300_000).selectExpr("cast(id as string) AS subject_id", "'a' AS dataset_filename").union(
+        spark.range(299_800, 600_000).selectExpr("cast(id as string)", "'b'"))
+    pair = cohorts.approx_dataset_overlap(big).collect()
+    assert [(r["dataset_a"], r["dataset_b"]) for r in pair] == [("a", "b")]
+    assert abs(pair[0]["approx_shared"] - 200) <= 20
+    assert all(abs(r["approx_individuals"] - n) <= 0.05 * n for r in cohorts.approx_individuals_per_dataset(big).collect()
+               for n in [300_000 if r["dataset_filename"] == "a" else 300_200])
+    small = spark.range(30_000).selectExpr("cast(id as string) AS subject_id", "cast(id % 2000 as string) AS dataset_filename")
+    assert {r["approx_individuals"] for r in cohorts.approx_individuals_per_dataset(small).collect()} == {15.0}
+    nobody = spark.createDataFrame([(None, "a"), ("p1", "b")], "subject_id string, dataset_filename string")
+    assert {r[0]: r[1] for r in cohorts.approx_individuals_per_dataset(nobody).collect()} == {"a": 0.0, "b": 1.0}
+    assert [r["approx_shared"] for r in cohorts.approx_dataset_overlap(nobody).collect()] == [0.0]
+
+
 def test_repeat_individuals_ignore_null_dates(spark):
     import datetime as dt
 

@@ -85,10 +85,38 @@ def test_analyte_catalog_counts(spark, tables_dir):
     assert gold_jobs.curate_analyte_catalog(spark, tables_dir).count() == want
 
 
-def test_assembled_register_laws(spark, tables_dir):
-    rows = register_jobs.assemble_register(spark, tables_dir).collect()
-    assert 0 < len(rows) <= 100
-    assert len({r["pat_code"] for r in rows}) == len(rows)
+def test_assembled_register_covers_every_reference_visit(spark, tables_dir):
+    out = register_jobs.assemble_register(spark, tables_dir)
+    visits = spark.read.parquet(f"{tables_dir}/individuals.parquet").selectExpr(
+        "count(vip40_date) + count(vip50_date) + count(vip60_date)").first()[0]
+    rows = out.collect()
+    assert sum(r["delproj"] == "VIP" for r in rows) == visits
+    assert {r["sex"] for r in rows if r["delproj"] == "MA"} == {"f"}
+    codes = [r["pat_code"] for r in rows if r["pat_code"] is not None]
+    assert len(set(codes)) == len(codes)
     for r in rows:
         if r["weight"] is not None and r["height"]:
             assert abs(r["bmi"] - r["weight"] / (r["height"] / 100) ** 2) < 1e-9
+
+
+def test_assembled_register_by_hand(spark):
+    import datetime as dt
+
+    from cohortlake.operators.assembly import assemble
+    from cohortlake.operators.register import REGISTER_COLUMNS, REGISTER_TYPES
+
+    day = dt.date
+    people = spark.createDataFrame(
+        [("p0000001", "m", 200.0, day(1800, 1, 1), 80.0, None, 84.0), ("p0000002", "f", 100.0, None, None, day(1810, 1, 1), 50.0)],
+        "subject_id string, sex string, height double, vip40_date date, vip40_weight double, vip50_date date, vip50_weight double")
+    lines = [{"pat_code": "1", "delproj": "VIP", "pdatum": day(1790, 1, 10), "q_date": day(1790, 1, 8), "skol": 5.0},
+             {"pat_code": "2", "delproj": "MA", "pdatum": day(1791, 1, 1), "q_date": None, "skol": 6.0}]
+    register = spark.createDataFrame([tuple(x.get(c) for c in REGISTER_COLUMNS) for x in lines],
+                                     ", ".join(f"{c} {REGISTER_TYPES[c]}" for c in REGISTER_COLUMNS))
+    got = {(r["delproj"], r["subject_id"]): r for r in assemble(people, register, {"MA": 5, "MO": 1}).collect()}
+    assert set(got) == {("VIP", "p0000001"), ("VIP", "p0000002"), ("MA", "p0000002"), ("MO", "p0000001")}
+    first = got["VIP", "p0000001"]
+    assert (first["pat_code"], first["skol"], first["weight"], first["bmi"]) == ("1", 5.0, 80.0, 20.0)
+    assert (first["pdatum"], first["q_date"]) == (day(1800, 1, 1), day(1800, 1, 3))  # the gap of two days is added
+    assert got["VIP", "p0000002"]["pat_code"] is None and got["VIP", "p0000002"]["bmi"] == 50.0
+    assert got["MA", "p0000002"]["pat_code"] == "2" and got["MO", "p0000001"]["weight"] == 84.0
