@@ -131,11 +131,12 @@ def refresh_documents(docs: DataFrame, root: str, settings: DataFrame) -> DataFr
     return stored
 
 
-def delete_by_query(root: str, spark, where: Column | None, indices: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def delete_by_query(root: str, spark, where: Column | DataFrame | None, indices: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Remove documents matching ``where`` (in ``indices`` if given) and keep the indices themselves.
 
-    ``where`` is evaluated on the parsed document; null counts as no match; no
-    predicate removes every document of the chosen indices. Returns
+    ``where`` is evaluated on the parsed document, or is a table of the ``_id`` to
+    remove; null counts as no match; no predicate removes every document of the
+    chosen indices. Returns
     ``(report, stored)`` where report is ``(index_id, n_before, n_deleted, n_after)``.
     """
     current = versioned.read_current(spark, root)
@@ -143,6 +144,9 @@ def delete_by_query(root: str, spark, where: Column | None, indices: DataFrame |
     marked = current
     if indices is not None:
         marked = current.join(indices.select(F.col("index_id").alias("_index"), F.lit(True).alias("_in")).distinct(), "_index", "left")
+    if isinstance(where, DataFrame):
+        marked = marked.join(where.select("_id", F.lit(True).alias("_named")).distinct(), "_id", "left")
+        where = F.col("_named")
     hit = scope & (F.lit(True) if where is None else F.coalesce(where, F.lit(False)))
     marked = marked.withColumn("_hit", hit)
     report = marked.filter(scope).groupBy(F.col("_index").alias("index_id")).agg(
@@ -150,7 +154,7 @@ def delete_by_query(root: str, spark, where: Column | None, indices: DataFrame |
     ).withColumn("n_after", F.col("n_before") - F.col("n_deleted"))
     report = report.cache()
     report.count()
-    remaining = marked.filter(~F.col("_hit")).drop("_hit", "_in")
+    remaining = marked.filter(~F.col("_hit")).select(*current.columns)
     if indices is None:
         stored = versioned.commit(remaining, root, "delete by query")
     else:

@@ -52,12 +52,22 @@ def search_hits(df: DataFrame, where: Column, order: list[Column], size: int = 1
     The page is a top-k (``TakeOrderedAndProject``); the total is a count.
     """
     matches = df.filter(where)
-    total = matches.count()
+    total = search_total(matches)
     page = matches.orderBy(*order).limit(size)
     numbered = page.withColumn("hit", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return numbered, total
 
 
+def search_total(matches: DataFrame) -> int:
+    """The number of matches alone: one count, no document leaves the executors."""
+    return matches.count()
+
+
+def search_ids(matches: DataFrame) -> DataFrame:
+    """The ids of all matches, ``(_index, _id, total)``, without their documents and without a cap."""
+    return matches.select("_index", "_id", F.lit(search_total(matches)).cast("long").alias("total"))
+
+
 def token_match(df: DataFrame, field: str, text: str, op: str = "or") -> DataFrame:
     """Rows whose field shares a token with ``text`` (``op='or'``) or holds all its tokens (``op='and'``).
 

@@ -93,12 +93,28 @@ def decimal_comma(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-def write_csv2(df: DataFrame, path: str, mode: str = "overwrite", partition_by: str | None = None) -> None:
-    """``;``-delimited text with decimal commas and ``NA`` for null, one header line per file."""
-    w = decimal_comma(df).write.mode(mode).option("sep", ";").option("header", True).option("nullValue", "NA").option("quote", "\u0000").options(**KEEP_BLANKS)
-    if partition_by:
-        w = w.partitionBy(partition_by)
-    w.csv(path)
+# Text that holds a separator, a quote or a line break is quoted, quotes inside doubled.
+CSV2_OPTIONS = {"sep": ";", "header": True, "nullValue": "NA", "quote": '"', "escape": '"', **KEEP_BLANKS}
+
+
+def write_csv2(df: DataFrame, path: str, partition_by: str) -> None:
+    """``;``-delimited text with decimal commas and ``NA`` for null: one file, with a header, per ``partition_by`` value.
+
+    The file lies in a folder named for the value, which is not repeated inside.
+    """
+    (decimal_comma(df).repartition(qcol(partition_by)).sortWithinPartitions(*[qcol(c) for c in df.columns])
+     .write.mode("overwrite").partitionBy(partition_by).options(**CSV2_OPTIONS).csv(path))
+
+
+def scan_csv2(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read files written by ``write_csv2`` back as ``schema``, the folder's column included.
+
+    The text ``NA`` cannot be told from a missing value and reads as null.
+    """
+    names = [f.name for f in schema.fields]
+    as_text = StructType([StructField(c, StringType(), True) for c in names])
+    text = spark.read.schema(as_text).options(**CSV2_OPTIONS).option("multiLine", True).csv(path)
+    return bind_types(text, {f.name: f.dataType.simpleString() for f in schema.fields}).select(*names)
 
 
 def write_olink_export(lines: DataFrame, root: str, columns: tuple[str, ...] | None = None) -> None:
