@@ -95,13 +95,11 @@ def load_documents(docs: DataFrame, root: str, settings: DataFrame, catalog: boo
 
 def record_catalog(settings: DataFrame, root: str) -> DataFrame:
     """Create the index entries of every configured index and record warnings for unmapped ones."""
-    cat = configured_indices(settings)
-    cat.write.mode("overwrite").parquet(f"{root}/_catalog")
+    cat = versioned.commit(configured_indices(settings), f"{root}/_catalog", "catalog")
     unmapped = cat.filter(~F.col("mapped")).select(
         "index_id", F.concat(F.lit("no mapping template for index "), F.col("index_id"), F.lit(": default field typing")).alias("warning")
     )
-    unmapped.write.mode("overwrite").parquet(f"{root}/_warnings")
-    missing = cat.filter(~F.col("mapped")).count()
+    missing = versioned.commit(unmapped, f"{root}/_warnings", "warnings").count()
     if missing:
         log.warning("%d indices have no mapping template and use default field typing; see %s/_warnings", missing, root)
     return cat
@@ -110,7 +108,7 @@ def record_catalog(settings: DataFrame, root: str) -> DataFrame:
 def index_counts(stored: DataFrame, root: str) -> DataFrame:
     """``(index_id, n_docs, n_files, mapped)`` for every index in the catalog; empty indices give 0."""
     spark = stored.sparkSession
-    cat = spark.read.parquet(f"{root}/_catalog")
+    cat = versioned.read_current(spark, f"{root}/_catalog")
     counts = stored.groupBy(F.col("_index").alias("index_id")).agg(F.count(F.lit(1)).alias("n_docs"))
     return cat.join(counts, "index_id", "left").select(
         "index_id", F.coalesce("n_docs", F.lit(0)).cast("long").alias("n_docs"), F.col("n_files").cast("long"), "mapped"

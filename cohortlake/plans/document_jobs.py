@@ -40,7 +40,7 @@ def curate_dataset_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     flat = docs_ops.dataset_documents(decoded, lake.lake_datasets).cache()
     out = run_folder(spark, "dataset_documents")
     nested = _silver_descriptions(decoded, lake.lake_datasets)
-    write_yaml_documents(nested, f"{out}/silver").write.mode("overwrite").parquet(f"{out}/silver_manifest")
+    write_yaml_documents(nested, f"{out}/silver")
     write_bulk_ndjson(flat.select(F.lit("datasets").alias("_index"), "doc"), f"{out}/gold")
     return flat.select("project", "dataset", "doc", "analytics_platform", "n_fields")
 

@@ -135,38 +135,22 @@ def _yaml_text(obj) -> str:
     return yaml.safe_dump(obj, allow_unicode=True, sort_keys=False, default_flow_style=False)
 
 
-def _filesystem(root: str):
-    """A pyarrow file system and base path for a folder given as a path or URI (file, s3, hdfs, gs ...)."""
-    from pyarrow import fs
-
-    if "://" in root:
-        return fs.FileSystem.from_uri(root)
-    return fs.LocalFileSystem(), root.removeprefix("file:")
-
-
 def write_yaml_documents(docs: DataFrame, root: str, path_col: str = "path", doc_col: str = "doc") -> DataFrame:
-    """Write each JSON document as a YAML file ``<root>/<path>``; the files are written by the executors.
+    """Write each JSON document as one YAML file below ``root`` and return the files read back, ``(path, body)``.
 
-    Files go through pyarrow's file systems, so ``root`` may be a local or
-    mounted folder or an object-store or HDFS URI. Each file is written under a
-    temporary name and then moved into place, so a retried task leaves no
-    half-written file. Returns ``(path, written)`` with the full path of each file.
+    Spark writes the files, so ``root`` may lie on any file system that the
+    session can write to, and a retried task leaves no half-written file. Each
+    file lies in a folder ``path=<path>``. A missing document gives an empty
+    file; of several documents with one path, the last in text order is kept.
     """
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _filesystem(root)
+    def dump(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            written = []
-            for rel, doc in zip(b[path_col], b[doc_col]):
-                target = base.rstrip("/") + "/" + rel.lstrip("/")
-                filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                tmp = target + ".tmp"
-                with filesystem.open_output_stream(tmp) as fh:
-                    fh.write((_yaml_text(json.loads(doc)) if doc is not None else "").encode("utf-8"))
-                filesystem.move(tmp, target)
-                written.append(target)
-            yield pd.DataFrame({"path": b[path_col], "written": written})
-
-    return docs.select(path_col, doc_col).mapInPandas(write, "path string, written string")
+            yield pd.DataFrame({"path": b[path_col], "value": [_yaml_text(json.loads(d)) if d is not None else "" for d in b[doc_col]]})
+
+    text = docs.select(path_col, doc_col).mapInPandas(dump, "path string, value string")
+    text.groupBy("path").agg(F.max("value").alias("value")).write.mode("overwrite").partitionBy("path").text(root)
+    stored = docs.sparkSession.read.schema("value string, path string").text(root, wholetext=True)
+    return stored.select("path", F.col("value").alias("body"))
 
 
 def list_lake_files(spark: SparkSession, root: str, pattern: str = "index_") -> DataFrame:

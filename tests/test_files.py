@@ -66,12 +66,22 @@ def test_yaml_documents_written_and_read_back(spark, scratch):
          ("2_silver/p/meta_dataset_b.yaml", json.dumps({"k": "Åsa"}))],
         "path string, doc string",
     )
-    written = write_yaml_documents(docs, f"{scratch}/lake").collect()
-    assert len(written) == 2 and all(os.path.exists(w["written"]) for w in written)
-    back = scan_yaml_documents(read_text_files(spark, f"{scratch}/lake"))
-    got = {os.path.basename(r["path"]): json.loads(r["doc"]) for r in back.collect()}
-    assert got == {"meta_dataset_a.yaml": {"a": "2020-01-01", "1": {"x": None}, "l": ["u", "v"]}, "meta_dataset_b.yaml": {"k": "Åsa"}}
-    listed = sorted(os.path.basename(r["path"]) for r in list_lake_files(spark, f"{scratch}/lake", "dataset_a").collect())
+    want = {"2_silver/p/d/meta_dataset_a.yaml": {"a": "2020-01-01", "1": {"x": None}, "l": ["u", "v"]},
+            "2_silver/p/meta_dataset_b.yaml": {"k": "Åsa"}}
+    for root in (f"{scratch}/lake", f"file://{scratch}/lake_by_uri"):
+        stored = write_yaml_documents(docs, root)
+        assert {r["path"]: json.loads(r["doc"]) for r in scan_yaml_documents(stored).collect()} == want
+        assert stored.select("_metadata.file_path").distinct().count() == 2
+
+
+def test_text_files_are_found_and_read_whole(spark, scratch):
+    os.makedirs(f"{scratch}/lake/p/d")
+    for name, body in (("p/d/meta_dataset_a.yaml", "a: 1\nb: 2\n"), ("p/meta_dataset_b.yaml", "k: Åsa\n"), ("p/notes.txt", "no")):
+        with open(f"{scratch}/lake/{name}", "w", encoding="utf-8") as fh:
+            fh.write(body)
+    got = {os.path.basename(r["path"]): r["body"] for r in read_text_files(spark, f"{scratch}/lake").collect()}
+    assert got == {"meta_dataset_a.yaml": "a: 1\nb: 2\n", "meta_dataset_b.yaml": "k: Åsa\n"}
+    listed = [os.path.basename(r["path"]) for r in list_lake_files(spark, f"{scratch}/lake", "dataset_a").collect()]
     assert listed == ["meta_dataset_a.yaml"]
 
 

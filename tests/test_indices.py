@@ -27,7 +27,7 @@ def test_load_is_idempotent_per_file_and_lists_empty_indices(spark, scratch):
     counts = {r["index_id"]: (r["n_docs"], r["n_files"], r["mapped"]) for r in idx.index_counts(stored, root).collect()}
     assert counts == {"ev": (3, 1, True), "an": (0, 1, False)}
     assert stored.select("_id").distinct().count() == 3
-    warnings = [r["index_id"] for r in spark.read.parquet(f"{root}/_warnings").collect()]
+    warnings = [r["index_id"] for r in versioned.read_current(spark, f"{root}/_warnings").collect()]
     assert warnings == ["an"]
 
 
