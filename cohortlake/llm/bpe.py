@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import struct
 
 import ahocorasick
 import numpy as np
@@ -30,6 +31,8 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 #: Encoded pieces that a task keeps, and the longest that it keeps.
 CACHED_PIECES = 400_000
 CACHED_CHARACTERS = 64
+#: Pairs of tokens whose compatibility a task keeps.
+CACHED_PAIRS = 400_000
 
 
 def _byte_characters() -> dict[str, int]:
@@ -74,6 +77,7 @@ class BytePairCodec:
         self.automaton.make_automaton()
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.pieces = _Pieces(self)
+        self.pairs = _Pairs(self)
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both tokens in order leaves a border between them.
@@ -105,7 +109,7 @@ class BytePairCodec:
             return [whole]
         # the tokens that start at each place, shortest first
         starting: list[list[int]] = [[] for _ in text]
-        sizes = self.sizes
+        sizes, compatible = self.sizes, self.pairs
         for last, token in self.automaton.iter(text):
             starting[last + 1 - sizes[token]].append(token)
         taken: list[int] = []
@@ -117,7 +121,7 @@ class BytePairCodec:
             while left:
                 left -= 1
                 token = here[left]
-                if not dead[at + sizes[token]] and (not taken or self.compatible(taken[-1], token)):
+                if not dead[at + sizes[token]] and (not taken or compatible[taken[-1], token]):
                     taken.append(token)
                     choices.append(left)
                     at += sizes[token]
@@ -158,7 +162,8 @@ class _Pieces(dict):
         self.codec = codec
 
     def __missing__(self, piece: str) -> bytes:
-        packed = np.array(self.codec.encode_piece(piece), "<u4").tobytes()
+        ids = self.codec.encode_piece(piece)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) <= CACHED_CHARACTERS:
             if len(self) >= CACHED_PIECES:
                 self.clear()
@@ -166,6 +171,20 @@ class _Pieces(dict):
         return packed
 
 
+class _Pairs(dict):
+    """The pair-compatibility table, filled as pairs turn up: (left, right) to whether the two may stand side by side."""
+
+    def __init__(self, codec: BytePairCodec):
+        super().__init__()
+        self.codec = codec
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        if len(self) >= CACHED_PAIRS:
+            self.clear()
+        self[pair] = fits = self.codec.compatible(*pair)
+        return fits
+
+
 def read_vocabulary(folder: str | None = None) -> str:
     """The vocabulary file in a folder, by default the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE), encoding="utf-8") as f:
