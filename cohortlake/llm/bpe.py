@@ -226,3 +226,19 @@ def decoded(ids: Column, codec: SharedCodec) -> Column:
         return pd.Series([decode(np.frombuffer(p or b"", "<u4")) for p in packed], dtype=object)
 
     return decode(ids)
+
+
+def round_trip(text: Column, codec: SharedCodec) -> Column:
+    """struct(ids, decoded): packed token ids of a text, and the text decoded from them.
+
+    As two columns, Spark would encode each text twice: once for its tokens and
+    once more to decode them.
+    """
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        own = codec.get()
+        ids = [own.encode(t or "") for t in texts]
+        return pd.DataFrame({"ids": pd.Series([i.tobytes() for i in ids], dtype=object), "decoded": pd.Series([own.decode(i) for i in ids], dtype=object)})
+
+    return both(text)

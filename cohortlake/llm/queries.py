@@ -37,10 +37,10 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of each document, as a count and a digest, and a digest of the text decoded from them."""
     codec = bpe.SharedCodec(spark.sparkContext, bpe.read_vocabulary())
-    ids = _documents(spark, tables_dir).select("doc_id", bpe.encoded(F.col("text"), codec).alias("ids"))
-    return ids.select(
+    tokens = _documents(spark, tables_dir).select("doc_id", bpe.round_trip(F.col("text"), codec).alias("t")).select("doc_id", "t.*")
+    return tokens.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), _sha256(F.col("ids")).alias("ids_sha256"),
-        _sha256(bpe.decoded(F.col("ids"), codec)).alias("decoded_sha256"))
+        _sha256(F.col("decoded")).alias("decoded_sha256"))
 
 
 def _of_kinds(spans: str, *kinds: str) -> Column:
