@@ -163,7 +163,10 @@ class NgramModel:
                 continue
             pointers = GrowingPointers(*[self.level(shard, n) for n in ("low", "bits", "ones")], int(self.level(shard, "n_low")[0]))
             own = contexts[seen] - self.first_ids[shard]
-            low, end = pointers[own], pointers[own + 1]
+            # equal contexts stand together, so each is looked up once
+            first = np.flatnonzero(np.diff(own, prepend=-1))
+            repeats = np.diff(np.append(first, len(own)))
+            low, end = np.repeat(pointers[own[first]], repeats), np.repeat(pointers[own[first] + 1], repeats)
             followers, high, wanted = self.level(shard, "followers"), end.copy(), words[seen]
             active = np.flatnonzero(low < high)
             while len(active):
