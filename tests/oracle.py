@@ -29,10 +29,8 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -41,7 +39,18 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    """Sort key: measured values last and rounded, as sums may differ in their last digits."""
+    exact = tuple((x is None, str(type(x)), str(x)) for x in row if not isinstance(x, float))
+    return exact, tuple((x is None, round(x, 6) if isinstance(x, float) else 0) for x in row)
+
+
+def _same(a, b) -> bool:
+    """Equal, or numbers less than half a millionth apart."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_same, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or abs(a - b) < 5e-7
+    return a == b
 
 
 def rows_of_spark(df, columns):
@@ -61,4 +70,4 @@ def assert_same(df, con, sql, columns=None):
     want = rows_of_duck(con, sql, columns)
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
     for g, w in zip(got, want):
-        assert g == w, f"Spark {g} != SQL {w}"
+        assert _same(g, w), f"Spark {g} != SQL {w}"
