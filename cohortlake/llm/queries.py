@@ -114,7 +114,7 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def related_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten documents that best match the most distinctive words of every hundredth document."""
+    """The ten documents that best match all the words of every hundredth document."""
     docs = _documents(spark, tables_dir)
     return search.search(docs, docs.where("doc_id % 100 = 0").withColumnRenamed("doc_id", "query_id"))
 

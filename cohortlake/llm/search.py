@@ -1,7 +1,7 @@
 """Exact top-k full-text search by BM25.
 
 Statistics over all documents are gathered first. Then every task indexes its own
-share of the documents and answers all queries on it by block-max WAND: posting
+share of the documents and answers all queries on it by block-max pruning: posting
 lists are cut into blocks that know their best score, and documents whose blocks
 can't reach the k-th best score so far are skipped. Since all shares score by the
 same statistics, the best of their answers are the best of the whole.
@@ -9,9 +9,6 @@ same statistics, the best of their answers are the best of the whole.
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from heapq import heappush, heapreplace
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -22,11 +19,10 @@ from cohortlake.llm.ngram_model import hashed_blocks
 
 K1, B = 1.2, 0.75
 TOP = 10
-#: A document used as a query stands for so many of its words, those with the highest tf-idf.
-QUERY_WORDS = 12
-BLOCK_POSTINGS = 64
-#: Queries that are sent to the executors at once.
-QUERY_BLOCK = 200_000
+#: A block holds a word's postings in so many documents in a row.
+BLOCK_DOCUMENTS = 64
+#: Words of queries, counted in each query, that are sent to the executors at once.
+QUERY_BLOCK_WORDS = 4_000_000
 
 
 def _postings(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -66,8 +62,11 @@ def word_statistics(docs: DataFrame) -> tuple[DataFrame, int, float]:
     return found.where("word <> 0"), n_docs, (length.n_docs if length else 0) / max(n_docs, 1)
 
 
-def distinctive_words(queries: DataFrame, words: DataFrame, n_docs: int, n_words: int = QUERY_WORDS) -> DataFrame:
-    """(query_id, word, idf): the words of each query text (query_id, text) with the highest tf-idf."""
+def query_words(queries: DataFrame, words: DataFrame, n_docs: int, n_words: int | None = None) -> DataFrame:
+    """(query_id, word, idf): the distinct words of each query text (query_id, text) that documents hold.
+
+    With ``n_words``, only so many of each query, those with the highest tf-idf.
+    """
     def take_apart(batches):
         for batch in batches:
             hashes, place, counts, _ = _postings(batch["text"])
@@ -75,8 +74,11 @@ def distinctive_words(queries: DataFrame, words: DataFrame, n_docs: int, n_words
 
     each = queries.where("query_id IS NOT NULL").mapInPandas(take_apart, "query_id long, word long, n long").groupBy("query_id", "word").agg(F.max("n").alias("n"))
     idf = F.log1p((n_docs - F.col("n_docs") + 0.5) / (F.col("n_docs") + 0.5))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc(F.col("n") * F.col("idf")), "word"))
-    return each.join(words, "word").withColumn("idf", idf).withColumn("rank", rank).where(F.col("rank") <= n_words).select("query_id", "word", "idf")
+    found = each.join(words, "word").withColumn("idf", idf)
+    if n_words is not None:
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc(F.col("n") * F.col("idf")), "word"))
+        found = found.withColumn("rank", rank).where(F.col("rank") <= n_words)
+    return found.select("query_id", "word", "idf")
 
 
 class Index:
@@ -90,64 +92,60 @@ class Index:
         order = np.lexsort((place, word))
         word, place, counts = word[order], place[order], counts[order]
         scores = idf[word] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * sizes[place] / max(mean_length, 1e-9)))
-        self.lists: dict[int, tuple[list, list, list, float]] = {}
-        starts = np.flatnonzero(np.append(True, word[1:] != word[:-1])) if len(word) else np.zeros(0, np.int64)
-        for a, b in zip(starts, np.append(starts[1:], len(word))):
-            own = scores[a:b]
-            best = np.maximum.reduceat(own, np.arange(0, b - a, BLOCK_POSTINGS))
-            self.lists[int(word[a])] = place[a:b].tolist(), own.tolist(), best.tolist(), float(best.max())
+        self.place, self.scores, self.n_docs = place, scores, len(sizes)
+        block = place // BLOCK_DOCUMENTS
+        new = np.ones(len(word), bool)
+        new[1:] = (word[1:] != word[:-1]) | (block[1:] != block[:-1])
+        starts = np.flatnonzero(new)
+        self.starts, self.block = np.append(starts, len(word)), block[starts]
+        self.best = np.maximum.reduceat(scores, starts) if len(starts) else scores
+        #: word: its documents, its scores in them, and the numbers of its blocks
+        self.lists: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        firsts = np.flatnonzero(np.diff(word[starts], prepend=-1))
+        for a, b in zip(firsts, np.append(firsts[1:], len(starts))):
+            own = slice(self.starts[a], self.starts[b])
+            self.lists[int(word[own.start])] = place[own], scores[own], np.arange(a, b)
 
     def search(self, words: list[int], top: int = TOP) -> list[tuple[float, int]]:
         """The best documents for a query: (score, -place); of equal scores the earlier documents."""
-        cursors = [[0, n, *self.lists[w]] for n, w in enumerate(words) if w in self.lists]
-        best: list[tuple[float, int]] = []
-        while cursors:
-            cursors.sort(key=lambda c: c[2][c[0]])
-            least = best[0][0] if len(best) == top else -1.0
-            reach, pivot = 0.0, None
-            for i, c in enumerate(cursors):
-                reach += c[5]
-                if reach > least:
-                    pivot = i
-                    break
-            if pivot is None:
-                break
-            doc = cursors[pivot][2][cursors[pivot][0]]
-            while pivot + 1 < len(cursors) and cursors[pivot + 1][2][cursors[pivot + 1][0]] == doc:
-                pivot += 1
-            front = cursors[: pivot + 1]
-            for c in front:
-                c[0] = bisect_left(c[2], doc, c[0])
-            inside = [c for c in front if c[0] < len(c[2])]
-            if sum(c[4][c[0] // BLOCK_POSTINGS] for c in inside) > least:
-                here = sorted((c[1], c[3][c[0]]) for c in inside if c[2][c[0]] == doc)
-                score = sum(s for _, s in here)
-                if len(best) < top:
-                    heappush(best, (score, -doc))
-                elif score > least:
-                    heapreplace(best, (score, -doc))
-                after = doc + 1
-            else:
-                # nothing before the end of the nearest block, or the next list's document, can do better
-                ends = [c[2][min(len(c[2]), (c[0] // BLOCK_POSTINGS + 1) * BLOCK_POSTINGS) - 1] + 1 for c in inside]
-                after = max(doc + 1, min(ends + [c[2][c[0]] for c in cursors[pivot + 1 :]], default=doc + 1))
-            for c in inside:
-                c[0] = bisect_left(c[2], after, c[0])
-            cursors = [c for c in cursors if c[0] < len(c[2])]
-        return best
-
-
-def search(docs: DataFrame, queries: DataFrame, top: int = TOP, n_words: int = QUERY_WORDS) -> DataFrame:
+        # always added up in the same order, so that equal documents score alike in every share
+        found = [self.lists[w][2] for w in sorted(words) if w in self.lists]
+        if not found:
+            return []
+        blocks = np.concatenate(found)
+        reach = np.bincount(self.block[blocks], self.best[blocks])
+        promising = np.argsort(-reach, kind="stable")[: max(top, len(reach) // 8)]
+        first = np.zeros(len(reach), bool)
+        first[promising] = True
+        scores = self._scores(blocks[first[self.block[blocks]]])
+        least = np.partition(scores, -top)[-top] if len(scores) > top else 0.0
+        # the margin covers rounding, as the bounds are added up apart from the scores
+        rest = ~first & (reach >= least * (1 - 1e-9))
+        scores += self._scores(blocks[rest[self.block[blocks]]])
+        least = np.partition(scores, -top)[-top] if len(scores) > top else 0.0
+        places = np.flatnonzero((scores >= least) & (scores > 0))
+        best = places[np.argsort(-scores[places], kind="stable")][:top]
+        return list(zip(scores[best].tolist(), (-best).tolist()))
+
+    def _scores(self, blocks: np.ndarray) -> np.ndarray:
+        """The sum of each document's scores in some blocks."""
+        starts, sizes = self.starts[blocks], self.starts[blocks + 1] - self.starts[blocks]
+        at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return np.bincount(self.place[at], self.scores[at], minlength=self.n_docs)
+
+
+def search(docs: DataFrame, queries: DataFrame, top: int = TOP, n_words: int | None = None) -> DataFrame:
     """(query_id, rank, doc_id, score): the ``top`` documents of docs (doc_id, text) for each query (query_id, text).
 
     Equal scores are ranked by doc_id, nulls last. Documents that share no word
     with a query aren't found; a query without words finds nothing. Queries that
-    repeat an id are one query; documents that repeat are found as often.
+    repeat an id are one query; documents that repeat are found as often. Each
+    query is searched with all its words, or with the ``n_words`` of highest tf-idf.
     """
     docs = docs.select("doc_id", text_of().alias("text"))
     words, n_docs, mean_length = word_statistics(docs)
-    asked = stored(distinctive_words(queries.select("query_id", text_of().alias("text")), broadcast_if_small(words), n_docs, n_words), "search_queries")
-    n_blocks = 1 + asked.select("query_id").distinct().count() // QUERY_BLOCK
+    asked = stored(query_words(queries.select("query_id", text_of().alias("text")), broadcast_if_small(words), n_docs, n_words), "search_queries")
+    n_blocks = 1 + asked.count() // QUERY_BLOCK_WORDS
     found = None
     for block in range(n_blocks):
         rows = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)) == block).orderBy("query_id", "word").toPandas()

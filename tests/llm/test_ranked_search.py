@@ -41,3 +41,15 @@ def test_search_with_odd_rows(spark):
     best = s.search(docs, queries).where("rank = 1").first().score
     assert abs(best - idf * 2.2 / (1 + 1.2 * (0.25 + 0.75 * 2 / (sum(lengths) / 7)))) < 1e-9
     assert s.search(docs.limit(0), queries).count() == 0 and s.search(docs, queries.limit(0)).count() == 0
+
+
+def test_a_long_query_is_searched_with_all_its_words(spark, monkeypatch):
+    """The rarest words of the query lead to one document, the many others to another."""
+    rare, others = [f"rare{i}" for i in range(12)], [f"word{i}" for i in range(60)]
+    texts = [" ".join(rare), *[" ".join(others)] * 2, *["filler text"] * 30]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    queries = spark.createDataFrame([(i, " ".join(rare + others)) for i in (7, 8, 9)], "query_id long, text string")
+    want = [(q, rank, doc) for q in (7, 8, 9) for rank, doc in ((1, 1), (2, 2), (3, 0))]
+    for size in (s.QUERY_BLOCK_WORDS, 50):
+        monkeypatch.setattr(s, "QUERY_BLOCK_WORDS", size)
+        assert [(r.query_id, r["rank"], r.doc_id) for r in s.search(docs, queries).orderBy("query_id", "rank").collect()] == want
