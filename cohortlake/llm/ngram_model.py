@@ -1,14 +1,15 @@
 """Scoring texts with an n-gram language model held in memory-mapped files.
 
-The model is a trie of two levels. The first holds every word of the training
-texts with its count; the second holds the words that follow it more than once,
-with their smoothed probabilities as 16-bit codes. Each word points to where its
-followers begin. These pointers only grow, so they are kept as an Elias-Fano
-sequence of little more than two bits each. To score a word after another one,
-the followers of the first are searched for the second; if it isn't among them,
-the first word's backoff and the second word's own probability are used.
-
-Words are spread over shards by their hash. Each task that builds a shard writes
+The model is a trie of three levels. The first holds every word of the training
+texts with its count; the second holds the words that follow each word, and the
+third those that follow each pair of words, with their smoothed probabilities as
+16-bit codes. Each word and each pair points to where its followers begin. These
+pointers only grow, so they are kept as an Elias-Fano sequence of little more than
+two bits each. To score a word, the followers of the two words before it are
+searched for it; if it isn't among them, the pair's backoff and the word's
+probability after one word are used, and so on down to its own probability.
+
+Words are spread over shards by their hash, followers by what they follow. Each task that builds a shard writes
 its files to the shared folder, and the tasks that score texts map them from there.
 """
 
@@ -33,14 +34,17 @@ from cohortlake.session import run_folder
 ADDED = 0.1
 #: Taken off the count of every follower and given to the backoff.
 DISCOUNT = 0.75
-#: Followers seen less often are left to the backoff.
-LEAST_FOLLOWERS = 2
 #: Probability codes are steps of log10, rounded down.
 CODES_PER_TEN = 4096
 WORDS_PER_SHARD = 500_000
+#: A shard of followers comes from about so many tokens.
+TOKENS_PER_SHARD = 3_000_000
 #: Texts are taken apart in blocks of about so many bytes.
 BLOCK_BYTES = 2_000_000
 
+#: What is stored of each shard of followers.
+FOLLOWER_FILES = ("low", "bits", "ones", "n_low", "followers", "backoffs", "codes")
+
 #: Stands before the first word of a text; the end of a text is the empty word.
 START = np.uint64(0)
 
@@ -107,6 +111,22 @@ def _code(log10: np.ndarray) -> np.ndarray:
     return np.clip(np.ceil(-log10 * CODES_PER_TEN), 0, 65_535).astype(np.uint16)
 
 
+@dataclass
+class Followers:
+    """A level of the trie: shards of the words that follow each of ``width`` contexts in a row.
+
+    A follower's number is its place in the whole level; the next level knows it as a context.
+    """
+
+    name: str
+    width: int
+    sizes: np.ndarray
+
+    def __post_init__(self):
+        self.firsts = np.arange(len(self.sizes)) * self.width
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+
 @dataclass
 class NgramModel:
     """Where the files of a model are, and what holds for all of them. Files are opened when first needed."""
@@ -116,30 +136,32 @@ class NgramModel:
     first_hashes: np.ndarray
     n_tokens: int
     n_words: int
-    levels: dict = field(default_factory=dict)
+    pairs: Followers = field(default_factory=lambda: Followers("pairs", 1, np.zeros(0, np.int64)))
+    triples: Followers = field(default_factory=lambda: Followers("triples", 1, np.zeros(0, np.int64)))
+    files: dict = field(default_factory=dict)
 
     def __getstate__(self):
-        return self.__dict__ | {"levels": {}}
+        return self.__dict__ | {"files": {}}
 
-    def level(self, shard: int, name: str) -> np.ndarray:
-        if (shard, name) not in self.levels:
-            self.levels[shard, name] = _load(f"{self.folder}/{shard}-{name}.npy")
-        return self.levels[shard, name]
+    def file(self, shard: int, name: str) -> np.ndarray:
+        if (shard, name) not in self.files:
+            self.files[shard, name] = _load(f"{self.folder}/{shard}-{name}.npy")
+        return self.files[shard, name]
 
     def words(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids and counts of words; -1 and 0 for words not seen in training. hashes: sorted."""
         ids, counts = np.full(len(hashes), -1, np.int64), np.zeros(len(hashes), np.int64)
         for shard, part in self._by_shard(self.first_hashes, hashes):
-            known = self.level(shard, "hashes")
+            known = self.file(shard, "hashes")
             at = np.minimum(np.searchsorted(known, hashes[part]), len(known) - 1)
             seen = known[at] == hashes[part]
             ids[part] = np.where(seen, at + self.first_ids[shard], -1)
-            counts[part] = np.where(seen, self.level(shard, "counts")[at], 0)
+            counts[part] = np.where(seen, self.file(shard, "counts")[at], 0)
         return ids, counts
 
     def counts_of(self, ids: np.ndarray) -> np.ndarray:
         """Counts of words by their sorted ids."""
-        return np.concatenate([self.level(shard, "counts")[ids[part] - self.first_ids[shard]] for shard, part in self._by_shard(self.first_ids, ids)])
+        return np.concatenate([self.file(shard, "counts")[ids[part] - self.first_ids[shard]] for shard, part in self._by_shard(self.first_ids, ids)])
 
     def _by_shard(self, firsts: np.ndarray, keys: np.ndarray):
         """The part of sorted keys that each shard holds."""
@@ -155,19 +177,27 @@ class NgramModel:
         return np.log10((counts + ADDED) / (self.n_tokens + ADDED * (self.n_words + 1)))
 
     def after(self, contexts: np.ndarray, words: np.ndarray, base: np.ndarray) -> np.ndarray:
-        """log10 probability of each word after its context. contexts: sorted ids, -1 if not seen."""
-        out = base.copy()
-        for shard, part in self._by_shard(self.first_ids, contexts):
+        """log10 probability of each word after the word before it. contexts: sorted ids, -1 if not seen."""
+        return self.following(self.pairs, contexts, words, base)[0]
+
+    def following(self, level: Followers, contexts: np.ndarray, words: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """log10 probability of each word after its context, and its number among the followers, -1 if it isn't one.
+
+        contexts: sorted, -1 if not seen. lower: log10 probability after the shorter context.
+        """
+        out, numbers = lower.copy(), np.full(len(words), -1, np.int64)
+        for shard, part in self._by_shard(level.firsts, contexts):
             seen = np.flatnonzero(contexts[part] >= 0) + part.start
-            if not len(seen):
+            if not len(seen) or not level.sizes[shard]:
                 continue
-            pointers = GrowingPointers(*[self.level(shard, n) for n in ("low", "bits", "ones")], int(self.level(shard, "n_low")[0]))
-            own = contexts[seen] - self.first_ids[shard]
+            low_bits, bits, ones, n_low, followers, backoffs, codes = (self.file(shard, f"{level.name}-{n}") for n in FOLLOWER_FILES)
+            pointers = GrowingPointers(low_bits, bits, ones, int(n_low[0]))
+            own = contexts[seen] - level.firsts[shard]
             # equal contexts stand together, so each is looked up once
             first = np.flatnonzero(np.diff(own, prepend=-1))
             repeats = np.diff(np.append(first, len(own)))
             low, end = np.repeat(pointers[own[first]], repeats), np.repeat(pointers[own[first] + 1], repeats)
-            followers, high, wanted = self.level(shard, "followers"), end.copy(), words[seen]
+            high, wanted = end.copy(), words[seen]
             active = np.flatnonzero(low < high)
             while len(active):
                 middle = (low[active] + high[active]) // 2
@@ -177,19 +207,38 @@ class NgramModel:
                 active = active[low[active] < high[active]]
             found = low < end
             found[found] = followers[low[found]] == wanted[found]
-            out[seen] -= self.level(shard, "backoffs")[own] / CODES_PER_TEN
-            out[seen[found]] = -self.level(shard, "codes")[low[found]].astype(np.float64) / CODES_PER_TEN
-        return out
+            out[seen] -= backoffs[own] / CODES_PER_TEN
+            out[seen[found]] = -codes[low[found]].astype(np.float64) / CODES_PER_TEN
+            numbers[seen[found]] = low[found] + level.starts[shard]
+        return out, numbers
+
+    def words_of(self, pairs: np.ndarray) -> np.ndarray:
+        """The second word of each pair. pairs: sorted numbers."""
+        found = [self.file(shard, "pairs-followers")[pairs[part] - self.pairs.starts[shard]] for shard, part in self._by_shard(self.pairs.starts, pairs)]
+        return np.concatenate(found).astype(np.int64)
+
+    def after_one(self, ids: np.ndarray, lengths: np.ndarray, base: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """log10 probability of each token of some texts after the one before it, and the number of that pair."""
+        return self._in_order(self.pairs, _before(ids, lengths, self.start_id()), ids, base)
+
+    def after_two(self, ids: np.ndarray, lengths: np.ndarray, pairs: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """log10 probability of each token of some texts after the pair before it; the first has none."""
+        return self._in_order(self.triples, _before(pairs, lengths, -1), ids, lower)[0]
+
+    def _in_order(self, level: Followers, contexts: np.ndarray, words: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As ``following``, for contexts in any order."""
+        order = np.argsort(contexts, kind="stable")
+        out, numbers = np.empty(len(words)), np.empty(len(words), np.int64)
+        out[order], numbers[order] = self.following(level, contexts[order], words[order], lower[order])
+        return out, numbers
 
     def score(self, hashes: np.ndarray, lengths: np.ndarray) -> pd.DataFrame:
         """Token counts and scores of texts given as token hashes."""
         distinct, place = np.unique(hashes, return_inverse=True)
         ids, counts = self.words(distinct)
-        pairs, base = _pairs(ids[place], lengths, self.start_id()), self.base(counts)
-        of_token, own = base[place], counts[place] > 0
-        order = np.argsort(pairs[0], kind="stable")
-        scores = np.empty(len(place))
-        scores[order] = self.after(pairs[0][order], pairs[1][order], of_token[order])
+        of_token, own, ids = self.base(counts)[place], counts[place] > 0, ids[place]
+        after_one, pairs = self.after_one(ids, lengths, of_token)
+        scores = self.after_two(ids, lengths, pairs, after_one)
         starts = np.cumsum(lengths) - lengths
         return pd.DataFrame({"n_tokens": lengths, "n_known": np.add.reduceat(own.astype(np.int64), starts),
                              "base_score": np.add.reduceat(of_token, starts), "score": np.add.reduceat(scores, starts)})
@@ -199,10 +248,11 @@ class NgramModel:
         return 0 if len(self.first_ids) else -1
 
 
-def _pairs(ids: np.ndarray, lengths: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
-    before = np.concatenate([[start], ids[:-1]])
+def _before(values: np.ndarray, lengths: np.ndarray, start: int) -> np.ndarray:
+    """The value of the token before each one; ``start`` for the first of a text."""
+    before = np.concatenate([[start], values[:-1]])
     before[np.cumsum(lengths) - lengths] = start
-    return before, ids
+    return before
 
 
 def _open(path: str):
@@ -281,53 +331,67 @@ def _write_words(words: DataFrame, folder: str) -> list:
     return sorted(words.withColumn("shard", shard).groupBy("shard").applyInPandas(write, "shard int, size long, first long").collect())
 
 
-def _count_pairs(texts: DataFrame, model: NgramModel) -> DataFrame:
-    """(pair, n): ids of two words in a row in the two halves of a number, if both were seen more than once."""
+def _count_followers(texts: DataFrame, model: NgramModel, name: str, word_bits: int) -> DataFrame:
+    """(key, n): how often each word follows each word ("pairs") or pair ("triples") in parts of the texts.
+
+    A key holds the context, then the word.
+    """
     def count(batches):
         def each():
             for batch in batches:
                 for hashes, lengths in hashed_blocks(batch["text"]):
                     distinct, place = np.unique(hashes, return_inverse=True)
-                    ids, counts = model.words(distinct)
-                    before, word = _pairs(np.where(counts >= LEAST_FOLLOWERS, ids, -1)[place], lengths, model.start_id())
-                    both = (before >= 0) & (word >= 0)
-                    yield np.unique((before[both] << 32) | word[both], return_counts=True)
+                    ids = model.words(distinct)[0][place]
+                    if name == "pairs":
+                        context = _before(ids, lengths, model.start_id())
+                    else:
+                        context = _before(model.after_one(ids, lengths, np.zeros(len(ids)))[1], lengths, -1)
+                    seen = context >= 0
+                    yield np.unique((context[seen] << word_bits) | ids[seen], return_counts=True)
 
-        yield from _summed(each(), ["pair", "n"])
+        yield from _summed(each(), ["key", "n"])
 
-    return texts.mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_FOLLOWERS)
+    return texts.mapInPandas(count, "key long, n long")
 
 
-def _write_followers(pairs: DataFrame, model: NgramModel, shards: DataFrame) -> None:
-    """Write the second level and the pointers to it, a shard in each task."""
-    firsts = model.first_ids.tolist()
-    bounds = F.array(*[F.lit(i) for i in firsts[1:]])
-    context = F.shiftright("pair", 32)
-    shard = F.size(F.filter(bounds, lambda b: b <= context)) if len(firsts) > 1 else F.lit(0)
+def _write_followers(texts: DataFrame, model: NgramModel, name: str, n_contexts: int) -> Followers:
+    """Count and write the followers of all contexts and the pointers to them, a shard in each task."""
+    n_shards = model.n_tokens // TOKENS_PER_SHARD + 1
+    width = -(-n_contexts // n_shards)
+    word_bits = (model.n_words + 1).bit_length()
 
-    def write(key: tuple, rows: pd.DataFrame, _: pd.DataFrame) -> pd.DataFrame:
+    def write(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         s = key[0]
-        pair = rows["pair"].to_numpy()
-        order = np.argsort(pair)
-        pair, n = pair[order], rows["n"].to_numpy()[order]
-        context, word = (pair >> 32) - firsts[s], pair & 0xFFFFFFFF
-        counts = model.level(s, "counts")
-        kept = np.bincount(context, n - DISCOUNT, minlength=len(counts))
-        backoff = np.maximum(1 - kept / counts, 1e-9)
+        keys = rows["key"].to_numpy()
+        order = np.argsort(keys)
+        keys, n = keys[order], rows["n"].to_numpy()[order]
+        context, word = keys >> word_bits, keys & ((1 << word_bits) - 1)
         distinct, place = np.unique(word, return_inverse=True)
-        alone = 10 ** model.base(model.counts_of(distinct))[place]
-        probability = (n - DISCOUNT) / counts[context] + backoff[context] * alone
-        pointers = GrowingPointers.build(np.concatenate([[0], np.cumsum(np.bincount(context, minlength=len(counts)))]))
-        for name, values in (("followers", word.astype(np.uint32)), ("codes", _code(np.log10(probability))), ("backoffs", _code(np.log10(backoff))),
-                             ("low", pointers.low), ("bits", pointers.bits), ("ones", pointers.ones), ("n_low", np.array([pointers.n_low]))):
-            _save(f"{model.folder}/{s}-{name}.npy", values)
-        return pd.DataFrame({"shard": [s]})
-
-    pairs.withColumn("shard", shard).groupBy("shard").cogroup(shards.groupBy("shard")).applyInPandas(write, "shard int").collect()
+        lower = model.base(model.counts_of(distinct))[place]
+        if name == "triples":
+            lower = model._in_order(model.pairs, model.words_of(context), word, lower)[0]
+        context = context - s * width
+        kinds, total = np.bincount(context, minlength=width), np.bincount(context, n, minlength=width)
+        backoff = np.where(kinds > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
+        probability = (n - DISCOUNT) / total[context] + backoff[context] * 10**lower
+        pointers = GrowingPointers.build(np.concatenate([[0], np.cumsum(kinds)]))
+        values = (pointers.low, pointers.bits, pointers.ones, np.array([pointers.n_low]), word.astype(np.uint32), _code(np.log10(backoff)), _code(np.log10(probability)))
+        for file, value in zip(FOLLOWER_FILES, values):
+            _save(f"{model.folder}/{s}-{name}-{file}.npy", value)
+        return pd.DataFrame({"shard": [s], "size": [len(keys)]})
+
+    counted = _count_followers(texts, model, name, word_bits)
+    shard = F.expr(f"cast(shiftright(key, {word_bits}) div {width} AS int)")
+    sizes = np.zeros(n_shards, np.int64)
+    # dealt by shard before the counts are added up, the rows move only once
+    summed = counted.withColumn("shard", shard).repartition("shard").groupBy("shard", "key").agg(F.sum("n").alias("n"))
+    for row in summed.groupBy("shard").applyInPandas(write, "shard int, size long").collect():
+        sizes[row["shard"]] = row["size"]
+    return Followers(name, width, sizes)
 
 
 def train_ngrams(docs: DataFrame) -> NgramModel:
-    """Count the words and word pairs of all texts of docs (text) and write the model to the shared folder.
+    """Count the words, word pairs and triples of all texts of docs (text) and write the model to the shared folder.
 
     Without any text every word gets the same probability.
     """
@@ -339,8 +403,8 @@ def train_ngrams(docs: DataFrame) -> NgramModel:
     sizes = np.array([s["size"] for s in shards], np.int64)
     model = NgramModel(folder, np.cumsum(sizes) - sizes, _unsigned([s["first"] for s in shards]), total[0], total[1])
     if shards:
-        numbers = docs.sparkSession.createDataFrame([(i,) for i in range(len(shards))], "shard int")
-        _write_followers(_count_pairs(texts, model), model, numbers)
+        model.pairs = _write_followers(texts, model, "pairs", int(sizes.sum()))
+        model.triples = _write_followers(texts, model, "triples", int(model.pairs.sizes.sum()))
     return model
 
 
