@@ -34,13 +34,13 @@ DIGITS = "0123456789"
 
 
 def _anchors() -> ahocorasick.Automaton:
-    """Anchor text to (parser, length). Numbers start with two digits, which a card or an ip may have separated."""
+    """Anchor text in lower case to (parser, length). Numbers start with two digits, which a card or an ip may have separated."""
     found = {"@": "email"}
     found |= {f"+{d}": "phone" for d in DIGITS}
     found |= {f"{a}.{b}": "ip" for a in DIGITS for b in DIGITS}
     found |= {f"{a}{sep}{b}": "card" for a in DIGITS for b in DIGITS for sep in ("", " ", "-")}
-    found |= {case(s): "address" for s in SCHEMES for case in (str.lower, str.upper)}
-    found |= {case(w): "account" for w in ACCOUNT_WORDS for case in (str.lower, str.upper, str.capitalize)}
+    found |= dict.fromkeys(SCHEMES, "address")
+    found |= dict.fromkeys(ACCOUNT_WORDS, "account")
     automaton = ahocorasick.Automaton()
     for text, kind in found.items():
         automaton.add_word(text, (kind, len(text)))
@@ -60,6 +60,11 @@ def iban(value: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def _lower(text: str) -> str:
+    """The text with A-Z in lower case; every character keeps its place."""
+    return text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if c in DIGITS)
 
@@ -112,7 +117,7 @@ def find_personal_data(text: str, anchors: ahocorasick.Automaton) -> list[tuple[
     """(kind, start, end) by kind, then start. Spans of one kind don't overlap; what a parser rejects is passed over whole."""
     floors = dict.fromkeys(KINDS, 0)
     found: dict[str, list[tuple[str, int, int]]] = {kind: [] for kind in KINDS}
-    for last, (kind, length) in anchors.iter(text):
+    for last, (kind, length) in anchors.iter(_lower(text)):
         at = last + 1 if kind == "account" else last + 1 - length
         if at < floors[kind] and kind != "ip":
             continue
