@@ -15,6 +15,9 @@ from cohortlake.llm.common import broadcast_if_small, stored
 from cohortlake.llm.queries import QUALITY_THRESHOLD, quality_model
 from cohortlake.sources.lake_tables import read_table
 
+#: Holds the number of a row while a stage works on it.
+ROW = "row_number_"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that resemble labelled documents of low quality."""
@@ -23,18 +26,23 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: that with the smallest doc_id."""
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"))
-    dropped = stored(groups.where("NOT doc_id <=> component_id").select("doc_id").distinct(), "near_duplicates")
-    kept = _without(docs, dropped)
-    repeated = docs.groupBy("doc_id").count().where("count > 1")
-    return kept.dropDuplicates(["doc_id"]) if repeated.take(1) else kept
+    """Keep one document of each group of near duplicates: that with the smallest doc_id, one without an id last."""
+    docs_by_row = _numbered(docs, "unique_rows")
+    groups = simhash.near_duplicates(_by_row(docs_by_row)).toDF(ROW, "fp", "group")
+    copies = stored(groups.where(F.col(ROW) != F.col("group")).select(ROW, "group"), "near_duplicates")
+    members = copies.union(copies.select("group", "group").distinct()).join(docs_by_row.select(ROW, "doc_id"), ROW)
+    members = stored(members, "near_duplicate_ids")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW].alias("first")
+    firsts = stored(members.groupBy("group").agg(first), "near_duplicate_firsts")
+    dropped = members.join(broadcast_if_small(firsts), "group").where(F.col(ROW) != F.col("first")).select(ROW)
+    return _without(docs_by_row, stored(dropped, "near_duplicate_rows"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that share a passage with a benchmark item."""
-    hits = decontamination.benchmark_hits(docs.select("doc_id", "text"), read_table(spark, tables_dir, "benchmark"))
-    return _without(docs, stored(hits.where("n_hit > 0").select("doc_id").distinct(), "contaminated"))
+    docs_by_row = _numbered(docs, "benchmark_rows")
+    hits = decontamination.benchmark_hits(_by_row(docs_by_row), read_table(spark, tables_dir, "benchmark"))
+    return _without(docs_by_row, stored(hits.where("n_hit > 0").select(F.col("doc_id").alias(ROW)), "contaminated"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -50,9 +58,19 @@ def add_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return tokens.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
+def _numbered(docs: DataFrame, name: str) -> DataFrame:
+    """The documents stored with a number for each row, as ids may be missing or repeat."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), name)
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The texts of numbered documents under their row numbers."""
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id isn't in a stored list of ids; rows without an id stay."""
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(docs.columns)
+    """Numbered documents whose row isn't in a stored list, without the numbers."""
+    return docs.join(broadcast_if_small(dropped), ROW, "left_anti").select([c for c in docs.columns if c != ROW])
 
 
 STAGES = [
