@@ -88,8 +88,9 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document holds passwords, tokens, keys and other secrets."""
-    found = stored(_documents(spark, tables_dir).select("doc_id", secrets.candidates(F.col("text")).alias("candidates")), "secret_candidates")
-    spans = found.select("doc_id", secrets.secret_spans(found, secrets.train_secrets(found)).alias("found"))
+    docs = _documents(spark, tables_dir)
+    found = stored(docs.select("doc_id", secrets.candidates(F.col("text")).alias("candidates")), "secret_candidates")
+    spans = found.select("doc_id", secrets.secret_spans(found, secrets.train_secrets(docs)).alias("found"))
     counts = [F.size(_of_kinds("found", k)).cast("long").alias(f"n_{k}") for k in secrets.KINDS]
     return spans.select("doc_id", *counts, _sha256(_listed(_of_kinds("found", *secrets.KINDS))).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
 

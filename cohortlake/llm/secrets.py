@@ -3,8 +3,10 @@
 Passwords and tokens that are assigned, access keys and long hexadecimal strings
 are found by their form and always reported. Every finding, and every other long
 mix of letters and digits, is also read together with the characters around it by
-a character-level convolutional network. It is trained on the findings by form
-against the other candidates. Its probabilities are calibrated on examples kept
+a character-level convolutional network. It is trained on the findings by form,
+with and without what stands before them, against ordinary words, numbers and
+addresses of the same texts. Other candidates may be secrets of a form not known
+here, so they are never taken as examples. Its probabilities are calibrated on examples kept
 apart, and its threshold keeps a given share of the secrets among them.
 """
 
@@ -30,6 +32,9 @@ CANDIDATE_CHARACTERS = 16
 BEFORE, INSIDE, AFTER = 24, 32, 8
 WINDOW = BEFORE + INSIDE + AFTER
 FILTER_WIDTH, FILTERS = 5, 24
+WORD = re.compile("[A-Za-z]+|[0-9]+")
+#: Ordinary words, numbers and addresses that are taken from a text.
+ORDINARY = 3
 #: Examples of each label that the network is trained on.
 MAX_EXAMPLES = 3000
 #: Share of the secrets kept apart that the threshold must let through.
@@ -76,6 +81,37 @@ def window_of(text: str, start: int, end: int) -> str:
     return text[max(0, start - BEFORE) : start].rjust(BEFORE) + text[start : min(end, start + INSIDE)].ljust(INSIDE) + text[end : end + AFTER].ljust(AFTER)
 
 
+def windows_of(text: str, start: int, end: int) -> list[str]:
+    """Windows that together hold all characters of a candidate; the last one ends with it."""
+    starts = [*range(start, end - INSIDE, INSIDE), max(start, end - INSIDE)]
+    return [window_of(text, a, min(end, a + INSIDE)) for a in starts]
+
+
+def examples_of(text: str) -> list[tuple[str, int]]:
+    """(window, label): 1 for findings by form, 0 for some ordinary words, numbers, addresses and joined words."""
+    out = []
+    for kind, start, end in find_candidates(text):
+        if kind:
+            out += [(w, 1) for w in windows_of(text, start, end)]
+            value = ASSIGN.match(text, start)[2] if kind == "assign" else text[start:end]
+            if re.search("[0-9]", value) and re.search("[A-Za-z]", value):
+                out += [(w, 1) for w in windows_of(value, 0, len(value))]
+    words = text.split()
+    spread = range(0, len(words), len(words) // ORDINARY + 1)
+    numbers = [i for i, w in enumerate(words) if not w.isalpha() and re.search("[0-9]", w)][:ORDINARY]
+    addresses = [i for i, w in enumerate(words) if "@" in w or "://" in w][:ORDINARY]
+    for i in [*spread, *numbers, *addresses]:
+        before, after = " ".join(words[max(0, i - 4) : i]), " ".join(words[i + 1 : i + 3])
+        around = f"{before} {words[i]} {after}"
+        if not find_candidates(around):
+            start = len(before) + 1
+            out += [(w, 0) for w in windows_of(around, start, start + len(words[i]))]
+            # names of files and pages are ordinary words and numbers, joined
+            joined = "-_/"[i % 3].join([*WORD.findall(around)[:5], str(i)])
+            out += [(w, 0) for w in windows_of(joined, 0, len(joined))]
+    return out
+
+
 def _encode(windows: list[str]) -> np.ndarray:
     """One-hot characters, a channel for capitals and one for the candidate itself."""
     raw = np.frombuffer("".join(windows).encode("latin-1", "replace"), np.uint8).reshape(-1, WINDOW)
@@ -149,7 +185,7 @@ def train_network(windows: list[str], secret: np.ndarray, epochs: int = 6, seed:
 
 
 def _calibrate(net: SecretNetwork, windows: list[str], secret: np.ndarray) -> None:
-    """Fit slope and shift of the logits by gradient steps, then the highest threshold with enough recall, at least one half."""
+    """Fit slope and shift of the logits by gradient steps, then the highest threshold with enough recall."""
     logits = net.logits(windows).astype(np.float64)
     scale = max(1.0, np.abs(logits).max())
     slope, shift = scale, 0.0
@@ -160,10 +196,10 @@ def _calibrate(net: SecretNetwork, windows: list[str], secret: np.ndarray) -> No
         shift -= 2 * error.mean()
     net.slope, net.shift = slope / scale, shift
     found = np.sort(net.probability(windows)[secret == 1])
-    net.threshold = max(0.5, float(found[int((1 - RECALL) * len(found))]))
+    net.threshold = float(found[int((1 - RECALL) * len(found))])
 
 
-CANDIDATES = "array<struct<kind:string,start:int,end:int,characters:string>>"
+CANDIDATES = "array<struct<kind:string,start:int,end:int,windows:array<string>>>"
 
 
 def candidates(text: Column) -> Column:
@@ -171,14 +207,18 @@ def candidates(text: Column) -> Column:
 
     @F.pandas_udf(CANDIDATES)
     def found(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"kind": k, "start": a, "end": b, "characters": window_of(t, a, b)} for k, a, b in find_candidates(t or "")] for t in texts], dtype=object)
+        return pd.Series([[{"kind": k, "start": a, "end": b, "windows": windows_of(t, a, b)} for k, a, b in find_candidates(t or "")] for t in texts], dtype=object)
 
     return found(text)
 
 
-def train_secrets(found: DataFrame, max_examples: int = MAX_EXAMPLES) -> SecretNetwork:
-    """Train on at most ``max_examples`` distinct findings by form and as many other candidates, chosen by hash."""
-    each = found.select(F.explode("candidates").alias("c")).select("c.characters", (F.col("c.kind") != "").cast("int").alias("secret")).distinct()
+def train_secrets(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> SecretNetwork:
+    """Train on at most ``max_examples`` distinct examples of each label from docs (text), chosen by hash."""
+    def examples(batches):
+        for batch in batches:
+            yield pd.DataFrame(sorted({e for t in batch["text"] for e in examples_of(t or "")}), columns=["characters", "secret"])
+
+    each = docs.select("text").mapInPandas(examples, "characters string, secret int").distinct()
     rows = []
     for label in (0, 1):
         rows += each.where(F.col("secret") == label).orderBy(F.xxhash64("characters"), "characters").limit(max_examples).collect()
@@ -197,12 +237,15 @@ def secret_spans(found: DataFrame, network: SecretNetwork) -> Column:
 
     @F.pandas_udf("array<double>")
     def probabilities(lists: pd.Series) -> pd.Series:
-        flat = [w for windows in lists for w in windows]
-        scored = shared.value.probability(flat).astype(float)
-        ends = np.cumsum([len(windows) for windows in lists])
-        return pd.Series([scored[end - len(windows) : end] for end, windows in zip(ends, lists)], dtype=object)
-
-    scored = F.arrays_zip("candidates", probabilities(F.col("candidates.characters")).alias("probability"))
+        each = [windows for found in lists for windows in found]
+        scored = shared.value.probability([w for windows in each for w in windows]).astype(float)
+        # a candidate is as suspicious as its most suspicious window
+        starts = np.cumsum([0, *map(len, each)])[:-1]
+        scored = np.maximum.reduceat(scored, starts) if len(each) else scored
+        ends = np.cumsum([len(found) for found in lists])
+        return pd.Series([scored[end - len(found) : end] for end, found in zip(ends, lists)], dtype=object)
+
+    scored = F.arrays_zip("candidates", probabilities(F.col("candidates.windows")).alias("probability"))
     spans = F.transform(scored, lambda s: F.struct(
         F.when(s["candidates"]["kind"] == "", "model").otherwise(s["candidates"]["kind"]).alias("kind"),
         s["candidates"]["start"].alias("start"), s["candidates"]["end"].alias("end"), s["probability"].alias("probability")))
