@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.llm import bpe, decontamination, ngram_model, pii, quality, repeats, search, secrets, simhash, toxicity
+from cohortlake.llm import alignment, bpe, decontamination, ngram_model, pii, quality, repeats, search, secrets, simhash, toxicity
 from cohortlake.llm.common import stored, text_of
 from cohortlake.sources.lake_tables import read_table
 
@@ -123,3 +123,13 @@ def related_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document lie in long passages that occur again, and a digest of the others."""
     return repeats.without_repeats(_documents(spark, tables_dir)).select("doc_id", "n_words", "n_removed", _sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in each document, and how common its overlaps are in all documents."""
+    aligned = alignment.align_tokens(_documents(spark, tables_dir), alignment.SharedAligner(spark.sparkContext))
+    digest = F.when(F.col("n_a") > 0, _sha256(F.col("groups"))).otherwise("").alias("groups_sha256")
+    aligned = stored(aligned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs", "times"), "token_alignments")
+    n_best, count_sum = (F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_best", "count_sum"))
+    return aligned.join(alignment.link_strength(aligned, "row"), "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", n_best, count_sum, "groups_sha256")
