@@ -12,7 +12,9 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Iterator
+import re
+from array import array
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +31,10 @@ from cohortlake.llm.common import BROADCAST_ROWS, stored, text_of
 
 PIECE_FILE = "piece_bpe_32k.model"
 BLANK_MARK = "▁"
+#: Words whose tokens a task keeps, besides those of the texts at hand.
+CACHED_WORDS = 500_000
+#: Neither tokenizer joins what is before a single blank to what follows it; elsewhere blanks may join.
+JOINED_BLANKS = re.compile(r"  |\s \s")
 #: The faster encoder runs out of stack in very long runs of blanks, so longer texts than this go to the other one.
 LONG_TEXT = 100_000
 #: Characters whose windows are aligned together.
@@ -83,16 +89,39 @@ class Aligner:
         # each id as text with what follows it: ids of A and then of B, before another one of the group and at its end
         self.written = [f"{i}{mark}" for tokens, marks in ((self.bytes_a, ",|"), (self.bytes_b, ",;")) for mark in marks for i in range(len(tokens))]
         self.written_sizes = np.array([len(w) for w in self.written])
+        self.ends_at_blanks = not any(b" " in t.lstrip(b" ") for t in self.bytes_b)
+        self.words: dict[str, tuple[bytes, bytes] | None] = {}
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.pieces.id_to_piece(i)
         return bytes([int(piece[1:-1], 16)]) if self.pieces.is_byte(i) else piece.replace(BLANK_MARK, " ").encode()
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
-        """Token ids of both tokenizers for each text after a blank; the names of special tokens are plain text."""
-        for text, b in zip(texts, self.pieces.encode(texts, num_threads=1)):
-            yield (self.encoder.encode_ordinary(" " + text) if len(text) <= LONG_TEXT
-                   else self.long_encoder.encode(" " + text, add_special_tokens=False).ids), b
+    def encode(self, texts: Collection[str]) -> Iterator[tuple[bytes, bytes] | None]:
+        """Packed token ids of both tokenizers for each text after a blank; None if the tokens don't spell the text.
+
+        The names of special tokens are plain text.
+        """
+        spell_a, spell_b = self.bytes_a.__getitem__, self.bytes_b.__getitem__
+        for text, b in zip(texts, self.pieces.encode(list(texts), num_threads=1)):
+            written = b" " + text.encode("utf-8", "replace")
+            a = (self.encoder.encode_ordinary(" " + text) if len(text) <= LONG_TEXT
+                 else self.long_encoder.encode(" " + text, add_special_tokens=False).ids)
+            yield (array("i", a).tobytes(), array("i", b).tobytes()) if b"".join(map(spell_a, a)) == written == b"".join(map(spell_b, b)) else None
+
+    def encode_by_words(self, texts: list[str]) -> Iterator[tuple[bytes, bytes] | None]:
+        """The same as ``encode``, with each different word encoded once as long as it is kept."""
+        texts_words = [None if not self.ends_at_blanks or JOINED_BLANKS.search(f" {t} ") else t.split(" ") for t in texts]
+        found = set().union(*filter(None, texts_words))
+        if len(self.words) + len(found) > CACHED_WORDS:
+            self.words.clear()
+        new = found - self.words.keys()
+        self.words.update(zip(new, self.encode(new)))
+        for text, words in zip(texts, texts_words):
+            if words is None:
+                yield from self.encode([text])
+            else:
+                tokens = [self.words[w] for w in words]
+                yield None if None in tokens else (b"".join([t[0] for t in tokens]), b"".join([t[1] for t in tokens]))
 
     def align(self, texts: list[str]) -> list[tuple]:
         """Align whole texts: a tuple with the columns of ``ALIGNMENT`` for each.
@@ -100,12 +129,11 @@ class Aligner:
         A text that is empty or changed by a tokenizer has no tokens.
         """
         out, rows, all_a, all_b = [NO_TOKENS] * len(texts), [], [], []
-        for i, (text, (a, b)) in enumerate(zip(texts, self.encode(texts))):
-            written = b" " + text.encode("utf-8", "replace")
-            if text and b"".join(map(self.bytes_a.__getitem__, a)) == written == b"".join(map(self.bytes_b.__getitem__, b)):
+        for i, tokens in enumerate(self.encode_by_words(texts)):
+            if texts[i] and tokens:
                 rows.append(i)
-                all_a.append(np.array(a, np.int32))
-                all_b.append(np.array(b, np.int32))
+                all_a.append(np.frombuffer(tokens[0], np.int32))
+                all_b.append(np.frombuffer(tokens[1], np.int32))
         if not rows:
             return out
         a, b = np.concatenate(all_a), np.concatenate(all_b)
