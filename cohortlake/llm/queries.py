@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.llm import alignment, bpe, decontamination, ngram_model, pii, quality, repeats, search, secrets, simhash, toxicity
+from cohortlake.llm import alignment, bpe, decontamination, divergence, ngram_model, pii, quality, repeats, runs, search, secrets, simhash, toxicity
 from cohortlake.llm.common import stored, text_of
 from cohortlake.sources.lake_tables import read_table
 
@@ -133,3 +133,20 @@ def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     n_best, count_sum = (F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_best", "count_sum"))
     return aligned.join(alignment.link_strength(aligned, "row"), "row", "left").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", n_best, count_sum, "groups_sha256")
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts that mark broken texts, and which documents pass them and resemble their language."""
+    return divergence.apply_rules(read_table(spark, tables_dir, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The runs of repeated words in docs(doc_id, text): how many, the longest, and digests of all and of the other words."""
+    found = docs.select("doc_id", runs.periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"), _sha256(F.array_join(lines, "")).alias("runs_sha256"),
+                         _sha256(F.col("collapsed")).alias("collapsed_sha256"))
+    length = -F.col("longest.less")
+    return found.select("doc_id", "n_runs", "longest.start", length.alias("length"), "longest.period",
+                        F.expr("-longest.less * 1000 div longest.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
