@@ -1,10 +1,11 @@
 """Index tables: settings resolution, loading documents, field typing, deletes and refreshes.
 
-Instead of a search server, each index is a set of rows ``(_index, _id, doc,
-source_file)`` in one Parquet table kept in versions (see
-``cohortlake.sources.versioned``). Loading all indices is one write, not a
-loop per index, and writes only the new documents; a refresh writes a new
-version in which only the loaded indices are replaced.
+Instead of a search server, each index is a set of rows ``(_id, doc, source_file)``
+in one Parquet table with a partition for each index and file loaded into it. Loading
+a file again replaces its own partition, so nothing is loaded twice; refreshes and
+deletes replace only the partitions that they change. A partition without documents
+holds one row without an id: it keeps an emptied index in place. Documents are
+stored as variants, whose fields are read without parsing text.
 """
 
 from __future__ import annotations
@@ -12,12 +13,14 @@ from __future__ import annotations
 import logging
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.columns import ISO_DATE_PATTERN, parse_lake_path
-from cohortlake.operators.documents import ENTRY_MAP, children, shape
-from cohortlake.sources import versioned
+from cohortlake.operators.documents import children, shape
+from cohortlake.session import run_folder
+from cohortlake.sources.lake_tables import replace_partitions, write_table
 
 log = logging.getLogger(__name__)
 
@@ -68,103 +71,119 @@ def configured_indices(settings: DataFrame) -> DataFrame:
     )
 
 
-def with_ids(docs: DataFrame) -> DataFrame:
-    """Give each document a unique id: a hash of its file and its row number within the scan."""
-    return docs.withColumn(
-        "_id", F.concat(F.substring(F.sha2(F.coalesce(F.col("source_file"), F.lit("")), 256), 1, 16), F.lit("-"),
-                        F.monotonically_increasing_id().cast("string"))
-    )
+PARTITION = ["_index", "_batch"]
+INDEX_COLUMNS = "_id string, doc variant, source_file string, _index string, _batch string"
+
+
+def _table(spark: SparkSession, root: str) -> DataFrame:
+    """All rows of the index table, also those that only keep a partition; none if nothing was written yet."""
+    try:
+        return spark.read.schema(INDEX_COLUMNS).parquet(root)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], INDEX_COLUMNS)
+
+
+def read_indices(spark: SparkSession, root: str) -> DataFrame:
+    """The documents of all indices at ``root``: ``_id, doc, source_file, _index, _batch``."""
+    return _table(spark, root).where("_id IS NOT NULL")
+
+
+def field(name: str, type_name: str = "string") -> Column:
+    """One field of the stored documents."""
+    return F.try_variant_get("doc", f'$["{name}"]', type_name)
+
+
+def _documents_by_file(docs: DataFrame) -> DataFrame:
+    """Rows for the index table; ids are unique as they name the file and the row's number in the scan."""
+    file = F.substring(F.sha2(F.coalesce("source_file", F.lit("")), 256), 1, 16)
+    return docs.select(F.concat_ws("-", file, F.monotonically_increasing_id()).alias("_id"), F.parse_json("doc").alias("doc"),
+                       "source_file", "_index", file.alias("_batch"))
+
 
+def _without_documents(partitions: DataFrame) -> DataFrame:
+    """A row for each ``(_index, _batch)`` that keeps it in place."""
+    return partitions.selectExpr("CAST(NULL AS string) AS _id", "CAST(NULL AS variant) AS doc", "CAST(NULL AS string) AS source_file", *PARTITION)
 
-def load_documents(docs: DataFrame, root: str, settings: DataFrame, catalog: bool = True) -> DataFrame:
-    """Append ``(_index, doc, source_file)`` documents to the index table at ``root``.
 
-    Only the new documents are written (the version keeps the earlier
-    folders). Files already loaded are skipped (restarts append no file twice); every
-    configured index exists afterwards, empty or not; indices without a
-    template are logged and recorded (``catalog=False`` skips that, for
-    callers that record the catalog once, such as a stream). Returns the stored table.
+def _configured(settings: DataFrame) -> DataFrame:
+    return settings.select(F.col("index_id").alias("_index")).distinct()
+
+
+def _warn_unmapped(settings: DataFrame) -> None:
+    missing = settings.groupBy("index_id").agg(F.max("index_mapping_template").alias("template")).where("template IS NULL")
+    names = [r["index_id"] for r in missing.orderBy("index_id").limit(20).collect()]
+    if names:
+        log.warning("indices without a mapping template use default field typing: %s%s", ", ".join(names), " ..." if len(names) == 20 else "")
+
+
+def _replace(docs: DataFrame, emptied: DataFrame, root: str, settings: DataFrame) -> DataFrame:
+    """Write documents and empty other partitions, listed as ``(_index, _batch)``, in one step."""
+    replace_partitions(_documents_by_file(docs).unionByName(_without_documents(emptied)), root, PARTITION)
+    _warn_unmapped(settings)
+    return read_indices(docs.sparkSession, root)
+
+
+def load_documents(docs: DataFrame, root: str, settings: DataFrame) -> DataFrame:
+    """Load ``(_index, doc, source_file)`` documents into the index table at ``root``; returns all its documents.
+
+    What an index already holds of a file is replaced, so a file counts once
+    however often it is loaded. Every configured index exists afterwards, empty or
+    not; indices without a template are logged.
     """
-    fresh = versioned.unapplied(docs, root)
-    new = with_ids(fresh).select("_index", "_id", "doc", "source_file")
-    stored = versioned.append(new, root, "load", track=True)
-    if catalog:
-        record_catalog(settings, root)
-    return stored
-
-
-def record_catalog(settings: DataFrame, root: str) -> DataFrame:
-    """Create the index entries of every configured index and record warnings for unmapped ones."""
-    cat = versioned.commit(configured_indices(settings), f"{root}/_catalog", "catalog")
-    unmapped = cat.filter(~F.col("mapped")).select(
-        "index_id", F.concat(F.lit("no mapping template for index "), F.col("index_id"), F.lit(": default field typing")).alias("warning")
-    )
-    missing = versioned.commit(unmapped, f"{root}/_warnings", "warnings").count()
-    if missing:
-        log.warning("%d indices have no mapping template and use default field typing; see %s/_warnings", missing, root)
-    return cat
+    return _replace(docs, _configured(settings).withColumn("_batch", F.lit("created")), root, settings)
 
 
-def index_counts(stored: DataFrame, root: str) -> DataFrame:
-    """``(index_id, n_docs, n_files, mapped)`` for every index in the catalog; empty indices give 0."""
-    spark = stored.sparkSession
-    cat = versioned.read_current(spark, f"{root}/_catalog")
+def index_counts(stored: DataFrame, settings: DataFrame) -> DataFrame:
+    """``(index_id, n_docs, n_files, mapped)`` for every configured index; empty indices give 0."""
     counts = stored.groupBy(F.col("_index").alias("index_id")).agg(F.count(F.lit(1)).alias("n_docs"))
-    return cat.join(counts, "index_id", "left").select(
+    return configured_indices(settings).join(counts, "index_id", "left").select(
         "index_id", F.coalesce("n_docs", F.lit(0)).cast("long").alias("n_docs"), F.col("n_files").cast("long"), "mapped"
     )
 
 
 def refresh_documents(docs: DataFrame, root: str, settings: DataFrame) -> DataFrame:
-    """Fully reload the indices present in ``settings``: drop their documents and write the new ones.
+    """Fully reload the indices named in ``settings``: their old documents go and the new ones come in one step.
 
-    Indices not in the settings keep their documents and are not rewritten:
-    the new version excludes the reloaded indices from the earlier folders and
-    adds one folder with their new documents, so nothing being read is overwritten.
+    Other indices are neither read nor written.
     """
-    loading = sorted(r["index_id"] for r in settings.select("index_id").distinct().collect())
-    new = with_ids(docs).select("_index", "_id", "doc", "source_file")
-    stored = versioned.replace_keys(new, root, loading, "_index", "refresh", track=True)
-    record_catalog(settings, root)
-    return stored
+    spark = docs.sparkSession
+    old = _table(spark, root).select(*PARTITION).distinct().join(_configured(settings), "_index", "left_semi")
+    old = write_table(old, run_folder(spark, "refreshed_partitions"))
+    return _replace(docs, old.unionByName(_configured(settings).withColumn("_batch", F.lit("created"))), root, settings)
 
 
-def delete_by_query(root: str, spark, where: Column | DataFrame | None, indices: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def delete_by_query(spark: SparkSession, root: str, where: Column | DataFrame | None, indices: DataFrame | None = None) -> DataFrame:
     """Remove documents matching ``where`` (in ``indices`` if given) and keep the indices themselves.
 
-    ``where`` is evaluated on the parsed document, or is a table of the ``_id`` to
-    remove; null counts as no match; no predicate removes every document of the
-    chosen indices. Returns
-    ``(report, stored)`` where report is ``(index_id, n_before, n_deleted, n_after)``.
+    ``where`` is a condition on the stored rows (see ``field``), or a table of the
+    ``_id`` to remove; null counts as no match; no condition removes every document
+    of the chosen indices. Only partitions that hold matches are written: what stays
+    of them goes to a new folder first and then takes their place, so a run that was
+    stopped can be repeated. Returns ``(index_id, n_before, n_deleted, n_after)``.
     """
-    current = versioned.read_current(spark, root)
-    scope = F.lit(True) if indices is None else F.col("_in").isNotNull()
-    marked = current
+    docs = read_indices(spark, root)
     if indices is not None:
-        marked = current.join(indices.select(F.col("index_id").alias("_index"), F.lit(True).alias("_in")).distinct(), "_index", "left")
+        docs = docs.join(indices.select(F.col("index_id").alias("_index")).distinct(), "_index", "left_semi")
     if isinstance(where, DataFrame):
-        marked = marked.join(where.select("_id", F.lit(True).alias("_named")).distinct(), "_id", "left")
+        docs = docs.join(where.select("_id", F.lit(True).alias("_named")).distinct(), "_id", "left")
         where = F.col("_named")
-    hit = scope & (F.lit(True) if where is None else F.coalesce(where, F.lit(False)))
-    marked = marked.withColumn("_hit", hit)
-    report = marked.filter(scope).groupBy(F.col("_index").alias("index_id")).agg(
-        F.count(F.lit(1)).alias("n_before"), F.count_if("_hit").alias("n_deleted")
-    ).withColumn("n_after", F.col("n_before") - F.col("n_deleted"))
-    report = report.cache()
-    report.count()
-    remaining = marked.filter(~F.col("_hit")).select(*current.columns)
-    if indices is None:
-        stored = versioned.commit(remaining, root, "delete by query")
-    else:
-        # only the chosen indices are rewritten; the others stay in their folders
-        chosen = sorted(r["index_id"] for r in indices.select("index_id").distinct().collect())
-        stored = versioned.replace_keys(remaining.filter(F.col("_index").isin(chosen)), root, chosen, "_index", "delete by query")
-    return report, stored
+    docs = docs.withColumn("_hit", F.lit(True) if where is None else F.coalesce(where, F.lit(False)))
+    counts = docs.groupBy(*PARTITION).agg(F.count(F.lit(1)).alias("n"), F.count_if("_hit").alias("n_hit"))
+    counts = write_table(counts, run_folder(spark, "deletion_counts"))
+
+    changed = counts.where("n_hit > 0 AND _index IS NOT NULL").select(*PARTITION)
+    kept = docs.join(changed, PARTITION, "left_semi").where("NOT _hit").select("_id", "doc", "source_file", *PARTITION)
+    kept = write_table(kept.unionByName(_without_documents(changed)), run_folder(spark, "kept_documents"))
+    replace_partitions(kept, root, PARTITION)
+    return counts.groupBy(F.col("_index").alias("index_id")).agg(F.sum("n").alias("n_before"), F.sum("n_hit").alias("n_deleted")).withColumn(
+        "n_after", F.col("n_before") - F.col("n_deleted"))
 
 
 def nesting_depth(docs: DataFrame) -> int:
     """How deep records and lists are nested in any of the documents, from their common schema."""
-    schema = docs.select(F.schema_of_variant_agg(F.try_parse_json("doc"))).first()[0] or ""
+    schema = docs.select(F.schema_of_variant_agg("doc")).first()[0] or ""
     depth = deepest = 0
     for opened, _ in re.findall(r"((?:OBJECT|ARRAY)?<)|(>)", schema):
         depth += 1 if opened else -1
@@ -173,13 +192,13 @@ def nesting_depth(docs: DataFrame) -> int:
 
 
 def leaf_fields(docs: DataFrame) -> DataFrame:
-    """``(_index, path, value)`` for every leaf of every JSON document; list items keep their field's path.
+    """``(_index, path, value)`` for every leaf of every document; list items keep their field's path.
 
     One chain of generators, one level per step: a list becomes one row per
     item, a record one row per child (its path extended); anything else passes
     through. There are as many steps as the deepest document has levels.
     """
-    cur = docs.select("_index", F.explode(F.from_json("doc", ENTRY_MAP)).alias("path", "value"))
+    cur = docs.select("_index", F.explode(children("doc")).alias("path", "value"))
     for _ in range(nesting_depth(docs)):
         items = F.when(shape("value") == "array", F.try_variant_get("value", "$", "array<variant>")).otherwise(F.array("value"))
         cur = cur.select("_index", "path", F.explode_outer(items).alias("value"))
@@ -198,7 +217,7 @@ def json_type(v: Column) -> Column:
     txt = F.try_variant_get(v, "$", "string")
     return (
         F.when(F.is_variant_null(v), "null")
-        .when((s == "STRING") & txt.rlike(ISO_DATE_PATTERN), "date")
+        .when((s == "DATE") | (s == "STRING") & txt.rlike(ISO_DATE_PATTERN), "date")
         .when(s == "STRING", "string")
         .when(s.startswith("BIGINT") | s.startswith("INT") | s.startswith("SMALLINT") | s.startswith("TINYINT"), "long")
         .when(s.startswith("DECIMAL") | s.startswith("DOUBLE") | s.startswith("FLOAT"), "double")
@@ -208,7 +227,7 @@ def json_type(v: Column) -> Column:
 
 
 def infer_field_mapping(docs: DataFrame, templates: DataFrame, rules: dict | None = None) -> DataFrame:
-    """Profile documents into ``(_index, path, type)`` under the index's template rules.
+    """Profile stored documents ``(_index, doc)`` into ``(_index, path, type)`` under the index's template rules.
 
     ISO dates become ``date`` and numbers ``long`` or ``double``. Strings
     follow the first matching rule of the index's template; without a
@@ -217,8 +236,10 @@ def infer_field_mapping(docs: DataFrame, templates: DataFrame, rules: dict | Non
     ``templates``: ``(_index, template)``.
     """
     rules = rules or TEMPLATE_RULES
-    leaves = leaf_fields(docs).withColumn("jt", json_type(F.col("value"))).filter(F.col("jt") != "null")
-    prof = leaves.groupBy("_index", "path").agg(F.array_sort(F.collect_set("jt")).alias("types"), F.count(F.lit(1)).alias("n_values"))
+    leaves = leaf_fields(docs).select("_index", "path", json_type(F.col("value")).alias("jt")).filter(F.col("jt") != "null")
+    # counted by type first: each task sends one row for a path and type, however many documents it has read
+    by_type = leaves.groupBy("_index", "path", "jt").agg(F.count(F.lit(1)).alias("n"))
+    prof = by_type.groupBy("_index", "path").agg(F.array_sort(F.collect_list("jt")).alias("types"), F.sum("n").alias("n_values"))
     prof = prof.join(templates, "_index", "left")
     jt = F.when(F.size("types") == 1, F.element_at("types", 1)).otherwise("string")
     string_type = F.lit("text+keyword")

@@ -157,23 +157,21 @@ def load_indices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all gold documents into index tables, creating missing indices; documents per index.
 
     Documents get generated ids; field typing is recorded per index; indices
-    without a template are logged; a rerun appends no file twice.
+    without a template are logged; a rerun loads no file twice.
     """
     bulk, settings = _bulk_files(spark, tables_dir)
     root = run_folder(spark, "indices")
-    stored = idx.load_documents(bulk, root, settings)
+    stored = idx.load_documents(bulk, f"{root}/documents", settings)
     templates = idx.configured_indices(settings).select(F.col("index_id").alias("_index"), "template")
-    idx.infer_field_mapping(stored, templates).write.mode("overwrite").parquet(f"{root}/_mappings")
-    return idx.index_counts(stored, root)
+    write_table(idx.infer_field_mapping(stored, templates), f"{root}/mappings")
+    return idx.index_counts(stored, settings)
 
 
 def refresh_indices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fully reload the configured indices: their documents are replaced, other indices keep theirs."""
     bulk, settings = _bulk_files(spark, tables_dir)
-    root = run_folder(spark, "indices")
-    idx.load_documents(bulk, root, settings)
-    stored = idx.refresh_documents(bulk, root, settings)
-    return idx.index_counts(stored, root)
+    stored = idx.refresh_documents(bulk, run_folder(spark, "indices"), settings)
+    return idx.index_counts(stored, settings)
 
 
 def delete_by_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,9 +184,8 @@ def delete_by_query(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("project") == F.col("p")) & F.col("dataset").eqNullSafe(F.col("d")),
     ).select(F.col("index_id").alias("_index"), "doc", F.lit("sample_events").alias("source_file"))
     root = run_folder(spark, "indices")
-    idx.load_documents(docs, root, events)
-    where = F.get_json_object("doc", "$.case_control") == "control"
-    report, _ = idx.delete_by_query(root, spark, where, events.select("index_id"))
+    idx.load_documents(docs.hint("rebalance", F.col("_index")), root, events)
+    report = idx.delete_by_query(spark, root, idx.field("case_control") == "control", events.select("index_id"))
     cat = events.select("index_id").distinct()
     return cat.join(report, "index_id", "left").select(
         "index_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_before", "n_deleted", "n_after")]
@@ -218,7 +215,8 @@ def index_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def infer_field_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Field paths and search types of every index's documents under the template rules."""
-    docs = gold_documents(spark, tables_dir).select(F.col("index_id").alias("_index"), "doc")
+    docs = gold_documents(spark, tables_dir).select(F.col("index_id").alias("_index"), F.parse_json("doc").alias("doc"))
+    docs = write_table(docs, run_folder(spark, "profiled_documents"))
     templates = idx.configured_indices(Lake(spark, tables_dir).index_settings).select(F.col("index_id").alias("_index"), "template")
     return idx.infer_field_mapping(docs, templates)
 

@@ -7,6 +7,7 @@ they stored, read back.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +24,12 @@ from cohortlake.operators.events import (
 )
 from cohortlake.operators.tables import enrich_left, first_n_per_group
 from cohortlake.session import run_folder
-from cohortlake.sources import versioned
 from cohortlake.sources.bulk import encode_document, write_bulk_ndjson
 from cohortlake.sources.delimited import write_tsv
-from cohortlake.sources.lake_tables import Lake, write_table
+from cohortlake.sources.lake_tables import Lake, replace_partitions, write_table
+
+#: Parts of the current register; a merge replaces those that hold its visits. A table keeps the number it was made with.
+REGISTER_BUCKETS = 16
 
 
 def _current(spark: SparkSession, tables_dir: str, columns=reg.REGISTER_COLUMNS) -> DataFrame:
@@ -47,19 +50,36 @@ def register_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(reg.register_quarantine(raw), f"{out}/quarantine")
 
 
-def merge_register(raw: DataFrame, root: str) -> DataFrame:
+def read_register(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current register table at ``root``, or None before the first delivery."""
+    try:
+        return spark.read.parquet(root)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def merge_register(raw: DataFrame, root: str, buckets: int = REGISTER_BUCKETS) -> DataFrame:
     """Merge delivery lines into the current register table at ``root``, by pat_code.
 
-    A delivery may come in several parts: every line counts, in whatever order,
-    and merging a line again changes nothing, since the latest line of a visit wins.
+    The table is partitioned by a hash of the visit code, and only the parts that the
+    delivery touches are read and replaced. A delivery may come in several parts:
+    every line counts, in whatever order, and merging a line again changes nothing,
+    since the latest line of a visit wins.
     """
     spark = raw.sparkSession
-    typed = reg.type_register(raw)
-    current = versioned.read_current(spark, root)
-    both = typed if current is None else current.unionByName(typed)
+    typed = reg.type_register(raw).filter(F.col("pat_code").isNotNull()).withColumn("bucket", F.pmod(F.xxhash64("pat_code"), F.lit(buckets)).cast("int"))
+    current = read_register(spark, root)
+    if current is not None:
+        touched = [r["bucket"] for r in typed.select("bucket").distinct().collect()]
+        typed = current.filter(F.col("bucket").isin(touched)).unionByName(typed)
     cols = [c for c in reg.REGISTER_COLUMNS if c != "pat_code"]
-    merged = reg.latest_per_key(both.filter(F.col("pat_code").isNotNull()), "pat_code", ("file_mtime", "source_file", "line_no"), cols)
-    return versioned.commit(merged.select(*typed.columns), root, "register merge")
+    merged = reg.latest_per_key(typed, "pat_code", ("file_mtime", "source_file", "line_no"), [*cols, "bucket"]).select(*typed.columns)
+    if current is not None:  # stored apart first, as the table isn't replaced while it is read
+        merged = write_table(merged, run_folder(spark, "register_merge"))
+    replace_partitions(merged.hint("rebalance", F.col("bucket")), root, ["bucket"])
+    return spark.read.parquet(root)
 
 
 def register_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:

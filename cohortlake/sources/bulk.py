@@ -1,10 +1,10 @@
 """Bulk NDJSON files: an action line naming the index, then the document, for every document.
 
 Writing produces one folder per index (``<root>/_folder=<name>/part-*``) so that
-an index with most of the documents is still written by many tasks. Reading
-does not pair lines by position, since a file split can fall between an
-action and its document: each file names a single index, found from its action
-lines, and every other non-empty line is a document of that index.
+an index with most of the documents is still written by many tasks. Files are read
+by records instead of lines: the start of an action line, with the line break before
+it, parts one record from the next. So an action and its document stay together,
+wherever Spark splits a file.
 """
 
 from __future__ import annotations
@@ -15,7 +15,9 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from cohortlake.functions.columns import qcol
 
-ACTION_PATTERN = r'^\{"index":\{"_index":"[^"]*"\}\}$'
+ACTION_START = '{"index":{"_index":"'
+#: Parts one pair of action and document from the next. JSON text holds no line breaks, so no document has this inside.
+RECORD_SEPARATOR = "\n" + ACTION_START
 
 
 def action_line(index: str | Column) -> Column:
@@ -55,23 +57,26 @@ def write_bulk_ndjson(docs: DataFrame, root: str, index_col: str = "_index", doc
     lines.hint("rebalance", F.col("_folder")).write.mode(mode).partitionBy("_folder").text(root)
 
 
+def bulk_documents(records: DataFrame) -> DataFrame:
+    """``(_index, doc, source_file)`` from ``(value, source_file)``, read with ``RECORD_SEPARATOR`` between records.
+
+    The first record of a file still has the start of its action line. Actions without a document are left out.
+    """
+    value = F.col("value")
+    rest = F.when(value.startswith(ACTION_START), F.expr(f"substring(value, {len(ACTION_START) + 1})")).otherwise(value)
+    action = F.substring_index("rest", "\n", 1)
+    doc = F.rtrim(F.expr("substring(rest, length(action) + 2)"), F.lit("\r\n "))
+    pairs = records.select(rest.alias("rest"), "source_file").withColumn("action", action).select("action", doc.alias("doc"), "source_file")
+    index = F.get_json_object(F.concat(F.lit(ACTION_START), "action"), "$.index._index")
+    return pairs.where("doc != ''").select(index.alias("_index"), "doc", "source_file")
+
+
+def bulk_records(reader, path: str) -> DataFrame:
+    """The records of all bulk files below a path, by ``spark.read`` or ``spark.readStream``."""
+    records = reader.format("text").option("lineSep", RECORD_SEPARATOR).option("recursiveFileLookup", True).load(path)
+    return records.select("value", F.col("_metadata.file_path").alias("source_file"))
+
+
 def scan_bulk_ndjson(spark: SparkSession, path: str) -> DataFrame:
-    """``(_index, doc, source_file)`` from bulk files; a file naming two indices is an error."""
-    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
-        "value", F.col("_metadata.file_path").alias("source_file")
-    )
-    is_action = F.col("value").rlike(ACTION_PATTERN)
-    actions = (
-        lines.filter(is_action)
-        .select("source_file", F.get_json_object("value", "$.index._index").alias("_index"))
-        .groupBy("source_file")
-        .agg(F.count_distinct("_index").alias("_n"), F.min("_index").alias("_index"))
-        .select(
-            "source_file",
-            F.when(F.col("_n") > 1, F.raise_error(F.concat(F.lit("bulk file names two indices: "), F.col("source_file"))))
-            .otherwise(F.col("_index"))
-            .alias("_index"),
-        )
-    )
-    docs = lines.filter(~is_action & (F.trim("value") != "")).select("source_file", F.col("value").alias("doc"))
-    return docs.join(actions, "source_file", "left").select("_index", "doc", "source_file")
+    """``(_index, doc, source_file)`` from bulk files."""
+    return bulk_documents(bulk_records(spark.read, path))

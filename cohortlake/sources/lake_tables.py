@@ -51,3 +51,13 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def replace_partitions(df: DataFrame, path: str, columns: list[str]) -> None:
+    """Write rows to a partitioned Parquet table, replacing only the partitions that they are in.
+
+    Spark writes the new files beside the table and swaps the partitions when all are
+    written, so a job that stops before leaves the table as it was. Writing the same
+    rows again changes nothing.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)

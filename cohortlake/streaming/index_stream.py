@@ -1,8 +1,7 @@
 """Loading gold bulk files into the index tables as they land, each file exactly once.
 
-A bulk file is read whole by the text source; its action lines name its
-index. Each micro-batch is appended to the index table, and the files it
-carried are recorded, so a restart loads no file twice.
+Each micro-batch holds whole bulk files and replaces their partitions of the index
+table, so a restart loads no file twice.
 """
 
 from __future__ import annotations
@@ -13,45 +12,22 @@ from pyspark.sql import functions as F
 from cohortlake.operators import indices as idx
 from cohortlake.plans.gold_jobs import _event_docs, gold_path
 from cohortlake.session import run_folder
-from cohortlake.sources import versioned
-from cohortlake.sources.bulk import ACTION_PATTERN, write_bulk_ndjson
+from cohortlake.sources.bulk import bulk_documents, bulk_records, write_bulk_ndjson
 from cohortlake.sources.lake_tables import Lake
-from cohortlake.streaming.batches import already_done, mark_done
-
-
-def bulk_batch_documents(lines: DataFrame) -> DataFrame:
-    """``(_index, doc, source_file)`` from a batch of bulk lines ``(value, source_file)``."""
-    is_action = F.col("value").rlike(ACTION_PATTERN)
-    actions = (
-        lines.filter(is_action)
-        .select("source_file", F.get_json_object("value", "$.index._index").alias("_index"))
-        .groupBy("source_file")
-        .agg(F.min("_index").alias("_index"), F.count_distinct("_index").alias("_n"))
-        .select("source_file", F.when(F.col("_n") > 1, F.raise_error(F.lit("bulk file names two indices"))).otherwise(F.col("_index")).alias("_index"))
-    )
-    docs = lines.filter(~is_action & (F.trim("value") != "")).select("source_file", F.col("value").alias("doc"))
-    return docs.join(actions, "source_file", "left").select("_index", "doc", "source_file")
 
 
 def run_index_stream(spark: SparkSession, source: str, root: str, settings: DataFrame, checkpoint: str,
                      files_per_batch: int = 16) -> None:
     """Load every bulk file now below ``source`` into the index table at ``root``, then stop.
 
-    The configured indices are created once, before the first batch.
+    A batch that runs again after a stop replaces what it had loaded before.
     """
-    idx.record_catalog(settings, root)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        if already_done(spark, root, batch_id):
-            return
-        idx.load_documents(bulk_batch_documents(batch), root, settings, catalog=False)
-        mark_done(spark, root, batch_id)
+        idx.load_documents(bulk_documents(batch), root, settings)
 
-    stream = (
-        spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", True)
-        .load(source).select("value", F.col("_metadata.file_path").alias("source_file"))
-    )
-    q = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    records = bulk_records(spark.readStream.option("maxFilesPerTrigger", files_per_batch), source)
+    q = records.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
 
 
@@ -67,5 +43,4 @@ def stream_index_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_bulk_ndjson(docs, f"{folder}/landing", index_col="index_id", mode="overwrite", folder_col="gold_path")
     for _ in range(2):
         run_index_stream(spark, f"{folder}/landing", f"{folder}/indices", settings, f"{folder}/_checkpoint")
-    stored = versioned.read_current(spark, f"{folder}/indices")
-    return idx.index_counts(stored, f"{folder}/indices")
+    return idx.index_counts(idx.read_indices(spark, f"{folder}/indices"), settings)

@@ -2,20 +2,18 @@
 
 Each micro-batch of delivery lines is merged into the current register table
 by ``pat_code`` (latest ``file_mtime``, then larger ``source_file``, then
-larger ``line_no``). The merge is a new version of a versioned table, written
-in ``foreachBatch``; batch ids already committed are skipped, so a restart
-after a stop applies no batch twice, and the latest-line rule makes any
-replay harmless. Progress is kept in the stream's checkpoint folder.
+larger ``line_no``). A batch replaces only the parts of the table that hold its
+visits. Running it again after a stop gives the same table, since the latest line
+of a visit wins. Progress is kept in the stream's checkpoint folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlake.plans.register_jobs import merge_register
+from cohortlake.plans.register_jobs import merge_register, read_register
 from cohortlake.session import run_folder
-from cohortlake.sources import versioned
-from cohortlake.streaming.batches import already_done, mark_done, read_table_stream
+from cohortlake.streaming.batches import read_table_stream
 
 CURRENT_COLUMNS = ("pat_code", "subject_id", "delproj", "pdatum", "q_date", "weight", "height", "source_file", "line_no")
 
@@ -25,10 +23,7 @@ def run_register_stream(spark: SparkSession, tables_dir: str, root: str, checkpo
     """Process every delivery file now in ``source`` into the current register at ``root``, then stop."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if already_done(spark, root, batch_id):
-            return
         merge_register(batch, root)
-        mark_done(spark, root, batch_id)
 
     stream = read_table_stream(spark, tables_dir, table_name, files_per_batch)
     q = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -40,5 +35,5 @@ def stream_register_deliveries(spark: SparkSession, tables_dir: str) -> DataFram
     folder = run_folder(spark, "register_stream")
     for _ in range(2):
         run_register_stream(spark, tables_dir, f"{folder}/current", f"{folder}/_checkpoint")
-    return versioned.read_current(spark, f"{folder}/current").select(*CURRENT_COLUMNS)
+    return read_register(spark, f"{folder}/current").select(*CURRENT_COLUMNS)
 

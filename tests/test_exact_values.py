@@ -12,7 +12,6 @@ from cohortlake.operators import indices as idx
 from cohortlake.operators.documents import dataset_documents
 from cohortlake.operators.tables import cast_to_text
 from cohortlake.plans.register_jobs import merge_register
-from cohortlake.sources import versioned
 from cohortlake.sources.delimited import scan_olink_export, write_olink_export
 from cohortlake.sources.documents import decode_yaml
 from cohortlake.sources.lake_tables import read_table
@@ -62,16 +61,16 @@ def test_delivery_in_several_parts_loses_no_visit(spark, tables_dir, scratch):
 
 def test_fields_of_any_depth_are_typed(spark):
     doc = '{"a":' * 9 + '[[{"b": 1}]]' + "}" * 9
-    docs = spark.createDataFrame([("i", doc)], "_index string, doc string")
+    docs = spark.createDataFrame([("i", doc)], "_index string, doc string").select("_index", F.parse_json("doc").alias("doc"))
     assert [r.path for r in idx.leaf_fields(docs).collect()] == [".".join(["a"] * 9 + ["b"])]
 
 
 @pytest.mark.parametrize("stop_at", range(1, 5))
-def test_load_stopped_between_writes_is_neither_lost_nor_doubled(spark, scratch, monkeypatch, stop_at):
+def test_deletion_stopped_between_writes_can_be_repeated(spark, scratch, monkeypatch, stop_at):
     from pyspark.sql import DataFrameWriter
 
     settings = spark.createDataFrame([("i", "t")], "index_id string, index_mapping_template string")
-    docs = spark.createDataFrame([("i", "{}", "f1"), ("i", "{}", "f1"), ("i", "{}", "f2")], "_index string, doc string, source_file string")
+    docs = spark.createDataFrame([("i", '{"a": 1}', "f1"), ("i", '{"a": 2}', "f1"), ("i", '{"a": 2}', "f2")], "_index string, doc string, source_file string")
     done, write = [], DataFrameWriter.parquet
 
     def stopping(self, path, *a, **k):
@@ -83,6 +82,9 @@ def test_load_stopped_between_writes_is_neither_lost_nor_doubled(spark, scratch,
     monkeypatch.setattr(type(docs.write), "parquet", stopping)
     with pytest.raises(KeyboardInterrupt):
         idx.load_documents(docs, f"{scratch}/i", settings)
+        idx.delete_by_query(spark, f"{scratch}/i", idx.field("a", "int") == 2)
     monkeypatch.undo()
-    idx.load_documents(docs, f"{scratch}/i", settings)
-    assert versioned.read_current(spark, f"{scratch}/i").count() == 3
+    if stop_at == 1:
+        idx.load_documents(docs, f"{scratch}/i", settings)
+    idx.delete_by_query(spark, f"{scratch}/i", idx.field("a", "int") == 2)
+    assert [r[0] for r in idx.read_indices(spark, f"{scratch}/i").select(idx.field("a", "int")).collect()] == [1]

@@ -49,6 +49,20 @@ def test_bulk_ndjson_round_trip(spark, scratch):
     assert first["event_date"] == "1800-05-06" and "dataset.filename" in first and first["dataset.filename"] is None
 
 
+def test_bulk_pairs_stay_together_in_any_split(spark, scratch):
+    docs = [('a', '{"n": %d, "index": {"_index": "no"}, "t": "x\\n{\\"index\\":"}' % i) for i in range(40)] + [("b", '{"n": 40}')]
+    spark.createDataFrame([("".join(f'{{"index":{{"_index":"{i}"}}}}\n{d}\n' for i, d in docs),)], "value string").coalesce(1).write.text(f"{scratch}/bulk")
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "97")
+    try:
+        back = scan_bulk_ndjson(spark, f"{scratch}/bulk")
+        assert back.rdd.getNumPartitions() > 10
+        assert sorted((r["_index"], r["doc"]) for r in back.collect()) == sorted(docs)
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_olink_export_round_trip(spark, scratch):
     # invented protein-panel lines with decimal commas and a missing NPX
     vals = [["1001", "1", "OID1", "P1", "A1", "0,1", "Panel A", "v1", "Plate1", "Pass", "0,5", "3,25", "Intensity"],
