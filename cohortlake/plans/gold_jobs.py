@@ -9,7 +9,9 @@ settings from its path and appends the documents to the index tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.columns import bronze_path, parse_lake_path
@@ -28,7 +30,7 @@ from cohortlake.operators.register import current_register
 from cohortlake.operators.tables import cast_to_text
 from cohortlake.plans.document_jobs import decoded_documents
 from cohortlake.session import run_folder
-from cohortlake.sources.bulk import encode_document, scan_bulk_ndjson, write_bulk_ndjson
+from cohortlake.sources.bulk import encode_document, scan_bulk_ndjson, variant_document, write_bulk_ndjson
 from cohortlake.sources.lake_tables import Lake, write_table
 
 DOTTED = {"dataset_filename": "dataset.filename", "dataset_datatype": "dataset.datatype"}
@@ -41,11 +43,11 @@ def gold_path(project: str = "project", dataset: str = "dataset", index_file: st
     return F.when(d.isNull(), F.concat_ws("/", F.lit("/lake/3_gold"), p, f)).otherwise(F.concat_ws("/", F.lit("/lake/3_gold"), p, d, f))
 
 
-def _event_docs(lake: Lake) -> DataFrame:
+def _event_docs(lake: Lake, encode: Callable[..., Column] = encode_document) -> DataFrame:
     """``(project, dataset, doc)`` of sample events, keyed by the project and dataset of their file."""
     ev = cast_to_text(lake.sample_events, ("sample_freezethaw", "sample_fasting")).select(*SAMPLE_EVENT_COLUMNS)
     parts = parse_lake_path("dataset_filename")
-    return ev.select(parts["project"].alias("project"), parts["dataset"].alias("dataset"), encode_document(ev, rename=DOTTED).alias("doc"))
+    return ev.select(parts["project"].alias("project"), parts["dataset"].alias("dataset"), encode(ev, rename=DOTTED).alias("doc"))
 
 
 def _analyte_docs(lake: Lake) -> DataFrame:
@@ -79,12 +81,15 @@ def _vardict_docs(decoded: DataFrame, register_file: str = REGISTER_FILENAME) ->
                                                      F.to_json(body, {"ignoreNullFields": "false"}).alias("doc"))
 
 
-def gold_documents(spark: SparkSession, tables_dir: str, settings: DataFrame | None = None) -> DataFrame:
+def gold_documents(spark: SparkSession, tables_dir: str, settings: DataFrame | None = None, as_variant: bool = False) -> DataFrame:
     """Every gold document with the settings row that places it: ``project, dataset, kind, index_file, index_id, doc``.
 
     ``settings`` (default: all index settings) limits the documents to those
-    rows; record kinds no row asks for are not built at all.
+    rows; record kinds no row asks for are not built at all. ``doc`` is JSON text, or
+    a variant, which events are made into without writing any text.
     """
+    encode = variant_document if as_variant else encode_document
+    from_text = F.parse_json("doc").alias("doc") if as_variant else F.col("doc")
     lake = Lake(spark, tables_dir)
     settings = (settings if settings is not None else lake.index_settings).dropDuplicates()
     kinds = {r["kind"] for r in settings.select("kind").distinct().collect()}
@@ -92,14 +97,14 @@ def gold_documents(spark: SparkSession, tables_dir: str, settings: DataFrame | N
     parts = []
     dataset_kinds = []
     if "index_events" in kinds:
-        dataset_kinds.append(_event_docs(lake).withColumn("kind", F.lit("index_events")))
+        dataset_kinds.append(_event_docs(lake, encode).withColumn("kind", F.lit("index_events")))
     if "index_analytes" in kinds:
-        dataset_kinds.append(_analyte_docs(lake).withColumn("kind", F.lit("index_analytes")))
+        dataset_kinds.append(_analyte_docs(lake).select("project", "dataset", from_text).withColumn("kind", F.lit("index_analytes")))
     needs_yaml = "index_dataset" in kinds or any(k.endswith("_vardict") for k in kinds)
     decoded = decoded_documents(spark, tables_dir) if needs_yaml else None
     if "index_dataset" in kinds:
         flat = docs_ops.dataset_documents(decoded.select("path", "doc"), lake.lake_datasets)
-        dataset_kinds.append(flat.select("project", "dataset", "doc").withColumn("kind", F.lit("index_dataset")))
+        dataset_kinds.append(flat.select("project", "dataset", from_text).withColumn("kind", F.lit("index_dataset")))
     if dataset_kinds:
         by_dataset = dataset_kinds[0]
         for more in dataset_kinds[1:]:
@@ -114,18 +119,18 @@ def gold_documents(spark: SparkSession, tables_dir: str, settings: DataFrame | N
         reg = current_register(lake.register_rows)
         if "index_health_events" in kinds:
             health = health_events(reg).select(*HEALTH_COLUMNS)
-            register_kinds.append(health.select(F.lit("index_health_events").alias("kind"), encode_document(health, rename=DOTTED).alias("doc")))
+            register_kinds.append(health.select(F.lit("index_health_events").alias("kind"), encode(health, rename=DOTTED).alias("doc")))
         if "index_questionnaire_events" in kinds:
             quest = questionnaire_events(reg).select(*QUESTIONNAIRE_COLUMNS)
-            register_kinds.append(quest.select(F.lit("index_questionnaire_events").alias("kind"), encode_document(quest, rename=DOTTED).alias("doc")))
+            register_kinds.append(quest.select(F.lit("index_questionnaire_events").alias("kind"), encode(quest, rename=DOTTED).alias("doc")))
     for docs in register_kinds:
         parts.append(s.filter(F.col("project") == "register").join(docs, "kind").select(
             "project", "dataset", "kind", "index_file", "index_id", "doc"))
     if any(k.endswith("_vardict") for k in kinds):
-        vd = _vardict_docs(decoded)
+        vd = _vardict_docs(decoded).select("project", "kind", from_text)
         parts.append(s.join(vd, ["project", "kind"]).select("project", "dataset", "kind", "index_file", "index_id", "doc"))
     if not parts:
-        return spark.createDataFrame([], "project string, dataset string, kind string, index_file string, index_id string, doc string")
+        return spark.createDataFrame([], "project string, dataset string, kind string, index_file string, index_id string, doc " + ("variant" if as_variant else "string"))
     out = parts[0]
     for more in parts[1:]:
         out = out.unionByName(more)
@@ -215,7 +220,7 @@ def index_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def infer_field_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Field paths and search types of every index's documents under the template rules."""
-    docs = gold_documents(spark, tables_dir).select(F.col("index_id").alias("_index"), F.parse_json("doc").alias("doc"))
+    docs = gold_documents(spark, tables_dir, as_variant=True).select(F.col("index_id").alias("_index"), "doc")
     docs = write_table(docs, run_folder(spark, "profiled_documents"))
     templates = idx.configured_indices(Lake(spark, tables_dir).index_settings).select(F.col("index_id").alias("_index"), "template")
     return idx.infer_field_mapping(docs, templates)
@@ -237,12 +242,10 @@ def data_view_events(spark: SparkSession, tables_dir: str, pattern: str = "*--sa
     """All sample-event indices as one table: ``_index, subject_id, event_date, dataset_filename``."""
     settings = Lake(spark, tables_dir).index_settings
     wanted = data_view(settings.withColumn("_index", F.col("index_id")), pattern).drop("_index")
-    docs = gold_documents(spark, tables_dir, wanted).select(F.col("index_id").alias("_index"), "doc")
-    view = data_view(docs, pattern)
-    fields = F.from_json("doc", "struct<subject_id:string, event_date:date, `dataset.filename`:string>")
-    return view.select("_index", fields.alias("d")).select(
-        "_index", "d.subject_id", "d.event_date", F.col("d.`dataset.filename`").alias("dataset_filename")
-    )
+    docs = gold_documents(spark, tables_dir, wanted, as_variant=True).select(F.col("index_id").alias("_index"), "doc")
+    return data_view(docs, pattern).select(
+        "_index", idx.field("subject_id").alias("subject_id"), idx.field("event_date", "date").alias("event_date"),
+        idx.field("dataset.filename").alias("dataset_filename"))
 
 
 RESOLVE_INDEX_SETTINGS_SQL = """

@@ -16,6 +16,8 @@ from pyspark.sql.types import DoubleType, FloatType
 from cohortlake.functions.columns import qcol
 
 ACTION_START = '{"index":{"_index":"'
+#: A field's number with nothing behind its point. Within text, the quote before the colon has a backslash.
+WHOLE_DOUBLE = r'(?<!\\)(":-?\d+)\.0(?=[,}E])'
 #: Parts one pair of action and document from the next. JSON text holds no line breaks, so no document has this inside.
 RECORD_SEPARATOR = "\n" + ACTION_START
 
@@ -28,7 +30,21 @@ def action_line(index: str | Column) -> Column:
 
 def encode_document(df: DataFrame, columns: list[str] | None = None, digits: int | None = 2,
                     rename: dict[str, str] | None = None) -> Column:
-    """One row as a JSON object: literal (dotted) keys, ISO dates, explicit nulls, doubles rounded to ``digits``."""
+    """One row as a JSON object: literal (dotted) keys, ISO dates, explicit nulls, doubles rounded to ``digits``.
+
+    Whole doubles are written without a fraction: 3, not 3.0.
+    """
+    document = F.to_json(_fields(df, columns, digits, rename), {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"})
+    doubles = any(isinstance(f.dataType, (DoubleType, FloatType)) for f in df.schema.fields if columns is None or f.name in columns)
+    return F.regexp_replace(document, WHOLE_DOUBLE, "$1") if doubles else document
+
+
+def variant_document(df: DataFrame, columns: list[str] | None = None, digits: int | None = 2, rename: dict[str, str] | None = None) -> Column:
+    """The same object as a variant, whose fields keep their types and are read without parsing text."""
+    return F.to_variant_object(_fields(df, columns, digits, rename))
+
+
+def _fields(df: DataFrame, columns: list[str] | None, digits: int | None, rename: dict[str, str] | None) -> Column:
     rename = rename or {}
     fields = []
     for f in df.schema.fields:
@@ -38,7 +54,7 @@ def encode_document(df: DataFrame, columns: list[str] | None = None, digits: int
         if digits is not None and isinstance(f.dataType, (DoubleType, FloatType)):
             c = F.round(c, digits)
         fields.append(c.alias(rename.get(f.name, f.name)))
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"})
+    return F.struct(*fields)
 
 
 def bulk_lines(docs: DataFrame, index_col: str = "_index", doc_col: str = "doc", folder_col: str | None = None) -> DataFrame:

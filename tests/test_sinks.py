@@ -75,3 +75,10 @@ def test_olink_export_round_trip(spark, scratch):
     assert sorted(tuple(r[c] for c in OLINK_TEXT_COLUMNS) for r in back.collect()) == sorted(tuple(v) for v in vals)
     lines = {r["line_no"]: r["line"] for r in olink_export_lines(df).collect()}
     assert [None if x == "NA" else x for x in lines[2].split(";")] == vals[1]
+
+
+def test_whole_doubles_have_no_fraction_in_documents(spark):
+    df = spark.createDataFrame([(3.0, 2.25, -0.5, 12345678.0, '":4.0,', None)], "a double, b double, c double, d double, t string, e double")
+    doc = df.select(encode_document(df)).first()[0]
+    assert json.loads(doc) == {"a": 3, "b": 2.25, "c": -0.5, "d": 12345678, "t": '":4.0,', "e": None}
+    assert '"a":3,' in doc and ".0E" not in doc
