@@ -9,7 +9,7 @@ from cohortlake.functions.columns import format_subject_id, parse_lake_path, sub
 from cohortlake.operators import search
 from cohortlake.operators.assays import is_control
 from cohortlake.operators.events import SAMPLE_EVENT_COLUMNS
-from cohortlake.operators.ordinal import cycle_labels, ordinal
+from cohortlake.operators.ordinal import cycle_labels, ordinal, zip_by_position
 from cohortlake.operators.tables import cast_to_text, lookup_reference as lookup, pick_visit, unpivot_visits as unpivot
 from cohortlake.session import run_folder
 from cohortlake.sources.bulk import action_line, encode_document, write_bulk_ndjson
@@ -117,7 +117,6 @@ def curate_sample_events(spark: SparkSession, tables_dir: str,
     assay_file = smallest_file(rows).first()["source_file"]
     file_rows = rows.filter(F.col("source_file") == F.lit(assay_file))
     firsts = file_rows.filter(~is_control("SampleID")).groupBy("source_file", "SampleID").agg(F.min("line_no").alias("first_line"))
-    ids = ordinal(firsts, (), ("first_line", "SampleID"), "k").select(F.col("SampleID").alias("data_id"), "k")
     sets = F.array(*[
         F.struct(F.lit(i + 1).alias("set_no"), F.lit(age).alias("age"), F.lit(add).alias("add"))
         for i, (age, add) in enumerate(sample_sets)
@@ -126,9 +125,9 @@ def curate_sample_events(spark: SparkSession, tables_dir: str,
         "subject_id", *[c for c in lake.individuals.columns if c.startswith("vip")], F.explode(sets).alias("s")
     ).select("*", "s.set_no", "s.age", "s.add").drop("s")
     members = ordinal(members, ("set_no",), ("subject_id",), "pos")
-    members = ordinal(members, (), ("set_no", "subject_id"), "k")
     members = cycle_labels(members, ["case", "control"], "pos", "case_control")
-    events = members.join(ids, "k", "left")
+    ids = firsts.select(F.col("SampleID").alias("data_id"), "first_line")
+    events = zip_by_position(members, ids, ["set_no", "subject_id"], ["first_line", "data_id"])
     out = events.select(
         "subject_id",
         F.lit("sample").alias("event_type"),

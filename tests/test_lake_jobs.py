@@ -107,16 +107,29 @@ def test_assembled_register_by_hand(spark):
 
     day = dt.date
     people = spark.createDataFrame(
-        [("p0000001", "m", 200.0, day(1800, 1, 1), 80.0, None, 84.0), ("p0000002", "f", 100.0, None, None, day(1810, 1, 1), 50.0)],
-        "subject_id string, sex string, height double, vip40_date date, vip40_weight double, vip50_date date, vip50_weight double")
-    lines = [{"pat_code": "1", "delproj": "VIP", "pdatum": day(1790, 1, 10), "q_date": day(1790, 1, 8), "skol": 5.0},
-             {"pat_code": "2", "delproj": "MA", "pdatum": day(1791, 1, 1), "q_date": None, "skol": 6.0}]
+        [("p0000001", "m", 200.0, day(1800, 1, 1), 80.0, None, 84.0, day(1801, 6, 1)), ("p0000002", "f", 100.0, None, None, day(1810, 1, 1), 50.0, None),
+         ("p0000003", "m", 180.0, None, None, None, None, None)],
+        "subject_id string, sex string, height double, vip40_date date, vip40_weight double, vip50_date date, vip50_weight double, vip60_date date")
+    lines = [  # the second line is nearest to both visits of the first individual, and nearer to the later one
+        {"pat_code": "1", "subject_id": "p0000001", "delproj": "VIP", "pdatum": day(1790, 1, 1), "skol": 4.0},
+        {"pat_code": "2", "subject_id": "p0000001", "delproj": "VIP", "pdatum": day(1801, 5, 30), "q_date": day(1801, 5, 28), "skol": 5.0},
+        {"pat_code": "3", "subject_id": "p0000002", "delproj": "MA", "pdatum": day(1791, 1, 1), "skol": 6.0},
+        {"pat_code": "4", "subject_id": "p0000002", "delproj": "MA", "pdatum": day(1790, 1, 1), "skol": 7.0},
+        {"pat_code": "5", "subject_id": "p0000003", "delproj": "MA", "pdatum": day(1790, 1, 1)},
+        {"pat_code": "6", "subject_id": "p0000003", "delproj": "MO", "pdatum": day(1793, 1, 1)},
+        {"pat_code": "7", "subject_id": "p0000001", "delproj": "MO", "pdatum": day(1792, 1, 1)},
+        {"pat_code": "8", "subject_id": "p0000009", "delproj": "MO", "pdatum": day(1792, 1, 1)}]
     register = spark.createDataFrame([tuple(x.get(c) for c in REGISTER_COLUMNS) for x in lines],
                                      ", ".join(f"{c} {REGISTER_TYPES[c]}" for c in REGISTER_COLUMNS))
-    got = {(r["delproj"], r["subject_id"]): r for r in assemble(people, register, {"MA": 5, "MO": 1}).collect()}
-    assert set(got) == {("VIP", "p0000001"), ("VIP", "p0000002"), ("MA", "p0000002"), ("MO", "p0000001")}
-    first = got["VIP", "p0000001"]
-    assert (first["pat_code"], first["skol"], first["weight"], first["bmi"]) == ("1", 5.0, 80.0, 20.0)
-    assert (first["pdatum"], first["q_date"]) == (day(1800, 1, 1), day(1800, 1, 3))  # the gap of two days is added
-    assert got["VIP", "p0000002"]["pat_code"] is None and got["VIP", "p0000002"]["bmi"] == 50.0
-    assert got["MA", "p0000002"]["pat_code"] == "2" and got["MO", "p0000001"]["weight"] == 84.0
+    rows = assemble(people, register, {"MA": 5, "MO": 1}).collect()
+    got = {(r["delproj"], r["subject_id"], r["pdatum"]): r for r in rows}
+    assert len(rows) == 5 and set(got) == {
+        ("VIP", "p0000001", day(1800, 1, 1)), ("VIP", "p0000001", day(1801, 6, 1)), ("VIP", "p0000002", day(1810, 1, 1)),
+        ("MA", "p0000002", day(1790, 1, 1)), ("MO", "p0000001", day(1792, 1, 1))}
+    early, late = got["VIP", "p0000001", day(1800, 1, 1)], got["VIP", "p0000001", day(1801, 6, 1)]
+    assert (early["pat_code"], early["weight"], early["bmi"]) == (None, 80.0, 20.0)
+    assert (late["pat_code"], late["skol"], late["weight"]) == ("2", 5.0, None)
+    assert late["q_date"] == day(1801, 6, 3)  # the gap of two days is added
+    woman = got["MA", "p0000002", day(1790, 1, 1)]
+    assert (woman["pat_code"], woman["skol"], woman["bmi"]) == ("4", 7.0, 50.0)
+    assert got["VIP", "p0000002", day(1810, 1, 1)]["pat_code"] is None and got["MO", "p0000001", day(1792, 1, 1)]["weight"] == 84.0
