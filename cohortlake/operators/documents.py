@@ -66,36 +66,57 @@ def field(docs: DataFrame, keys: list[str], name: str, doc_col: str = "doc") ->
     )
 
 
-def flatten_one_level(ents: DataFrame, keys: list[str]) -> DataFrame:
-    """Flatten entries by one level: record child → ``parent.child``; list of n > 1 → ``name1..nameN``;
-    a one-item list keeps the bare name; deeper values stay nested."""
-    kind = shape("value")
-    rec = ents.filter(kind == "object").select(
-        *keys, "key", F.explode(children("value")).alias("child", "cvalue")
-    ).select(*keys, F.concat_ws(".", "key", "child").alias("key"), F.col("cvalue").alias("value"))
-    arr = ents.filter(kind == "array").select(
-        *keys, "key", F.posexplode(F.try_variant_get(F.col("value"), "$", "array<variant>")).alias("i", "item"),
-        F.size(F.try_variant_get(F.col("value"), "$", "array<variant>")).alias("n"),
-    ).select(
-        *keys,
-        F.when(F.col("n") == 1, F.col("key")).otherwise(F.concat(F.col("key"), (F.col("i") + 1).cast("string"))).alias("key"),
-        F.col("item").alias("value"),
-    )
-    flat = ents.filter(kind.isin("scalar", "null")).select(*keys, "key", "value")
-    return flat.unionByName(rec).unionByName(arr)
+def flat_fields(doc: Column) -> Column:
+    """A JSON object flattened by one level, as an array of ``struct(key, value)`` in file order.
+
+    A record's field becomes ``parent.child``; a list of n > 1 items ``name1..nameN``;
+    a one-item list keeps the bare name; deeper values stay nested. Fields that get
+    the same name become one field that lists their values.
+    """
+    def flatten(entry: Column) -> Column:
+        key, value = entry["key"], entry["value"]
+        items = F.try_variant_get(value, "$", "array<variant>")
+        numbered = F.transform(items, lambda item, i: F.struct(
+            F.when(F.size(items) == 1, key).otherwise(F.concat(key, (i + 1).cast("string"))).alias("key"), item.alias("value")))
+        named = F.transform(F.map_entries(children(value)), lambda child: F.struct(F.concat_ws(".", key, child["key"]).alias("key"), child["value"].alias("value")))
+        kind = shape(value)
+        return F.when(kind == "array", numbered).when(kind == "object", named).otherwise(F.array(F.struct(key.alias("key"), value.alias("value"))))
+
+    fields = F.flatten(F.transform(F.map_entries(F.from_json(doc, ENTRY_MAP)), flatten))
+
+    def merged(name: Column) -> Column:
+        values = F.transform(F.filter(fields, lambda f: f["key"] == name), lambda f: f["value"])
+        return F.struct(name.alias("key"), F.when(F.size(values) == 1, values[0]).otherwise(values.cast("variant")).alias("value"))
+
+    names = F.transform(fields, lambda f: f["key"])
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), fields).otherwise(F.transform(F.array_distinct(names), merged))
+
 
+def flatten_document(docs: DataFrame, keys: list[str], doc_col: str = "doc") -> DataFrame:
+    """Name and value rows of each flattened document: ``keys``, ``key``, ``value``."""
+    return docs.select(*keys, F.inline(flat_fields(F.col(doc_col))))
 
-def set_field(ents: DataFrame, key: str, value: Column) -> DataFrame:
+
+def set_field(fields: Column, key: str, value: Column) -> Column:
     """Overwrite one flat field's value (e.g. the placeholder ``dataset.filename``) with a text column."""
-    return ents.withColumn("value", F.when(F.col("key") == key, value.cast("variant")).otherwise(F.col("value")))
+    return F.transform(fields, lambda f: F.struct(f["key"].alias("key"), F.when(f["key"] == key, value.cast("variant")).otherwise(f["value"]).alias("value")))
 
 
-def assemble(ents: DataFrame, keys: list[str]) -> DataFrame:
-    """Flat entries back into one JSON object per document: ``keys``, ``doc``, ``n_fields``."""
-    return ents.groupBy(*keys).agg(
-        F.to_json(F.map_from_entries(F.collect_list(F.struct("key", "value")))).alias("doc"),
-        F.count(F.lit(1)).cast("int").alias("n_fields"),
-    )
+def with_filename(doc: Column, filename: Column) -> Column:
+    """A nested JSON document whose ``dataset.filename`` is the given one."""
+    fields = F.from_json(doc, ENTRY_MAP)
+    dataset = F.coalesce(children(F.element_at(fields, F.lit("dataset"))), F.create_map().cast(ENTRY_MAP))
+    dataset = F.map_concat(F.map_filter(dataset, lambda k, v: k != "filename"), F.create_map(F.lit("filename"), filename.cast("variant")))
+    return F.to_json(F.map_concat(F.map_filter(fields, lambda k, v: k != "dataset"), F.create_map(F.lit("dataset"), F.to_variant_object(dataset))))
+
+
+def without_null_attributes(doc: Column) -> Column:
+    """A nested JSON document whose records hold no null fields."""
+    def filled(_, value: Column) -> Column:
+        fields = F.map_filter(children(value), lambda k, v: v.isNotNull() & ~F.is_variant_null(v))
+        return F.when(shape(value) == "object", F.to_variant_object(fields)).otherwise(value)
+
+    return F.to_json(F.transform_values(F.from_json(doc, ENTRY_MAP), filled))
 
 
 def dataset_documents(descriptions: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -104,23 +125,15 @@ def dataset_documents(descriptions: DataFrame, datasets: DataFrame) -> DataFrame
     ``descriptions``: decoded ``(path, doc)``; ``datasets``: the lake settings.
     Output: ``project, dataset, doc, analytics_platform, n_fields, filename``.
     """
-    keys = ["project", "dataset"]
     joined = datasets.select(
-        "project", "dataset", "meta_dataset_template", bronze_path("project", "dataset", "filename").alias("_bronze")
+        "project", "dataset", "meta_dataset_template", bronze_path("project", "dataset", "filename").alias("filename")
     ).join(descriptions.select(F.col("path").alias("meta_dataset_template"), "doc"), "meta_dataset_template", "inner")
-    flat = flatten_one_level(entries(joined, [*keys, "_bronze"]), [*keys, "_bronze"])
-    flat = set_field(flat, "dataset.filename", F.col("_bronze"))
-    platform = F.max(F.when(F.col("key") == "dataset.analytics_platform", text("value"))).alias("analytics_platform")
-    docs = flat.groupBy(*keys, "_bronze").agg(
-        F.to_json(F.map_from_entries(F.collect_list(F.struct("key", "value")))).alias("doc"),
-        F.count(F.lit(1)).cast("int").alias("n_fields"),
-        platform,
-    )
+    flat = joined.withColumn("fields", set_field(flat_fields(F.col("doc")), "dataset.filename", F.col("filename")))
+    platform = F.filter("fields", lambda f: f["key"] == "dataset.analytics_platform")
     # a dataset whose description can't be read keeps its row, without a document
-    unread = joined.filter(F.col("doc").isNull()).select(
-        *keys, "_bronze", "doc", F.lit(None).cast("string").alias("analytics_platform"), F.lit(0).alias("n_fields"))
-    docs = docs.unionByName(unread)
-    return docs.select(*keys, "doc", "analytics_platform", "n_fields", F.col("_bronze").alias("filename"))
+    return flat.select(
+        "project", "dataset", F.to_json(F.map_from_entries("fields")).alias("doc"), text(F.get(platform, F.lit(0))["value"]).alias("analytics_platform"),
+        F.greatest(F.size("fields"), F.lit(0)).cast("int").alias("n_fields"), "filename")
 
 
 def descriptions_only(docs: DataFrame) -> DataFrame:

@@ -135,7 +135,7 @@ def infer_column_types(raw: DataFrame, columns=REGISTER_COLUMNS) -> DataFrame:
     t = clean_text(F.col("v"))
     present = t.isNotNull()
     is_int = t.rlike(INTEGER_PATTERN) & t.try_cast("long").isNotNull()
-    is_double = t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$") & t.try_cast("double").isNotNull()
+    is_double = t.rlike(r"^-?\d+(\.\d+)?$")
     is_date = t.rlike(ISO_DATE_PATTERN) & F.try_to_date(t, "yyyy-MM-dd").isNotNull()
     stats = cells.groupBy("column").agg(
         F.count_if(present).alias("n_values"),

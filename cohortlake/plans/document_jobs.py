@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from cohortlake.operators import documents as docs_ops
 from cohortlake.operators.cohorts import event_tally, events_for_datasets
+from cohortlake.plans.silver_metadata import silver_descriptions
 from cohortlake.session import run_folder
 from cohortlake.sources.bulk import write_bulk_ndjson
 from cohortlake.sources.documents import scan_yaml_documents as decode_yaml_files
 from cohortlake.sources.documents import write_yaml_documents
-from cohortlake.sources.lake_tables import Lake
+from cohortlake.sources.lake_tables import Lake, write_table
 
 
 def decoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,35 +33,18 @@ def scan_yaml_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def curate_dataset_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One flat ``datasets`` search document per described dataset, stamped with its bronze path.
 
-    Also writes each description as silver YAML with the real filename, and
-    appends the documents to the ``datasets`` index as bulk NDJSON.
+    Also writes each description at its silver path, with the real filename, and the
+    documents as bulk NDJSON for the ``datasets`` index.
     """
     lake = Lake(spark, tables_dir)
-    decoded = decoded_documents(spark, tables_dir).select("path", "doc")
-    flat = docs_ops.dataset_documents(decoded, lake.lake_datasets).cache()
     out = run_folder(spark, "dataset_documents")
-    nested = _silver_descriptions(decoded, lake.lake_datasets)
-    write_yaml_documents(nested, f"{out}/silver")
+    decoded = write_table(decoded_documents(spark, tables_dir).select("path", "doc"), f"{out}/decoded")
+    flat = write_table(docs_ops.dataset_documents(decoded, lake.lake_datasets), f"{out}/flat")
+    write_yaml_documents(silver_descriptions(decoded, lake.lake_datasets), f"{out}/files")
     write_bulk_ndjson(flat.select(F.lit("datasets").alias("_index"), "doc"), f"{out}/gold")
     return flat.select("project", "dataset", "doc", "analytics_platform", "n_fields")
 
 
-def _silver_descriptions(decoded: DataFrame, datasets: DataFrame) -> DataFrame:
-    """Nested descriptions with ``dataset.filename`` set, keyed by their silver path."""
-    from cohortlake.functions.columns import bronze_path
-
-    d = datasets.select(
-        "project", "dataset", "meta_dataset_template", bronze_path("project", "dataset", "filename").alias("_bronze")
-    ).join(decoded.withColumnRenamed("path", "meta_dataset_template"), "meta_dataset_template")
-    m = F.from_json("doc", docs_ops.ENTRY_MAP)
-    ds = F.coalesce(docs_ops.children(F.element_at(m, F.lit("dataset"))), F.create_map().cast(docs_ops.ENTRY_MAP))
-    fixed = F.map_concat(F.map_filter(ds, lambda k, v: k != "filename"), F.create_map(F.lit("filename"), F.col("_bronze").cast("variant")))
-    doc = F.to_json(F.map_concat(F.map_filter(m, lambda k, v: k != "dataset"), F.create_map(F.lit("dataset"), F.to_variant_object(fixed))))
-    name = F.regexp_extract("meta_dataset_template", r"([^/]*)$", 1)
-    path = F.concat_ws("/", F.lit("2_silver"), "project", F.coalesce("dataset", F.lit("")), name)
-    return d.select(F.regexp_replace(path, "//", "/").alias("path"), doc.alias("doc"))
-
-
 def investigator_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Principal investigators named in each dataset description, in both shapes of the PI field."""
     return docs_ops.investigators(descriptions(spark, tables_dir))

@@ -244,7 +244,7 @@ WITH {_CELLS_CTE},
 c AS (SELECT col_name, nullif(nullif(trim(v), ''), 'NA') AS t FROM cells),
 k AS (SELECT col_name, t,
              regexp_full_match(t, '-?[0-9]+') AND try_cast(t AS BIGINT) IS NOT NULL AS is_int,
-             regexp_full_match(t, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') AND try_cast(t AS DOUBLE) IS NOT NULL AS is_double,
+             regexp_full_match(t, '-?[0-9]+([.][0-9]+)?') AS is_double,
              regexp_full_match(t, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_cast(t AS DATE) IS NOT NULL AS is_date
       FROM c)
 SELECT col_name AS "column",

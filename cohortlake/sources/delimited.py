@@ -21,20 +21,44 @@ from pyspark.sql.types import (
 )
 
 from cohortlake.functions.columns import double_code_text, parse_decimal, qcol
+from cohortlake.session import run_folder
+from cohortlake.sources.publishing import PATH_COLUMN, publish
 
 # Spark's writer cuts blanks off text unless told not to.
 KEEP_BLANKS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Text that holds a separator, a quote or a line break is quoted, quotes inside doubled. NA means missing.
+TEXT_OPTIONS = {"header": True, "nullValue": "NA", "quote": '"', "escape": '"', **KEEP_BLANKS}
+
 _TEXT_TYPES = {"c": "string", "n": "double", "i": "int", "D": "date"}
 
 
-def scan_delimited_text(spark: SparkSession, path: str, sep: str = "\t", null_value: str | None = None) -> DataFrame:
-    """Every column as text; adds ``source_file`` from the scan."""
-    reader = spark.read.option("sep", sep).option("header", True).option("inferSchema", False)
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    df = reader.csv(path)
-    return df.withColumn("source_file", F.col("_metadata.file_path"))
+def _texts(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(qcol(f.name)).alias(f.name) if isinstance(f.dataType, StringType) else qcol(f.name) for f in df.schema.fields])
+
+
+def mark_na_text(df: DataFrame) -> DataFrame:
+    """Write the text ``NA`` as ``\\NA``, so that it differs from a missing value (and ``\\NA`` with one more backslash)."""
+    return _texts(df, lambda c: F.when(c.rlike(r"^\\*NA$"), F.concat(F.lit("\\"), c)).otherwise(c))
+
+
+def unmark_na_text(df: DataFrame) -> DataFrame:
+    """Undo ``mark_na_text``."""
+    return _texts(df, lambda c: F.when(c.rlike(r"^\\+NA$"), F.regexp_replace(c, r"^\\", "")).otherwise(c))
+
+
+def scan_delimited_text(spark: SparkSession, path: str, sep: str = "\t", null_value: str | None = None, files: str | None = None,
+                        multi_line: bool = False) -> DataFrame:
+    """Every column as text; adds ``source_file`` from the scan.
+
+    ``files`` takes only files whose name matches, in all folders below ``path``.
+    Text with line breaks needs ``multi_line``, which reads each file in one task.
+    """
+    reader = spark.read.options(**TEXT_OPTIONS).option("sep", sep).option("inferSchema", False).option("multiLine", multi_line)
+    reader = reader.option("nullValue", "\u0000" if null_value is None else null_value)
+    if files is not None:
+        reader = reader.option("recursiveFileLookup", True).option("pathGlobFilter", files)
+    return reader.csv(path).withColumn("source_file", F.col("_metadata.file_path"))
 
 
 def bind_types(df: DataFrame, types: dict[str, str], only: bool = False) -> DataFrame:
@@ -56,9 +80,10 @@ def bind_types(df: DataFrame, types: dict[str, str], only: bool = False) -> Data
     return df.select(*out)
 
 
-def scan_tsv_typed(spark: SparkSession, path: str, types: dict[str, str], only: bool = False) -> DataFrame:
+def scan_tsv_typed(spark: SparkSession, path: str, types: dict[str, str], only: bool = False, **scan_options) -> DataFrame:
     """TSV with a header, ``NA`` as null, types bound by column name."""
-    return bind_types(scan_delimited_text(spark, path, "\t", "NA").drop("source_file"), types, only)
+    return unmark_na_text(bind_types(scan_delimited_text(spark, path, "\t", "NA", **scan_options), {"source_file": "c", **types}, only)).drop(
+        *(() if "source_file" in types else ("source_file",)))
 
 
 def scan_tsv_inferred(spark: SparkSession, path: str, text_cols: tuple[str, ...] = ()) -> DataFrame:
@@ -73,8 +98,18 @@ def scan_tsv_inferred(spark: SparkSession, path: str, text_cols: tuple[str, ...]
 
 def write_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """TSV with a header and ``NA`` for null; dates as yyyy-mm-dd."""
-    (df.write.mode(mode).option("sep", "\t").option("header", True).option("nullValue", "NA")
-     .option("emptyValue", "").option("dateFormat", "yyyy-MM-dd").options(**KEEP_BLANKS).csv(path))
+    mark_na_text(df).write.mode(mode).options(**TEXT_OPTIONS).option("sep", "\t").option("dateFormat", "yyyy-MM-dd").csv(path)
+
+
+def write_tsv_files(df: DataFrame, root: str) -> int:
+    """One TSV file for each value of ``PATH_COLUMN``, at that path below ``root``; how many.
+
+    A file is written by one task, so each must fit there, as metadata does.
+    """
+    staged = run_folder(df.sparkSession, "tsv_files")
+    texts = mark_na_text(df).repartition(PATH_COLUMN)
+    texts.write.partitionBy(PATH_COLUMN).options(**TEXT_OPTIONS).option("sep", "\t").option("dateFormat", "yyyy-MM-dd").csv(staged)
+    return publish(df.sparkSession, staged, root)
 
 
 def decimal_comma(df: DataFrame) -> DataFrame:
@@ -93,33 +128,28 @@ def decimal_comma(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-# Text that holds a separator, a quote or a line break is quoted, quotes inside doubled.
-CSV2_OPTIONS = {"sep": ";", "header": True, "nullValue": "NA", "quote": '"', "escape": '"', **KEEP_BLANKS}
-
-
 def write_csv2(df: DataFrame, path: str, partition_by: str) -> None:
     """``;``-delimited text with decimal commas and ``NA`` for null: one file, with a header, per ``partition_by`` value.
 
     The file lies in a folder named for the value, which is not repeated inside.
     """
-    (decimal_comma(df).repartition(qcol(partition_by)).sortWithinPartitions(*[qcol(c) for c in df.columns])
-     .write.mode("overwrite").partitionBy(partition_by).options(**CSV2_OPTIONS).csv(path))
+    (mark_na_text(decimal_comma(df)).repartition(qcol(partition_by)).sortWithinPartitions(*[qcol(c) for c in df.columns])
+     .write.mode("overwrite").partitionBy(partition_by).options(**TEXT_OPTIONS).option("sep", ";").csv(path))
 
 
 def scan_csv2(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read files written by ``write_csv2`` back as ``schema``, the folder's column included.
-
-    The text ``NA`` cannot be told from a missing value and reads as null.
-    """
+    """Read files written by ``write_csv2`` back as ``schema``, the folder's column included."""
     names = [f.name for f in schema.fields]
     as_text = StructType([StructField(c, StringType(), True) for c in names])
-    text = spark.read.schema(as_text).options(**CSV2_OPTIONS).option("multiLine", True).csv(path)
-    return bind_types(text, {f.name: f.dataType.simpleString() for f in schema.fields}).select(*names)
+    text = spark.read.schema(as_text).options(**TEXT_OPTIONS).option("sep", ";").option("multiLine", True).csv(path)
+    return bind_types(unmark_na_text(text), {f.name: f.dataType.simpleString() for f in schema.fields}).select(*names)
 
 
 def write_olink_export(lines: DataFrame, root: str, columns: tuple[str, ...] | None = None) -> None:
     """Protein lines as ``;``-delimited text, values as stored, ``NA`` for null, a header in every file.
 
+    Nothing is quoted: the values come from lines like these, so none holds a ``;`` or a line break.
+
     Files go to one folder per source file. Lines are brought together by source
     file first, so a file of normal size becomes one part; Spark divides a file
     that holds very many lines among several tasks.
@@ -137,4 +167,4 @@ def write_olink_export(lines: DataFrame, root: str, columns: tuple[str, ...] | N
 
 def scan_olink_export(spark: SparkSession, root: str) -> DataFrame:
     """Read an export written by ``write_olink_export`` back, every column as text, ``NA`` as null."""
-    return spark.read.option("sep", ";").option("header", True).option("nullValue", "NA").option("inferSchema", False).csv(root)
+    return spark.read.option("sep", ";").option("header", True).option("nullValue", "NA").option("quote", "\u0000").option("inferSchema", False).csv(root)

@@ -23,6 +23,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlake.session import run_folder
+from cohortlake.sources.publishing import PATH_COLUMN, path_below, publish
+
 # The decoders run in Python workers; ship this module's code with them, so
 # executors need only PyYAML, not an installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -136,21 +139,21 @@ def _yaml_text(obj) -> str:
 
 
 def write_yaml_documents(docs: DataFrame, root: str, path_col: str = "path", doc_col: str = "doc") -> DataFrame:
-    """Write each JSON document as one YAML file below ``root`` and return the files read back, ``(path, body)``.
+    """Write each JSON document as the YAML file ``<root>/<path>`` and return the files read back, ``(path, body)``.
 
-    Spark writes the files, so ``root`` may lie on any file system that the
-    session can write to, and a retried task leaves no half-written file. Each
-    file lies in a folder ``path=<path>``. A missing document gives an empty
-    file; of several documents with one path, the last in text order is kept.
+    A missing document gives an empty file; of several documents with one path, the
+    last in text order is kept.
     """
     def dump(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({"path": b[path_col], "value": [_yaml_text(json.loads(d)) if d is not None else "" for d in b[doc_col]]})
-
-    text = docs.select(path_col, doc_col).mapInPandas(dump, "path string, value string")
-    text.groupBy("path").agg(F.max("value").alias("value")).write.mode("overwrite").partitionBy("path").text(root)
-    stored = docs.sparkSession.read.schema("value string, path string").text(root, wholetext=True)
-    return stored.select("path", F.col("value").alias("body"))
+            yield pd.DataFrame({PATH_COLUMN: b[path_col], "value": [_yaml_text(json.loads(d)) if d is not None else "" for d in b[doc_col]]})
+
+    spark = docs.sparkSession
+    text = docs.select(path_col, doc_col).mapInPandas(dump, f"{PATH_COLUMN} string, value string")
+    staged = run_folder(spark, "yaml_files")
+    text.groupBy(PATH_COLUMN).agg(F.max("value").alias("value")).write.partitionBy(PATH_COLUMN).option("lineSep", "\n").text(staged)
+    publish(spark, staged, root)
+    return read_text_files(spark, root).select(path_below(root, F.col("path")).alias("path"), "body")
 
 
 def list_lake_files(spark: SparkSession, root: str, pattern: str = "index_") -> DataFrame:

@@ -109,6 +109,12 @@ def test_dataset_document_is_flat_and_stamped(spark):
     assert b["dataset.filename"] == "/lake/1_bronze/p1/r_*.tsv" and out[None]["analytics_platform"] is None
 
 
+def test_fields_with_one_name_are_listed(spark):
+    docs = spark.createDataFrame([(1, '{"PI": ["a", "b"], "PI1": "z", "e": {}, "n": null, "one": [{"x": 1}], "l": []}'), (2, None), (3, "{}")], "n int, doc string")
+    rows = d.flatten_document(docs, ["n"]).selectExpr("n", "key", "to_json(value) AS value").collect()
+    assert [tuple(r) for r in rows] == [(1, "PI1", '["a","z"]'), (1, "PI2", '"b"'), (1, "n", "null"), (1, "one", '{"x":1}')]
+
+
 def test_vardict_rows_one_per_alias(spark):
     # an invented variable dictionary with numbering gaps and the three alias shapes
     body = """dataset:

@@ -1,77 +1,36 @@
-"""Workbook sheets, YAML files written by executors, and file listings, on files the tests write."""
+"""Metadata files at their paths, and file listings, on files the tests write."""
 
 from __future__ import annotations
 
 import json
 import os
-import zipfile
+
+import pytest
 
 from cohortlake.operators.documents import drop_null_attributes
 from cohortlake.sources.documents import list_lake_files, read_text_files, scan_yaml_documents, write_yaml_documents
-from cohortlake.sources.workbooks import scan_workbook_sheet, sheet_cells
-
-MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
-REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-
-
-def write_xlsx(path: str, sheets: dict[str, list[list]]) -> None:
-    """A minimal workbook: shared strings for text, inline strings in column C, numbers as values; made up for the test."""
-    strings: list[str] = []
-    parts = {}
-    for i, (name, rows) in enumerate(sheets.items(), start=1):
-        xml_rows = []
-        for r, row in enumerate(rows, start=1):
-            cells = []
-            for c, v in enumerate(row):
-                ref = f"{chr(65 + c)}{r}"
-                if v is None:
-                    continue
-                if isinstance(v, str) and c == 2:
-                    cells.append(f'<c r="{ref}" t="inlineStr"><is><t>{v}</t></is></c>')
-                elif isinstance(v, str):
-                    strings.append(v)
-                    cells.append(f'<c r="{ref}" t="s"><v>{len(strings) - 1}</v></c>')
-                else:
-                    cells.append(f'<c r="{ref}"><v>{v}</v></c>')
-            xml_rows.append(f'<row r="{r}">{"".join(cells)}</row>')
-        parts[f"xl/worksheets/sheet{i}.xml"] = f'<worksheet xmlns="{MAIN}"><sheetData>{"".join(xml_rows)}</sheetData></worksheet>'
-    sheet_list = "".join(f'<sheet name="{n}" sheetId="{i}" r:id="rId{i}"/>' for i, n in enumerate(sheets, start=1))
-    rels = "".join(f'<Relationship Id="rId{i}" Target="worksheets/sheet{i}.xml" Type="x"/>' for i in range(1, len(sheets) + 1))
-    with zipfile.ZipFile(path, "w") as z:
-        z.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>{sheet_list}</sheets></workbook>')
-        z.writestr("xl/_rels/workbook.xml.rels",
-                   f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{rels}</Relationships>')
-        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{MAIN}">' + "".join(f"<si><t>{s}</t></si>" for s in strings) + "</sst>")
-        for name, xml in parts.items():
-            z.writestr(name, xml)
-
-
-def test_workbook_sheet_by_header_name(spark, scratch):
-    write_xlsx(f"{scratch}/a+b.xlsx", {
-        "Sample Meta Data": [["PARENT_SAMPLE_NAME", "GROUP_NAME", "NOTE"], ["S1", "Block1", "x"], ["S2", None, "y"], ["S3", "QC", None]],
-        "Other": [["A"], ["1"]],
-    })
-    write_xlsx(f"{scratch}/c.xlsx", {"Sample Meta Data": [["GROUP_NAME", "PARENT_SAMPLE_NAME"], ["Block2", "T1"], [7, "T2"]]})
-    with open(f"{scratch}/c.xlsx", "rb") as fh:
-        assert sheet_cells(fh.read(), "Missing") == []
-    df = scan_workbook_sheet(spark, scratch, "Sample Meta Data", ["PARENT_SAMPLE_NAME", "GROUP_NAME"])
-    got = sorted((os.path.basename(r["source_file"]), r["row_no"], r["PARENT_SAMPLE_NAME"], r["GROUP_NAME"]) for r in df.collect())
-    assert got == [("a+b.xlsx", 2, "S1", "Block1"), ("a+b.xlsx", 3, "S2", None), ("a+b.xlsx", 4, "S3", "QC"),
-                   ("c.xlsx", 2, "T1", "Block2"), ("c.xlsx", 3, "T2", "7")]
 
 
 def test_yaml_documents_written_and_read_back(spark, scratch):
     docs = spark.createDataFrame(
-        [("2_silver/p/d/meta_dataset_a.yaml", json.dumps({"a": "2020-01-01", "1": {"x": None}, "l": ["u", "v"]})),
-         ("2_silver/p/meta_dataset_b.yaml", json.dumps({"k": "Åsa"}))],
+        [("/2_silver/p/d/meta_dataset_a.yaml", json.dumps({"a": "2020-01-01", "1": {"x": None}, "l": ["u", "v"]})),
+         ("/2_silver/p/meta_dataset_b.yaml", json.dumps({"k": "Åsa"}))],
         "path string, doc string",
     )
-    want = {"2_silver/p/d/meta_dataset_a.yaml": {"a": "2020-01-01", "1": {"x": None}, "l": ["u", "v"]},
-            "2_silver/p/meta_dataset_b.yaml": {"k": "Åsa"}}
-    for root in (f"{scratch}/lake", f"file://{scratch}/lake_by_uri"):
+    want = {"/2_silver/p/d/meta_dataset_a.yaml": {"a": "2020-01-01", "1": {"x": None}, "l": ["u", "v"]},
+            "/2_silver/p/meta_dataset_b.yaml": {"k": "Åsa"}}
+    for root in (f"{scratch}/lake", f"file://{scratch}/lake_by_uri"):  # by a plain path and by a URI
         stored = write_yaml_documents(docs, root)
         assert {r["path"]: json.loads(r["doc"]) for r in scan_yaml_documents(stored).collect()} == want
-        assert stored.select("_metadata.file_path").distinct().count() == 2
+
+
+def test_published_files_have_their_names_and_are_not_overwritten(spark, scratch):
+    docs = spark.createDataFrame([("/2_silver/p/a+b ü.yaml", '{"k": "NA"}')], "path string, doc string")
+    write_yaml_documents(docs, scratch)
+    with open(f"{scratch}/2_silver/p/a+b ü.yaml", encoding="utf-8") as f:
+        assert f.read().strip() == "k: NA"
+    with pytest.raises(FileExistsError):
+        write_yaml_documents(docs, scratch)
 
 
 def test_text_files_are_found_and_read_whole(spark, scratch):

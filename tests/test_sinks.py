@@ -30,6 +30,14 @@ def test_tsv_round_trip_with_na_and_old_dates(spark, scratch):
     assert dict(inferred.dtypes)["code"] == "string" and dict(inferred.dtypes)["w"] == "double"
 
 
+def test_tsv_keeps_any_text(spark, scratch):
+    texts = ["NA", "\\NA", "\\\\NA", "", " a ", "a\tb", '"start', 'in "quotes"', '"both"', "back\\slash\\", "two\nlines", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, t string")
+    write_tsv(df, f"{scratch}/t.tsv")
+    back = scan_tsv_typed(spark, f"{scratch}/t.tsv", {"t": "c", "n": "int"}, multi_line=True)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
 def test_decimal_comma_for_numbers_only(spark):
     df = spark.createDataFrame([(3.0, 2.25, "1.5", 4)], "a double, b double, t string, i int")
     assert decimal_comma(df).first().asDict() == {"a": "3", "b": "2,25", "t": "1.5", "i": "4"}
@@ -73,6 +81,9 @@ def test_olink_export_round_trip(spark, scratch):
     write_olink_export(df, f"{scratch}/exp")
     back = scan_olink_export(spark, f"{scratch}/exp")
     assert sorted(tuple(r[c] for c in OLINK_TEXT_COLUMNS) for r in back.collect()) == sorted(tuple(v) for v in vals)
+    quoted = df.limit(1).withColumn("Assay", F.explode(F.array(F.lit('"start'), F.lit('"both"'), F.lit("back\\"))))
+    write_olink_export(quoted, f"{scratch}/quoted")
+    assert {r["Assay"] for r in scan_olink_export(spark, f"{scratch}/quoted").where("NPX = '3,25'").collect()} == {'"start', '"both"', "back\\"}
     lines = {r["line_no"]: r["line"] for r in olink_export_lines(df).collect()}
     assert [None if x == "NA" else x for x in lines[2].split(";")] == vals[1]
 
