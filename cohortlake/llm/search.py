@@ -148,7 +148,7 @@ def search(docs: DataFrame, queries: DataFrame, top: int = TOP, n_words: int | N
     n_blocks = 1 + asked.count() // QUERY_BLOCK_WORDS
     found = None
     for block in range(n_blocks):
-        rows = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)) == block).orderBy("query_id", "word").toPandas()
+        rows = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)) == block).orderBy("query_id", "word").toArrow().to_pandas()
         own = _answers(docs, rows, mean_length, top)
         found = own if found is None else found.union(own)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
