@@ -41,6 +41,8 @@ WORDS_PER_SHARD = 500_000
 TOKENS_PER_SHARD = 3_000_000
 #: Texts are taken apart in blocks of about so many bytes.
 BLOCK_BYTES = 2_000_000
+#: Counted keys that a task holds before it adds them up and passes them on.
+SUMMED_KEYS = 1_000_000
 
 #: What is stored of each shard of followers.
 FOLLOWER_FILES = ("low", "bits", "ones", "n_low", "followers", "backoffs", "codes")
@@ -285,7 +287,7 @@ def _summed(batches, columns: list[str]):
         keys.append(key)
         counts.append(count)
         size += len(key)
-        if size > 3_000_000:
+        if size > SUMMED_KEYS:
             yield from _merged(keys, counts, columns)
             keys, counts, size = [], [], 0
     if size:
