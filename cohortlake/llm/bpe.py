@@ -20,10 +20,12 @@ import struct
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import SparkContext
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 #: Pieces of a text that are encoded by themselves.
@@ -33,6 +35,8 @@ CACHED_PIECES = 400_000
 CACHED_CHARACTERS = 64
 #: Pairs of tokens whose compatibility a task keeps.
 CACHED_PAIRS = 400_000
+#: Texts whose tokens are held before they are passed on.
+TEXTS_AT_ONCE = 256
 
 
 def _byte_characters() -> dict[str, int]:
@@ -217,6 +221,27 @@ def encoded(text: Column, codec: SharedCodec) -> Column:
     return encode(text)
 
 
+def with_token_ids(docs: DataFrame, codec: SharedCodec, text: str = "text", ids: str = "token_ids") -> DataFrame:
+    """docs with the packed token ids of each text in place of the text; a null text has none.
+
+    Texts are encoded and passed on a few at a time, so that a task never holds the
+    tokens of a whole batch. An earlier column named ``ids`` is replaced.
+    """
+    docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != ids.lower()]).withColumn(text, F.col(text).cast("string"))
+    place = docs.columns.index(text)
+    schema = StructType([StructField(ids, BinaryType()) if i == place else f for i, f in enumerate(docs.schema.fields)])
+
+    def encode(batches):
+        own = codec.get()
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                packed = pa.array([own.encode(t.as_py() or "").tobytes() for t in part.column(place)], pa.binary())
+                yield pa.RecordBatch.from_arrays([packed if i == place else c for i, c in enumerate(part.columns)], schema.names)
+
+    return docs.mapInArrow(encode, schema)
+
+
 def decoded(ids: Column, codec: SharedCodec) -> Column:
     """The text of packed token ids; null gives an empty text."""
 
