@@ -15,9 +15,6 @@ from cohortlake.llm.common import broadcast_if_small, stored
 from cohortlake.llm.queries import QUALITY_THRESHOLD, quality_model
 from cohortlake.sources.lake_tables import read_table
 
-#: Holds the number of a row while a stage works on it.
-ROW = "row_number_"
-
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that resemble labelled documents of low quality."""
@@ -27,22 +24,24 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: that with the smallest doc_id, one without an id last."""
-    docs_by_row = _numbered(docs, "unique_rows")
-    groups = simhash.near_duplicates(_by_row(docs_by_row)).toDF(ROW, "fp", "group")
-    copies = stored(groups.where(F.col(ROW) != F.col("group")).select(ROW, "group"), "near_duplicates")
-    members = copies.union(copies.select("group", "group").distinct()).join(docs_by_row.select(ROW, "doc_id"), ROW)
+    row = _row_name(docs)
+    docs_by_row = _numbered(docs, row, "unique_rows")
+    groups = simhash.near_duplicates(_by_row(docs_by_row, row)).toDF(row, "fp", "group")
+    copies = stored(groups.where(F.col(row) != F.col("group")).select(row, "group"), "near_duplicates")
+    members = copies.union(copies.select("group", "group").distinct()).join(docs_by_row.select(row, "doc_id"), row)
     members = stored(members, "near_duplicate_ids")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW].alias("first")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))[row].alias("first")
     firsts = stored(members.groupBy("group").agg(first), "near_duplicate_firsts")
-    dropped = members.join(broadcast_if_small(firsts), "group").where(F.col(ROW) != F.col("first")).select(ROW)
-    return _without(docs_by_row, stored(dropped, "near_duplicate_rows"))
+    dropped = members.join(broadcast_if_small(firsts), "group").where(F.col(row) != F.col("first")).select(row)
+    return _without(docs_by_row, stored(dropped, "near_duplicate_rows"), row)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that share a passage with a benchmark item."""
-    docs_by_row = _numbered(docs, "benchmark_rows")
-    hits = decontamination.benchmark_hits(_by_row(docs_by_row), read_table(spark, tables_dir, "benchmark"))
-    return _without(docs_by_row, stored(hits.where("n_hit > 0").select(F.col("doc_id").alias(ROW)), "contaminated"))
+    row = _row_name(docs)
+    docs_by_row = _numbered(docs, row, "benchmark_rows")
+    hits = decontamination.benchmark_hits(_by_row(docs_by_row, row), read_table(spark, tables_dir, "benchmark"))
+    return _without(docs_by_row, stored(hits.where("n_hit > 0").select(F.col("doc_id").alias(row)), "contaminated"), row)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -53,24 +52,31 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def add_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add the token ids of each text, as packed little-endian unsigned 32-bit integers, in place of the text."""
-    codec = bpe.SharedCodec(spark.sparkContext, bpe.read_vocabulary())
-    tokens = docs.withColumn("text", bpe.encoded(F.col("text"), codec)).withColumnRenamed("text", "token_ids")
+    tokens = bpe.with_token_ids(docs, bpe.SharedCodec(spark.sparkContext, bpe.read_vocabulary()))
     return tokens.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
-def _numbered(docs: DataFrame, name: str) -> DataFrame:
+def _row_name(docs: DataFrame) -> str:
+    """A name for the number of a row that no column of the documents has."""
+    name = "row_number_"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
+def _numbered(docs: DataFrame, row: str, name: str) -> DataFrame:
     """The documents stored with a number for each row, as ids may be missing or repeat."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), name)
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), name)
 
 
-def _by_row(docs: DataFrame) -> DataFrame:
+def _by_row(docs: DataFrame, row: str) -> DataFrame:
     """The texts of numbered documents under their row numbers."""
-    return docs.select(F.col(ROW).alias("doc_id"), "text")
+    return docs.select(F.col(row).alias("doc_id"), "text")
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+def _without(docs: DataFrame, dropped: DataFrame, row: str) -> DataFrame:
     """Numbered documents whose row isn't in a stored list, without the numbers."""
-    return docs.join(broadcast_if_small(dropped), ROW, "left_anti").select([c for c in docs.columns if c != ROW])
+    return docs.join(broadcast_if_small(dropped), row, "left_anti").drop(row)
 
 
 STAGES = [
