@@ -1,14 +1,18 @@
-"""Document quality by nearest-neighbour voting in a latent space.
-
-A text is described by how often each kind of character follows each other kind
-and by how often a word follows itself. Weighted by inverse document frequency
-and projected on the leading singular vectors of labelled examples, texts written
-alike lie close together. Every document is compared with all examples, in
-blocks, and the labels of the nearest ones vote, weighted by cosine similarity.
+"""Document quality by nearest-neighbour voting in a latent space of words.
+
+A text is described by its words, weighted by tf-idf and hashed to a fixed width. How
+often kinds of characters follow each other, and how many words and lines come back
+soon, are further terms. Projected on the leading singular vectors of labelled
+examples, texts written alike lie close together. Every document is compared with all
+examples, in blocks, and the labels of the nearest ones vote, weighted by cosine
+similarity.
 """
 
 from __future__ import annotations
 
+import zlib
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from operator import eq
 
@@ -21,18 +25,23 @@ from cohortlake.llm.common import text_of
 
 #: Labelled documents that the model is fitted on and that vote; this bounds what is broadcast.
 MAX_EXAMPLES = 4000
-DIMENSIONS = 32
+DIMENSIONS = 64
 NEIGHBOURS = 15
 #: Similarities are raised to this power before they weigh a vote.
 SHARPNESS = 8
-#: How much more one repeated word counts than one pair of characters.
-REPEAT_WEIGHT = 8
 BLOCK = 1024
 
 #: Characters of one kind; all others, letters with accents included, are of kind 0.
 KINDS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "\n", " \t\r\v\f", ".,;:", "!?", "|/\\_", "\"'()-", "<>{}[]=", "#$%&*@^~`+")
 N_KINDS = len(KINDS) + 1
-N_TERMS = N_KINDS * N_KINDS + 1
+N_PAIRS = N_KINDS * N_KINDS
+#: A word counts as repeated if it is the same as one so many places before it.
+REPEAT_DISTANCES = (1, 2, 3, 4)
+N_REPEATS = len(REPEAT_DISTANCES) + 2
+N_WORDS = 1 << 14
+N_TERMS = N_PAIRS + N_REPEATS + N_WORDS
+#: Where each part of the terms ends, and how much it weighs against the others.
+PARTS = ((0, N_PAIRS, 0.7), (N_PAIRS, N_PAIRS + N_REPEATS, 1.0), (N_PAIRS + N_REPEATS, N_TERMS, 1.0))
 
 
 def _kind_table() -> bytes:
@@ -46,19 +55,22 @@ def _kind_table() -> bytes:
 _KIND_OF_BYTE = _kind_table()
 
 
-def term_counts(text: str) -> np.ndarray:
-    """How often each pair of character kinds occurs, and last how often a word repeats the one before it."""
-    counts = np.zeros(N_TERMS, np.float32)
+def terms(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the terms in a text and how much there is of each: root shares within each part."""
     kinds = np.frombuffer(text.encode("utf-8", "replace").translate(_KIND_OF_BYTE), np.uint8)
-    if len(kinds) > 1:
-        counts[:-1] = np.bincount(kinds[:-1] * np.uint8(N_KINDS) + kinds[1:], minlength=N_TERMS - 1)
-    words = text.split()
-    counts[-1] = REPEAT_WEIGHT * sum(map(eq, words, words[1:]))
-    return counts
+    pairs = np.bincount(kinds[:-1] * np.uint8(N_KINDS) + kinds[1:], minlength=N_PAIRS) if len(kinds) > 1 else np.zeros(N_PAIRS)
+    words = text.lower().split()
+    lines = [line for line in text.split("\n") if line]
+    repeats = [sum(map(eq, words, words[d:])) / max(1, len(words)) for d in REPEAT_DISTANCES] + [1 - len(set(lines)) / max(1, len(lines))]
+    hashed = Counter([zlib.crc32(w.encode("utf-8", "replace")) % N_WORDS for w in words])
+    found = np.flatnonzero(pairs)
+    numbers = np.concatenate([found, np.arange(N_PAIRS, N_PAIRS + N_REPEATS), np.fromiter(hashed, np.int64, len(hashed)) + N_PAIRS + N_REPEATS])
+    shares = np.concatenate([pairs[found] / max(1, pairs.sum()), repeats, [max(0.0, 1 - sum(repeats))], np.fromiter(hashed.values(), float, len(hashed)) / max(1, len(words))])
+    return numbers.astype(np.int32), np.sqrt(shares).astype(np.float32)
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+    return rows / np.maximum(np.linalg.norm(rows, axis=-1, keepdims=True), 1e-9)
 
 
 @dataclass
@@ -70,18 +82,26 @@ class NeighbourModel:
     vectors: np.ndarray
     labels: np.ndarray
 
-    def project(self, counts: np.ndarray) -> np.ndarray:
-        shares = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
-        return _unit(_unit(shares * self.idf) @ self.basis)
+    def weighted(self, numbers: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """The terms of a text weighted by inverse document frequency, each part scaled to its weight."""
+        values = shares * self.idf[numbers]
+        for start, end, weight in PARTS:
+            own = (numbers >= start) & (numbers < end)
+            values[own] *= weight / max(1e-9, float(np.linalg.norm(values[own])))
+        return values
+
+    def project(self, texts_terms: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        rows = [self.weighted(numbers, shares) @ self.basis[numbers] for numbers, shares in texts_terms]
+        return _unit(np.array(rows, np.float32).reshape(-1, self.basis.shape[1]))
 
-    def score(self, counts: np.ndarray) -> np.ndarray:
+    def score(self, texts_terms: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """Share of label 1 among the nearest examples; over all examples if a text resembles none."""
         if not len(self.labels):
-            return np.ones(len(counts))
+            return np.ones(len(texts_terms))
         k = min(NEIGHBOURS, len(self.labels))
-        scores = np.full(len(counts), self.labels.mean(), np.float64)
-        for start in range(0, len(counts), BLOCK):
-            cosines = self.project(counts[start : start + BLOCK]) @ self.vectors.T
+        scores = np.full(len(texts_terms), self.labels.mean(), np.float64)
+        for start in range(0, len(texts_terms), BLOCK):
+            cosines = self.project(texts_terms[start : start + BLOCK]) @ self.vectors.T
             nearest = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
             votes = np.take_along_axis(cosines, nearest, 1).clip(0, 1).astype(np.float64) ** SHARPNESS
             total = votes.sum(axis=1)
@@ -91,15 +111,32 @@ class NeighbourModel:
         return scores.clip(0, 1)
 
 
-def fit_neighbours(counts: np.ndarray, labels: np.ndarray) -> NeighbourModel:
-    """A model from the term counts and 0/1 labels of the examples."""
-    counts = np.asarray(counts, np.float32).reshape(-1, N_TERMS)
-    idf = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
-    model = NeighbourModel(idf, np.eye(N_TERMS, dtype=np.float32), np.zeros((0, N_TERMS), np.float32), np.asarray(labels, np.float32))
-    if len(counts):
-        _, _, axes = np.linalg.svd(model.project(counts), full_matrices=False)
-        model.basis = np.ascontiguousarray(axes[:DIMENSIONS].T)
-        model.vectors = model.project(counts)
+def _leading_directions(rows: list[tuple[np.ndarray, np.ndarray]], n: int) -> np.ndarray:
+    """The leading right singular vectors of sparse rows, by subspace iteration from a fixed start."""
+    starts = np.cumsum([0, *(len(numbers) for numbers, _ in rows)])[:-1]
+    numbers, values = (np.concatenate(x) for x in zip(*rows))
+    sizes = np.diff(np.append(starts, len(numbers)))
+    basis = np.random.default_rng(0).standard_normal((N_TERMS, n)).astype(np.float32)
+    for _ in range(4):
+        image = np.stack([values[a:a + m] @ basis[numbers[a:a + m]] for a, m in zip(starts, sizes)])
+        image, _ = np.linalg.qr(image)
+        basis = np.zeros((N_TERMS, image.shape[1]), np.float32)
+        for (own, shares), row in zip(rows, image):
+            basis[own] += shares[:, None] * row
+        basis, _ = np.linalg.qr(basis)
+    return np.ascontiguousarray(basis, np.float32)
+
+
+def fit_neighbours(examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> NeighbourModel:
+    """A model from the terms and 0/1 labels of the examples."""
+    n_with = np.zeros(N_TERMS)
+    for numbers, shares in examples:
+        n_with[numbers[shares > 0]] += 1
+    idf = (np.log((1 + len(examples)) / (1 + n_with)) + 1).astype(np.float32)
+    model = NeighbourModel(idf, np.zeros((N_TERMS, 1), np.float32), np.zeros((0, 1), np.float32), np.asarray(labels, np.float32))
+    if len(examples):
+        model.basis = _leading_directions([(numbers, model.weighted(numbers, shares)) for numbers, shares in examples], min(DIMENSIONS, len(examples)))
+        model.vectors = model.project(examples)
     return model
 
 
@@ -114,20 +151,21 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EX
 
     def describe(batches):
         for batch in batches:
-            yield pd.DataFrame({"terms": [term_counts(t).tolist() for t in batch["text"]], "quality": batch["quality"]})
+            found = [terms(t) for t in batch["text"]]
+            yield pd.DataFrame({"numbers": [n.tobytes() for n, _ in found], "shares": [s.tobytes() for _, s in found], "quality": batch["quality"]})
 
-    rows = sample.mapInPandas(describe, "terms array<float>, quality int").limit(max_examples).collect()
-    rows.sort(key=lambda r: (r.quality, r.terms))
-    return fit_neighbours(np.array([r.terms for r in rows], np.float32), np.array([r.quality for r in rows]))
+    table = sample.mapInPandas(describe, "numbers binary, shares binary, quality int").limit(max_examples).toArrow().to_pylist()
+    table.sort(key=lambda r: (r["quality"], r["numbers"], r["shares"]))
+    return fit_neighbours([(np.frombuffer(r["numbers"], np.int32), np.frombuffer(r["shares"], np.float32)) for r in table], np.array([r["quality"] for r in table]))
 
 
 def quality_score(model: NeighbourModel, text: Column, spark) -> Column:
-    """Quality of a text from 0 to 1. A null or empty text gets the mean label; without any examples all get 1."""
+    """Quality of a text from 0 to 1. A null or empty text resembles only other short ones; without any examples all get 1."""
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        counts = np.array([term_counts(t or "") for t in texts], np.float32).reshape(-1, N_TERMS)
-        return pd.Series(shared.value.score(counts))
+        parts = [shared.value.score([terms(t or "") for t in texts[i:i + BLOCK]]) for i in range(0, len(texts), BLOCK)]
+        return pd.Series(np.concatenate(parts) if parts else [], dtype=float)
 
     return score(text)
