@@ -22,9 +22,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, run_folder(df.sparkSession, name))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table for broadcasting if it has at most ``max_rows`` rows; otherwise Spark shuffles the join."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, items: str | None = None) -> DataFrame:
+    """Mark a stored table for broadcasting if it has at most ``max_rows`` rows; otherwise Spark shuffles the join.
+
+    With ``items``, an array column, its items are counted instead of the rows.
+    """
+    n = df.count() if items is None else df.agg(F.coalesce(F.sum(F.size(items)), F.lit(0))).first()[0]
+    return F.broadcast(df) if n <= max_rows else df
 
 
 def shuffle_partitions(df: DataFrame) -> int:

@@ -24,6 +24,8 @@ WINDOW = 35
 GRAM = 18
 #: Shards of more places are divided further, run by run, so that none outgrows a task.
 SHARD_PLACES = 1000
+#: Keys, places or spans that are sent whole to every executor. A corpus has many of them, and the driver builds several such tables in a run.
+BROADCAST_ITEMS = 250_000
 
 _BASE = 0x9E3779B97F4A7C15
 _UNBASE = pow(_BASE, -1, 1 << 64)
@@ -154,7 +156,7 @@ def _words_of_places(texts: DataFrame, wanted: DataFrame) -> DataFrame:
                 rows += [(p["key"], p["run"], p["large"], b" ".join(words[p["first"] : p["first"] + p["n"]])) for p in places]
             yield pd.DataFrame(rows, columns=["key", "run", "large", "words"])
 
-    return texts.join(broadcast_if_small(wanted), "doc").select("text", "places").mapInPandas(cut, "key long, run long, large boolean, words binary").dropDuplicates(["key", "run"])
+    return texts.join(broadcast_if_small(wanted, BROADCAST_ITEMS, "places"), "doc").select("text", "places").mapInPandas(cut, "key long, run long, large boolean, words binary").dropDuplicates(["key", "run"])
 
 
 def _match_shards(shards: DataFrame) -> DataFrame:
@@ -196,11 +198,11 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     """(doc, spans) for texts (doc, text) with passages that occur again; texts that repeat have the same doc."""
     places = stored(_file_places(texts), "repeat_places")
     several = stored(places.groupBy("key").count().where("count > 1").select("key"), "repeat_keys")
-    places = stored(places.join(broadcast_if_small(several), "key"), "repeat_candidates")
+    places = stored(places.join(broadcast_if_small(several, BROADCAST_ITEMS), "key"), "repeat_candidates")
     runs = places.groupBy("key", "run").agg(F.count("*").alias("times"), F.min(F.struct("doc", "first", "n")).alias("place"))
     runs = stored(runs, "repeat_runs")
     kinds = stored(runs.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1"), "repeat_shards")
-    wanted = runs.join(broadcast_if_small(kinds), "key").groupBy(F.col("place.doc").alias("doc")).agg(
+    wanted = runs.join(broadcast_if_small(kinds, BROADCAST_ITEMS), "key").groupBy(F.col("place.doc").alias("doc")).agg(
         F.collect_list(F.struct("key", "run", (F.col("kinds") > SHARD_PLACES).alias("large"), "place.first", "place.n")).alias("places"))
     words = stored(_words_of_places(texts, stored(wanted, "repeat_wanted")), "repeat_words")
     whole = runs.where("times > 1").select("key", "run", F.lit(0).alias("start"), F.col("place.n").alias("end"))
@@ -233,4 +235,4 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode("utf-8", "replace")))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
-    return texts.join(broadcast_if_small(spans), "doc", "left").select("doc_id", remove("text", "spans").alias("r")).select("doc_id", "r.*")
+    return texts.join(broadcast_if_small(spans, BROADCAST_ITEMS, "spans"), "doc", "left").select("doc_id", remove("text", "spans").alias("r")).select("doc_id", "r.*")
