@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.columns import bronze_path, clean_text, parse_decimal, parse_int
 from cohortlake.operators.ordinal import ordinal
+from cohortlake.sources.lake_tables import brought_together
 
 OLINK_TEXT_COLUMNS = (
     "SampleID", "Index", "OlinkID", "UniProt", "Assay", "MissingFreq", "Panel", "Panel_Version", "PlateID",
@@ -90,11 +91,17 @@ def study_ids(olink_rows: DataFrame, metabolon_samples: DataFrame) -> DataFrame:
 
 
 def matrix_long(cells: DataFrame) -> DataFrame:
-    """The three matrix sheets side by side: one row per (file, sample, analyte) present in any sheet."""
+    """The three matrix sheets side by side: one row per (file, sample, analyte) present in any sheet.
+
+    The sheets of a file are stored one after another, so their cells are brought
+    together first: few could be joined within an input split.
+    """
+    key = ["source_file", "PARENT_SAMPLE_NAME", "CHEM_ID"]
     aggs = [F.max(F.when(F.col("sheet") == name, F.col("value"))).alias(col) for name, col in METABOLON_SHEETS.items()]
     return (
-        cells.filter(F.col("sheet").isin(list(METABOLON_SHEETS)))
-        .groupBy("source_file", "PARENT_SAMPLE_NAME", "CHEM_ID")
+        brought_together(cells, *key)
+        .filter(F.col("sheet").isin(list(METABOLON_SHEETS)))
+        .groupBy(*key)
         .agg(*aggs)
     )
 
