@@ -37,8 +37,12 @@ def is_control(sample_id: str | Column = "SampleID") -> Column:
 
 
 def olink_lines(rows: DataFrame) -> DataFrame:
-    """Distinct ``(source_file, line_no)`` lines; copies of a line count once."""
-    return rows.dropDuplicates(["source_file", "line_no"])
+    """Distinct ``(source_file, line_no)`` lines; copies of a line count once.
+
+    Copies are rare, so lines are brought together before they are compared: looking
+    for copies in each input split first would hold and sort whole splits in memory.
+    """
+    return brought_together(rows, "source_file", "line_no").dropDuplicates(["source_file", "line_no"])
 
 
 def olink_typed(rows: DataFrame) -> DataFrame:
