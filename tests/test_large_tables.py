@@ -6,7 +6,7 @@ from itertools import takewhile
 
 import pytest
 
-from cohortlake.plans import assay_jobs
+from cohortlake.plans import assay_jobs, gold_jobs
 
 
 def _compared_in_splits(df, table):
@@ -20,6 +20,7 @@ def _compared_in_splits(df, table):
     (assay_jobs.metabolon_matrix_long, "metabolon_cells"),
     (assay_jobs.olink_qc_summary, "olink_rows"),
     (assay_jobs.cohort_olink_values, "olink_rows"),
+    (gold_jobs.curate_analyte_catalog, "olink_rows"),
 ])
 def test_no_input_split_is_held_whole(spark, tables_dir, job, table):
     assert _compared_in_splits(job(spark, tables_dir), table) == [False]
