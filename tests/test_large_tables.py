@@ -21,6 +21,7 @@ def _compared_in_splits(df, table):
     (assay_jobs.olink_qc_summary, "olink_rows"),
     (assay_jobs.cohort_olink_values, "olink_rows"),
     (gold_jobs.curate_analyte_catalog, "olink_rows"),
+    (gold_jobs.gold_documents, "olink_rows"),
 ])
 def test_no_input_split_is_held_whole(spark, tables_dir, job, table):
     assert _compared_in_splits(job(spark, tables_dir), table) == [False]
