@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.columns import bronze_path, clean_text, parse_decimal, parse_int
 from cohortlake.operators.ordinal import ordinal
-from cohortlake.sources.lake_tables import brought_together
+from cohortlake.sources.lake_tables import ROWS_PER_TASK, brought_together
 
 OLINK_TEXT_COLUMNS = (
     "SampleID", "Index", "OlinkID", "UniProt", "Assay", "MissingFreq", "Panel", "Panel_Version", "PlateID",
@@ -36,13 +36,19 @@ def is_control(sample_id: str | Column = "SampleID") -> Column:
     return c.startswith(CONTROL_PREFIX)
 
 
-def olink_lines(rows: DataFrame) -> DataFrame:
+def olink_lines(rows: DataFrame, by_file: bool = False) -> DataFrame:
     """Distinct ``(source_file, line_no)`` lines; copies of a line count once.
 
     Copies are rare, so lines are brought together before they are compared: looking
     for copies in each input split first would hold and sort whole splits in memory.
+    With ``by_file`` each file's lines come out together and in order, in one task for
+    every ``ROWS_PER_TASK`` of them.
     """
-    return brought_together(rows, "source_file", "line_no").dropDuplicates(["source_file", "line_no"])
+    if not by_file:
+        return brought_together(rows, "source_file", "line_no").dropDuplicates(["source_file", "line_no"])
+    n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = rows.withColumn("_part", F.floor(F.col("line_no") / ROWS_PER_TASK)).repartitionByRange(n_ranges, "source_file", "_part")
+    return parts.dropDuplicates(["source_file", "_part", "line_no"]).sortWithinPartitions("source_file", "_part", "line_no").drop("_part")
 
 
 def olink_typed(rows: DataFrame) -> DataFrame:

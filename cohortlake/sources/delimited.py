@@ -150,16 +150,13 @@ def write_olink_export(lines: DataFrame, root: str, columns: tuple[str, ...] | N
 
     Nothing is quoted: the values come from lines like these, so none holds a ``;`` or a line break.
 
-    Files go to one folder per source file. Lines are brought together by source
-    file first, so a file of normal size becomes one part; Spark divides a file
-    that holds very many lines among several tasks.
+    Files go to one folder per source file, copies of a line once. A file of normal
+    size becomes one part; one that holds very many lines is divided among several tasks.
     """
-    from cohortlake.operators.assays import OLINK_TEXT_COLUMNS
+    from cohortlake.operators.assays import OLINK_TEXT_COLUMNS, olink_lines
 
     cols = list(columns or OLINK_TEXT_COLUMNS)
-    (lines.select("source_file", "line_no", *cols)
-     .hint("rebalance", F.col("source_file"))
-     .sortWithinPartitions("source_file", "line_no")
+    (olink_lines(lines.select("source_file", "line_no", *cols), by_file=True)
      .write.mode("overwrite").partitionBy("source_file")
      .option("sep", ";").option("header", True).option("nullValue", "NA").option("quote", "\u0000").options(**KEEP_BLANKS)
      .csv(root))

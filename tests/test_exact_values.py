@@ -88,3 +88,10 @@ def test_deletion_stopped_between_writes_can_be_repeated(spark, scratch, monkeyp
         idx.load_documents(docs, f"{scratch}/i", settings)
     idx.delete_by_query(spark, f"{scratch}/i", idx.field("a", "int") == 2)
     assert [r[0] for r in idx.read_indices(spark, f"{scratch}/i").select(idx.field("a", "int")).collect()] == [1]
+
+
+def test_export_writes_copies_of_a_line_once(spark, scratch):
+    lines = spark.createDataFrame([(f"f{i % 3}.csv", i, "7") for i in range(60)], "source_file string, line_no long, NPX string")
+    write_olink_export(lines.union(lines).repartition(6), f"{scratch}/x", ("NPX",))
+    assert scan_olink_export(spark, f"{scratch}/x").count() == 60
+    assert len(glob.glob(f"{scratch}/x/*/part-*.csv")) == 3
