@@ -18,7 +18,7 @@ from cohortlake.streaming.batches import read_table_stream
 CURRENT_COLUMNS = ("pat_code", "subject_id", "delproj", "pdatum", "q_date", "weight", "height", "source_file", "line_no")
 
 
-def run_register_stream(spark: SparkSession, tables_dir: str, root: str, checkpoint: str, files_per_batch: int = 1,
+def run_register_stream(spark: SparkSession, tables_dir: str, root: str, checkpoint: str, files_per_batch: int | None = None,
                 table_name: str = "register_rows") -> None:
     """Process every delivery file now in ``source`` into the current register at ``root``, then stop."""
 
