@@ -39,7 +39,7 @@ def append_new_lines(batch: DataFrame, table: str) -> None:
     typed.write.mode("append").partitionBy("source_file").parquet(table)
 
 
-def run_olink_stream(spark: SparkSession, tables_dir: str, root: str, checkpoint: str, files_per_batch: int = 1,
+def run_olink_stream(spark: SparkSession, tables_dir: str, root: str, checkpoint: str, files_per_batch: int | None = None,
                 table_name: str = "olink_rows") -> None:
     """Ingest every export file now in ``source`` into ``<root>/typed``, then stop."""
     table = f"{root}/typed"

@@ -26,7 +26,7 @@ def test_olink_stream_equals_typed_values(spark, tables_dir):
     assert rows_of_spark(streamed, cols) == rows_of_spark(batch, cols)
 
 
-@pytest.mark.parametrize("run, table", [(register_stream.run_register_stream, "register_rows")])
+@pytest.mark.parametrize("run, table", [(register_stream.run_register_stream, "register_rows"), (olink_stream.run_olink_stream, "olink_rows")])
 def test_small_files_that_wait_are_one_batch(spark, tables_dir, scratch, run, table):
     read_table(spark, tables_dir, table).limit(60).repartition(3).write.parquet(f"{scratch}/{table}.parquet")
     run(spark, scratch, f"{scratch}/out", f"{scratch}/checkpoint")
