@@ -87,7 +87,7 @@ def export_olink_csv2(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cohortlake.sources.delimited import scan_olink_export, write_olink_export
 
     root = f"{run_folder(spark, 'olink_export')}/export"
-    write_olink_export(Lake(spark, tables_dir).olink_rows, root)
+    write_olink_export(assays.olink_lines(Lake(spark, tables_dir).olink_rows, by_file=True), root, by_file=True)
     back = scan_olink_export(spark, root)
     parts = [F.coalesce(F.col(f"`{c}`"), F.lit("NA")) for c in assays.OLINK_TEXT_COLUMNS]
     return back.select("source_file", F.col("line_no").cast("long").alias("line_no"), F.concat_ws(";", *parts).alias("line"))

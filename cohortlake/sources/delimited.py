@@ -145,19 +145,22 @@ def scan_csv2(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return bind_types(unmark_na_text(text), {f.name: f.dataType.simpleString() for f in schema.fields}).select(*names)
 
 
-def write_olink_export(lines: DataFrame, root: str, columns: tuple[str, ...] | None = None) -> None:
+def write_olink_export(lines: DataFrame, root: str, columns: tuple[str, ...] | None = None, by_file: bool = False) -> None:
     """Protein lines as ``;``-delimited text, values as stored, ``NA`` for null, a header in every file.
 
     Nothing is quoted: the values come from lines like these, so none holds a ``;`` or a line break.
 
-    Files go to one folder per source file, copies of a line once. A file of normal
-    size becomes one part; one that holds very many lines is divided among several tasks.
+    Files go to one folder per source file. A file of normal size becomes one part; one
+    that holds very many lines is divided among several tasks. Lines that come ``by_file``,
+    together and in order, are written as they are.
     """
-    from cohortlake.operators.assays import OLINK_TEXT_COLUMNS, olink_lines
+    from cohortlake.operators.assays import OLINK_TEXT_COLUMNS
 
     cols = list(columns or OLINK_TEXT_COLUMNS)
-    (olink_lines(lines.select("source_file", "line_no", *cols), by_file=True)
-     .write.mode("overwrite").partitionBy("source_file")
+    lines = lines.select("source_file", "line_no", *cols)
+    if not by_file:
+        lines = lines.hint("rebalance", F.col("source_file")).sortWithinPartitions("source_file", "line_no")
+    (lines.write.mode("overwrite").partitionBy("source_file")
      .option("sep", ";").option("header", True).option("nullValue", "NA").option("quote", "\u0000").options(**KEEP_BLANKS)
      .csv(root))
 

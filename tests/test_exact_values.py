@@ -11,6 +11,7 @@ from cohortlake.functions.columns import double_code_text, parse_decimal
 from cohortlake.operators import indices as idx
 from cohortlake.operators.documents import dataset_documents
 from cohortlake.operators.tables import cast_to_text
+from cohortlake.operators.assays import olink_lines
 from cohortlake.plans.register_jobs import merge_register
 from cohortlake.sources.delimited import scan_olink_export, write_olink_export
 from cohortlake.sources.documents import decode_yaml
@@ -92,6 +93,6 @@ def test_deletion_stopped_between_writes_can_be_repeated(spark, scratch, monkeyp
 
 def test_export_writes_copies_of_a_line_once(spark, scratch):
     lines = spark.createDataFrame([(f"f{i % 3}.csv", i, "7") for i in range(60)], "source_file string, line_no long, NPX string")
-    write_olink_export(lines.union(lines).repartition(6), f"{scratch}/x", ("NPX",))
+    write_olink_export(olink_lines(lines.union(lines).repartition(6), by_file=True), f"{scratch}/x", ("NPX",), by_file=True)
     assert scan_olink_export(spark, f"{scratch}/x").count() == 60
     assert len(glob.glob(f"{scratch}/x/*/part-*.csv")) == 3
