@@ -43,6 +43,10 @@ TOKENS_PER_SHARD = 3_000_000
 BLOCK_BYTES = 2_000_000
 #: Counted keys that a task holds before it adds them up and passes them on.
 SUMMED_KEYS = 1_000_000
+#: Contexts that come so often in a block have all their words looked up together.
+OFTEN = 32
+#: Followers whose probabilities are worked out at once.
+WEIGHED_KEYS = 500_000
 
 #: What is stored of each shard of followers.
 FOLLOWER_FILES = ("low", "bits", "ones", "n_low", "followers", "backoffs", "codes")
@@ -200,13 +204,22 @@ class NgramModel:
             repeats = np.diff(np.append(first, len(own)))
             low, end = np.repeat(pointers[own[first]], repeats), np.repeat(pointers[own[first] + 1], repeats)
             high, wanted = end.copy(), words[seen]
-            active = np.flatnonzero(low < high)
+            # the last follower that isn't greater: for contexts that come often all their words at once, for the others
+            # step by step; where there is only one follower, nothing is left to search
+            for a in np.flatnonzero((repeats >= OFTEN) & (end[first] - low[first] > 1)):
+                part_of = slice(first[a], first[a] + repeats[a])
+                start, stop = low[first[a]], end[first[a]]
+                place = np.searchsorted(followers[start:stop], wanted[part_of].astype(followers.dtype), "right")
+                low[part_of] = start + np.maximum(place - 1, 0)
+                high[part_of] = start
+            active = np.flatnonzero(high - low > 1)
             while len(active):
-                middle = (low[active] + high[active]) // 2
-                less = followers[middle] < wanted[active]
-                low[active] = np.where(less, middle + 1, low[active])
-                high[active] = np.where(less, high[active], middle)
-                active = active[low[active] < high[active]]
+                below, above = low[active], high[active]
+                middle = (below + above) // 2
+                up = followers[middle] <= wanted[active]
+                low[active] = below = np.where(up, middle, below)
+                high[active] = above = np.where(up, above, middle)
+                active = active[above - below > 1]
             found = low < end
             found[found] = followers[low[found]] == wanted[found]
             out[seen] -= backoffs[own] / CODES_PER_TEN
@@ -229,7 +242,7 @@ class NgramModel:
 
     def _in_order(self, level: Followers, contexts: np.ndarray, words: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """As ``following``, for contexts in any order."""
-        order = np.argsort(contexts, kind="stable")
+        order = np.argsort(contexts)
         out, numbers = np.empty(len(words)), np.empty(len(words), np.int64)
         out[order], numbers[order] = self.following(level, contexts[order], words[order], lower[order])
         return out, numbers
@@ -275,12 +288,12 @@ def _save(path: str, values: np.ndarray) -> None:
 def _load(path: str) -> np.ndarray:
     system, name = _open(path)
     if isinstance(system, fs.LocalFileSystem):
-        return np.load(name, mmap_mode="r")
+        return np.asarray(np.load(name, mmap_mode="r"))
     with system.open_input_file(name) as f:
         return np.load(io.BytesIO(f.read()))
 
 
-def _summed(batches, columns: list[str]):
+def _summed(batches):
     """Counts of equal keys in one task, added up in memory now and then."""
     keys, counts, size = [], [], 0
     for key, count in batches:
@@ -288,17 +301,43 @@ def _summed(batches, columns: list[str]):
         counts.append(count)
         size += len(key)
         if size > SUMMED_KEYS:
-            yield from _merged(keys, counts, columns)
+            yield _merged(keys, counts)
             keys, counts, size = [], [], 0
     if size:
-        yield from _merged(keys, counts, columns)
+        yield _merged(keys, counts)
 
 
-def _merged(keys, counts, columns):
-    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    total = np.bincount(place, np.concatenate(counts)).astype(np.int64)
-    for i in range(0, len(distinct), 500_000):
-        yield pd.DataFrame({columns[0]: distinct[i : i + 500_000].view(np.int64), columns[1]: total[i : i + 500_000]})
+def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order and the sum of each one's counts."""
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    starts = np.flatnonzero(new)
+    return keys[starts], np.add.reduceat(counts, starts) if len(starts) else counts
+
+
+def _merged_once(parts) -> tuple[np.ndarray, np.ndarray]:
+    """The same for all parts together; equal keys are added up whenever many have come, however often they come."""
+    keys, counts, size, distinct = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0, 0
+    for key, count in parts:
+        keys.append(key)
+        counts.append(count)
+        size += len(key)
+        if size > 2 * distinct + 4 * SUMMED_KEYS:
+            key, count = _merged(keys, counts)
+            keys, counts, size, distinct = [key], [count], len(key), len(key)
+    return _merged(keys, counts)
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Small numbers with their first bytes side by side, then their second ones, and so on, which Spark compresses well."""
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -309,7 +348,9 @@ def _count_words(texts: DataFrame) -> DataFrame:
                 for hashes, lengths in hashed_blocks(batch["text"]):
                     yield np.unique(np.concatenate([hashes, np.full(len(lengths), START)]), return_counts=True)
 
-        yield from _summed(each(), ["hash", "n"])
+        for hashes, n in _summed(each()):
+            for i in range(0, len(hashes), 500_000):
+                yield pd.DataFrame({"hash": hashes[i : i + 500_000].view(np.int64), "n": n[i : i + 500_000]})
 
     return texts.mapInPandas(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
@@ -333,10 +374,11 @@ def _write_words(words: DataFrame, folder: str) -> list:
     return sorted(words.withColumn("shard", shard).groupBy("shard").applyInPandas(write, "shard int, size long, first long").collect())
 
 
-def _count_followers(texts: DataFrame, model: NgramModel, name: str, word_bits: int) -> DataFrame:
-    """(key, n): how often each word follows each word ("pairs") or pair ("triples") in parts of the texts.
+def _count_followers(texts: DataFrame, model: NgramModel, name: str, word_bits: int, width: int) -> DataFrame:
+    """(shard, gaps, n): how often each word follows each word ("pairs") or pair ("triples") in parts of the texts.
 
-    A key holds the context, then the word.
+    A key holds the context, then the word. The keys of a part and shard, ``width`` contexts
+    in a row, are one row: packed, they take half the room of a row for each.
     """
     def count(batches):
         def each():
@@ -351,9 +393,13 @@ def _count_followers(texts: DataFrame, model: NgramModel, name: str, word_bits:
                     seen = context >= 0
                     yield np.unique((context[seen] << word_bits) | ids[seen], return_counts=True)
 
-        yield from _summed(each(), ["key", "n"])
+        for keys, n in _summed(each()):
+            shards = (keys >> word_bits) // width
+            starts = np.flatnonzero(np.diff(shards, prepend=-1))
+            parts = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(keys)])]
+            yield pd.DataFrame({"shard": shards[starts].astype(np.int32), "gaps": [_packed(np.diff(keys[p], prepend=0)) for p in parts], "n": [_packed(n[p]) for p in parts]})
 
-    return texts.mapInPandas(count, "key long, n long")
+    return texts.mapInPandas(count, "shard int, gaps binary, n binary")
 
 
 def _write_followers(texts: DataFrame, model: NgramModel, name: str, n_contexts: int) -> Followers:
@@ -362,32 +408,43 @@ def _write_followers(texts: DataFrame, model: NgramModel, name: str, n_contexts:
     width = -(-n_contexts // n_shards)
     word_bits = (model.n_words + 1).bit_length()
 
-    def write(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        s = key[0]
-        keys = rows["key"].to_numpy()
-        order = np.argsort(keys)
-        keys, n = keys[order], rows["n"].to_numpy()[order]
-        context, word = keys >> word_bits, keys & ((1 << word_bits) - 1)
-        distinct, place = np.unique(word, return_inverse=True)
-        lower = model.base(model.counts_of(distinct))[place]
-        if name == "triples":
-            lower = model._in_order(model.pairs, model.words_of(context), word, lower)[0]
-        context = context - s * width
+    def write(batches):
+        shards = set()
+
+        def parts():
+            for rows in batches:
+                shards.update(rows["shard"])
+                yield from ((_unpacked(gaps).cumsum(), _unpacked(n)) for gaps, n in zip(rows["gaps"], rows["n"]))
+
+        keys, n = _merged_once(parts())
+        if not shards:
+            return
+        (s,) = shards
+        context = (keys >> word_bits) - s * width
         kinds, total = np.bincount(context, minlength=width), np.bincount(context, n, minlength=width)
+        del context
         backoff = np.where(kinds > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-        probability = (n - DISCOUNT) / total[context] + backoff[context] * 10**lower
+        followers, codes = np.empty(len(keys), np.uint32), np.empty(len(keys), np.uint16)
+        for at in range(0, len(keys), WEIGHED_KEYS):
+            part = slice(at, at + WEIGHED_KEYS)
+            context, word = keys[part] >> word_bits, keys[part] & ((1 << word_bits) - 1)
+            distinct, place = np.unique(word, return_inverse=True)
+            lower = model.base(model.counts_of(distinct))[place]
+            if name == "triples":
+                lower = model._in_order(model.pairs, model.words_of(context), word, lower)[0]
+            context -= s * width
+            followers[part] = word
+            codes[part] = _code(np.log10((n[part] - DISCOUNT) / total[context] + backoff[context] * 10**lower))
         pointers = GrowingPointers.build(np.concatenate([[0], np.cumsum(kinds)]))
-        values = (pointers.low, pointers.bits, pointers.ones, np.array([pointers.n_low]), word.astype(np.uint32), _code(np.log10(backoff)), _code(np.log10(probability)))
+        values = (pointers.low, pointers.bits, pointers.ones, np.array([pointers.n_low]), followers, _code(np.log10(backoff)), codes)
         for file, value in zip(FOLLOWER_FILES, values):
             _save(f"{model.folder}/{s}-{name}-{file}.npy", value)
-        return pd.DataFrame({"shard": [s], "size": [len(keys)]})
+        yield pd.DataFrame({"shard": [s], "size": [len(keys)]})
 
-    counted = _count_followers(texts, model, name, word_bits)
-    shard = F.expr(f"cast(shiftright(key, {word_bits}) div {width} AS int)")
     sizes = np.zeros(n_shards, np.int64)
-    # dealt by shard before the counts are added up, the rows move only once
-    summed = counted.withColumn("shard", shard).repartition("shard").groupBy("shard", "key").agg(F.sum("n").alias("n"))
-    for row in summed.groupBy("shard").applyInPandas(write, "shard int, size long").collect():
+    # dealt by their numbers, no two shards meet in one task
+    counted = _count_followers(texts, model, name, word_bits, width).repartitionById(n_shards, "shard")
+    for row in counted.mapInPandas(write, "shard int, size long").collect():
         sizes[row["shard"]] = row["size"]
     return Followers(name, width, sizes)
 
