@@ -186,12 +186,12 @@ class NgramModel:
         """log10 probability of each word after the word before it. contexts: sorted ids, -1 if not seen."""
         return self.following(self.pairs, contexts, words, base)[0]
 
-    def following(self, level: Followers, contexts: np.ndarray, words: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def following(self, level: Followers, contexts: np.ndarray, words: np.ndarray, lower: np.ndarray | None) -> tuple[np.ndarray | None, np.ndarray]:
         """log10 probability of each word after its context, and its number among the followers, -1 if it isn't one.
 
-        contexts: sorted, -1 if not seen. lower: log10 probability after the shorter context.
+        contexts: sorted, -1 if not seen. lower: log10 probability after the shorter context; without it only the numbers are found.
         """
-        out, numbers = lower.copy(), np.full(len(words), -1, np.int64)
+        out, numbers = None if lower is None else lower.copy(), np.full(len(words), -1, np.int64)
         for shard, part in self._by_shard(level.firsts, contexts):
             seen = np.flatnonzero(contexts[part] >= 0) + part.start
             if not len(seen) or not level.sizes[shard]:
@@ -222,8 +222,9 @@ class NgramModel:
                 active = active[above - below > 1]
             found = low < end
             found[found] = followers[low[found]] == wanted[found]
-            out[seen] -= backoffs[own] / CODES_PER_TEN
-            out[seen[found]] = -codes[low[found]].astype(np.float64) / CODES_PER_TEN
+            if out is not None:
+                out[seen] -= backoffs[own] / CODES_PER_TEN
+                out[seen[found]] = -codes[low[found]].astype(np.float64) / CODES_PER_TEN
             numbers[seen[found]] = low[found] + level.starts[shard]
         return out, numbers
 
@@ -236,6 +237,13 @@ class NgramModel:
         """log10 probability of each token of some texts after the one before it, and the number of that pair."""
         return self._in_order(self.pairs, _before(ids, lengths, self.start_id()), ids, base)
 
+    def pairs_of(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The number of the pair that each token of some texts makes with the one before it."""
+        contexts = _before(ids, lengths, self.start_id())
+        order, numbers = np.argsort(contexts), np.empty(len(ids), np.int64)
+        numbers[order] = self.following(self.pairs, contexts[order], ids[order], None)[1]
+        return numbers
+
     def after_two(self, ids: np.ndarray, lengths: np.ndarray, pairs: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """log10 probability of each token of some texts after the pair before it; the first has none."""
         return self._in_order(self.triples, _before(pairs, lengths, -1), ids, lower)[0]
@@ -389,7 +397,7 @@ def _count_followers(texts: DataFrame, model: NgramModel, name: str, word_bits:
                     if name == "pairs":
                         context = _before(ids, lengths, model.start_id())
                     else:
-                        context = _before(model.after_one(ids, lengths, np.zeros(len(ids)))[1], lengths, -1)
+                        context = _before(model.pairs_of(ids, lengths), lengths, -1)
                     seen = context >= 0
                     yield np.unique((context[seen] << word_bits) | ids[seen], return_counts=True)
 
