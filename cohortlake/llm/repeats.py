@@ -2,8 +2,9 @@
 
 A passage is repeated if so many words in a row are found in a second place. Each
 run of that many words is filed under the smallest hash of its k-grams, so equal
-runs are filed together. What is filed alone can't be repeated and is left out
-early. Around k-grams found in several places, the words of all places make up a
+runs are filed together. What is filed alone can't be repeated: only the keys of all
+places are counted, and no more is stored of places whose key is not found again.
+Texts are moved only if words are cut out of them. Around k-grams found in several places, the words of all places make up a
 reference shard: a suffix automaton is built of them, and each place is streamed
 through it to see how far its words match another place.
 """
@@ -18,14 +19,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.llm.common import broadcast_if_small, shuffle_partitions, stored, text_of
+from cohortlake.llm.common import MemberFilter, shuffle_partitions, stored, text_of
 
 WINDOW = 35
 GRAM = 18
 #: Shards of more places are divided further, run by run, so that none outgrows a task.
 SHARD_PLACES = 1000
-#: Keys, places or spans that are sent whole to every executor. A corpus has many of them, and the driver builds several such tables in a run.
-BROADCAST_ITEMS = 250_000
+#: Texts whose places are found before they are passed on.
+TEXTS_AT_ONCE = 500
 
 _BASE = 0x9E3779B97F4A7C15
 _UNBASE = pow(_BASE, -1, 1 << 64)
@@ -133,15 +134,32 @@ def _spans(ends: list[int], window: int) -> list[tuple[int, int]]:
     return spans
 
 
-def _file_places(texts: DataFrame) -> DataFrame:
+def _places(texts: pd.Series):
+    """The places of some texts at a time: the number of the first text, how many places each has, and all places."""
+    for start in range(0, len(texts), TEXTS_AT_ONCE):
+        found = [places_of(t.encode("utf-8", "replace").split()) for t in texts.iloc[start : start + TEXTS_AT_ONCE]]
+        yield start, [len(f[0]) for f in found], [np.concatenate(c) for c in zip(*found)]
+
+
+def _repeated_keys(texts: DataFrame) -> DataFrame:
+    """The keys that more than one place is filed under."""
+    def count(batches):
+        for batch in batches:
+            for _, _, (key, *_) in _places(batch["text"]):
+                keys, n = np.unique(key, return_counts=True)
+                yield pd.DataFrame({"key": keys, "n": n})
+
+    return texts.select("text").mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where("n > 1").select("key")
+
+
+def _file_places(texts: DataFrame, wanted: MemberFilter) -> DataFrame:
+    """The places whose key is wanted, and a few others."""
     def file(batches):
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.iloc[start : start + 500]
-                found = [places_of(t.encode("utf-8", "replace").split()) for t in part["text"]]
-                columns = [np.concatenate(c) for c in zip(*found)]
-                yield pd.DataFrame({"doc": np.repeat(part["doc"].to_numpy(), [len(f[0]) for f in found]), "key": columns[0], "run": columns[1],
-                                    "first": columns[2].astype(np.int32), "n": columns[3].astype(np.int32)})
+            for start, sizes, (key, run, first, n) in _places(batch["text"]):
+                doc = np.repeat(batch["doc"].to_numpy()[start : start + len(sizes)], sizes)
+                own = wanted.holds(key)
+                yield pd.DataFrame({"doc": doc[own], "key": key[own], "run": run[own], "first": first[own].astype(np.int32), "n": n[own].astype(np.int32)})
 
     return texts.mapInPandas(file, "doc long, key long, run long, first int, n int")
 
@@ -156,7 +174,8 @@ def _words_of_places(texts: DataFrame, wanted: DataFrame) -> DataFrame:
                 rows += [(p["key"], p["run"], p["large"], b" ".join(words[p["first"] : p["first"] + p["n"]])) for p in places]
             yield pd.DataFrame(rows, columns=["key", "run", "large", "words"])
 
-    return texts.join(broadcast_if_small(wanted, BROADCAST_ITEMS, "places"), "doc").select("text", "places").mapInPandas(cut, "key long, run long, large boolean, words binary").dropDuplicates(["key", "run"])
+    texts = texts.where(MemberFilter(wanted.select("doc")).column("doc"))
+    return texts.join(wanted, "doc").select("text", "places").mapInPandas(cut, "key long, run long, large boolean, words binary").dropDuplicates(["key", "run"])
 
 
 def _match_shards(shards: DataFrame) -> DataFrame:
@@ -196,13 +215,11 @@ def _match_large(places: DataFrame) -> DataFrame:
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(doc, spans) for texts (doc, text) with passages that occur again; texts that repeat have the same doc."""
-    places = stored(_file_places(texts), "repeat_places")
-    several = stored(places.groupBy("key").count().where("count > 1").select("key"), "repeat_keys")
-    places = stored(places.join(broadcast_if_small(several, BROADCAST_ITEMS), "key"), "repeat_candidates")
+    places = stored(_file_places(texts, MemberFilter(stored(_repeated_keys(texts), "repeat_keys"))), "repeat_places")
     runs = places.groupBy("key", "run").agg(F.count("*").alias("times"), F.min(F.struct("doc", "first", "n")).alias("place"))
     runs = stored(runs, "repeat_runs")
     kinds = stored(runs.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1"), "repeat_shards")
-    wanted = runs.join(broadcast_if_small(kinds, BROADCAST_ITEMS), "key").groupBy(F.col("place.doc").alias("doc")).agg(
+    wanted = runs.join(kinds, "key").groupBy(F.col("place.doc").alias("doc")).agg(
         F.collect_list(F.struct("key", "run", (F.col("kinds") > SHARD_PLACES).alias("large"), "place.first", "place.n")).alias("places"))
     words = stored(_words_of_places(texts, stored(wanted, "repeat_wanted")), "repeat_words")
     whole = runs.where("times > 1").select("key", "run", F.lit(0).alias("start"), F.col("place.n").alias("end"))
@@ -235,4 +252,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode("utf-8", "replace")))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
-    return texts.join(broadcast_if_small(spans, BROADCAST_ITEMS, "spans"), "doc", "left").select("doc_id", remove("text", "spans").alias("r")).select("doc_id", "r.*")
+    repeating = MemberFilter(spans.select("doc")).column("doc")
+    others = texts.where(~repeating).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    found = texts.where(repeating).join(spans, "doc", "left").unionByName(others)
+    return found.select("doc_id", remove("text", "spans").alias("r")).select("doc_id", "r.*")
