@@ -204,9 +204,13 @@ class SharedCodec:
         self.key = hashlib.sha256(vocabulary.encode()).hexdigest()
         self.vocabulary = context.broadcast(vocabulary)
 
+    def build(self) -> BytePairCodec:
+        """A codec that isn't kept for later tasks."""
+        return BytePairCodec(self.vocabulary.value)
+
     def get(self) -> BytePairCodec:
         if self.key not in self._built:
-            self._built[self.key] = BytePairCodec(self.vocabulary.value)
+            self._built[self.key] = self.build()
         return self._built[self.key]
 
 
@@ -225,14 +229,16 @@ def with_token_ids(docs: DataFrame, codec: SharedCodec, text: str = "text", ids:
     """docs with the packed token ids of each text in place of the text; a null text has none.
 
     Texts are encoded and passed on a few at a time, so that a task never holds the
-    tokens of a whole batch. An earlier column named ``ids`` is replaced.
+    tokens of a whole batch. The codec and all that it remembers go when the task
+    ends, as the same Python process may serve other steps for long. An earlier
+    column named ``ids`` is replaced.
     """
     docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != ids.lower()]).withColumn(text, F.col(text).cast("string"))
     place = docs.columns.index(text)
     schema = StructType([StructField(ids, BinaryType()) if i == place else f for i, f in enumerate(docs.schema.fields)])
 
     def encode(batches):
-        own = codec.get()
+        own = codec.build()
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)

@@ -29,7 +29,8 @@ DIMENSIONS = 64
 NEIGHBOURS = 15
 #: Similarities are raised to this power before they weigh a vote.
 SHARPNESS = 8
-BLOCK = 1024
+#: Texts compared with all examples at once. Each takes 16 bytes an example, and a Python process keeps much of what it once took.
+BLOCK = 128
 
 #: Characters of one kind; all others, letters with accents included, are of kind 0.
 KINDS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "\n", " \t\r\v\f", ".,;:", "!?", "|/\\_", "\"'()-", "<>{}[]=", "#$%&*@^~`+")

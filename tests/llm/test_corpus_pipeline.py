@@ -47,3 +47,16 @@ def test_tokens_take_the_place_of_texts(spark):
     assert [bytes(r.token_ids) for r in found] == [codec.encode(t or "").tobytes() for t in texts]
     assert [(r.doc_id, r.day, r.n_tokens) for r in found] == [(d, day, len(codec.encode(t or ""))) for d, t, day, _, _ in rows]
     assert corpus_pipeline.add_tokens(spark, docs.limit(0), "").count() == 0
+
+
+def test_no_codec_is_left_after_tokens_are_added(spark):
+    codec = bpe.SharedCodec(spark.sparkContext, bpe.read_vocabulary() + "\n")
+    docs = spark.createDataFrame([(_text(i),) for i in range(40)], "text string").repartition(4)
+    assert bpe.with_token_ids(docs, codec).where("length(token_ids) > 0").count() == 40
+    key = codec.key
+
+    def left(batches):
+        for batch in batches:
+            yield batch.assign(id=int(key in bpe.SharedCodec._built))
+
+    assert spark.range(40).repartition(4).mapInPandas(left, "id long").where("id > 0").count() == 0
