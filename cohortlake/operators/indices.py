@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cohortlake.functions.columns import ISO_DATE_PATTERN, parse_lake_path
 from cohortlake.operators.documents import children, shape
 from cohortlake.session import run_folder
-from cohortlake.sources.lake_tables import replace_partitions, write_table
+from cohortlake.sources.lake_tables import brought_together, replace_partitions, write_table
 
 log = logging.getLogger(__name__)
 
@@ -236,6 +236,8 @@ def infer_field_mapping(docs: DataFrame, templates: DataFrame, rules: dict | Non
     ``templates``: ``(_index, template)``.
     """
     rules = rules or TEMPLATE_RULES
+    # stored documents are small for the work that they take, so few files would mean few tasks
+    docs = brought_together(docs.select("_index", "doc"))
     leaves = leaf_fields(docs).select("_index", "path", json_type(F.col("value")).alias("jt")).filter(F.col("jt") != "null")
     # counted by type first: each task sends one row for a path and type, however many documents it has read
     by_type = leaves.groupBy("_index", "path", "jt").agg(F.count(F.lit(1)).alias("n"))

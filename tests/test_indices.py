@@ -105,3 +105,18 @@ def test_field_conflicts_and_counts(spark):
     templates = spark.createDataFrame([("i", None)], "_index string, template string")
     got = {r["path"]: (r["type"], r["conflict"], r["n_values"]) for r in idx.infer_field_mapping(docs, templates).collect()}
     assert got == {"a": ("text+keyword", True, 2), "d": ("date", False, 2), "l.k": ("long", False, 2)}
+
+
+def test_fields_of_documents_in_one_file_are_typed_by_several_tasks(spark, monkeypatch):
+    tasks = []
+    leaves = idx.leaf_fields
+
+    def watched(docs):
+        tasks.append(docs.select(F.spark_partition_id()).distinct().count())
+        return leaves(docs)
+
+    monkeypatch.setattr(idx, "leaf_fields", watched)
+    docs = spark.range(400).coalesce(1).select(F.lit("a").alias("_index"), F.parse_json(F.concat(F.lit('{"n": '), "id", F.lit("}"))).alias("doc"))
+    found = idx.infer_field_mapping(docs, spark.createDataFrame([("a", None)], "_index string, template string"))
+    assert [(r.path, r.type, r.n_values) for r in found.collect()] == [("n", "long", 400)]
+    assert tasks[0] > 1
