@@ -22,6 +22,8 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
@@ -60,19 +62,32 @@ def tokens_of(text: str) -> list[bytes]:
     return [*text.encode("utf-8", "replace").lower().split(), b""]
 
 
+def word_blocks(texts):
+    """For texts in blocks: the hashes of their different tokens in order, each token's place among them, and how many tokens each text has.
+
+    Tokens are those of ``tokens_of``; each different one of a block is hashed once.
+    """
+    texts = pa.array(texts, pa.large_string(), from_pandas=True).fill_null("")
+    sizes = np.cumsum(pc.binary_length(texts).to_numpy())
+    starts = np.flatnonzero(np.diff(sizes // BLOCK_BYTES, prepend=-1))
+    space = pa.scalar(" ", pa.large_string())
+    for start, stop in zip(starts, [*starts[1:], len(texts)]):
+        # what follows the added space is the end; other empty words come from space before the first word
+        parts = pc.ascii_split_whitespace(pc.binary_join_element_wise(pc.ascii_lower(texts[start:stop]), pa.scalar("", pa.large_string()), space))
+        found, ends = pc.dictionary_encode(parts.flatten()), parts.offsets.to_numpy()
+        words, place = found.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist(), found.indices.to_numpy()
+        kept = place != words.index(b"")
+        kept[ends[1:] - 1] = True
+        hashes = _hashes(words)
+        order = np.argsort(hashes)
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        yield hashes[order], rank[place[kept]], np.add.reduceat(kept, ends[:-1], dtype=np.int64)
+
+
 def hashed_blocks(texts):
     """For texts in blocks: the hashes of all tokens, and how many tokens each text has."""
-    words, counts, size = [], [], 0
-    for text in texts:
-        found = tokens_of(text or "")
-        words += found
-        counts.append(len(found))
-        size += len(text or "")
-        if size >= BLOCK_BYTES:
-            yield _hashes(words), np.array(counts)
-            words, counts, size = [], [], 0
-    if counts:
-        yield _hashes(words), np.array(counts)
+    return ((hashes[place], lengths) for hashes, place, lengths in word_blocks(texts))
 
 
 def _hashes(words: list[bytes]) -> np.ndarray:

@@ -30,6 +30,33 @@ def test_pruned_search_equals_scoring_everything():
         assert np.allclose([x for _, x in got], [x for _, x in want])
 
 
+def test_queries_answered_together_find_the_best_of_all_shares(monkeypatch):
+    """Frequent words in the matrix and rare ones in lists; what one share finds spares the next one blocks."""
+    monkeypatch.setattr(s, "MOST_FREQUENT", 20)
+    rng = random.Random(6)
+    vocabulary = [f"w{i}" for i in range(300)]
+    texts = [" ".join(rng.choices(vocabulary, [1 / (i + 1) for i in range(300)], k=rng.randint(0, 60))) for _ in range(2000)]
+    texts[1500:1520] = texts[:20]
+    words = np.sort(next(s.hashed_blocks([" ".join(vocabulary)]))[0][:-1])
+    idf = np.linspace(0.1, 3, len(words))
+    queries = [np.array(rng.sample(range(300), rng.randint(1, 80))) for _ in range(150)]
+    least, found, scores = np.zeros(len(queries)), [[] for _ in queries], np.zeros((len(queries), len(texts)))
+    for start in (0, 1000):
+        index = s.Index(texts[start : start + 1000], words, idf, 30.0)
+        lists = index.lists
+        for q, query in enumerate(queries):
+            for w in query:
+                docs, own = lists.get(int(w), (np.zeros(0, int), np.zeros(0)))
+                scores[q, docs + start] += own
+        for q, place, score in zip(*index.search_all(queries, least)):
+            found[q].append((-score, place + start))
+    second = sum(d >= 1000 for own in found for _, d in own)
+    assert second < sum(map(len, found)) - second
+    for q, own in enumerate(scores):
+        best = np.argsort(-own, kind="stable")[:10]
+        assert sorted(found[q])[:10] == [(-own[d], d) for d in best if own[d] > 0]
+
+
 def test_search_with_odd_rows(spark):
     rows = [(1, "red fox jumps"), (2, "red fox"), (2, "red fox"), (None, "red deer"), (3, None), (4, ""), (5, "blue whale " * 50)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
