@@ -67,13 +67,13 @@ def word_blocks(texts):
 
     Tokens are those of ``tokens_of``; each different one of a block is hashed once.
     """
-    texts = pa.array(texts, pa.large_string(), from_pandas=True).fill_null("")
-    sizes = np.cumsum(pc.binary_length(texts).to_numpy())
+    sizes = np.cumsum([len(text or "") for text in texts], dtype=np.int64)
     starts = np.flatnonzero(np.diff(sizes // BLOCK_BYTES, prepend=-1))
     space = pa.scalar(" ", pa.large_string())
-    for start, stop in zip(starts, [*starts[1:], len(texts)]):
+    for start, stop in zip(starts, [*starts[1:], len(sizes)]):
         # what follows the added space is the end; other empty words come from space before the first word
-        parts = pc.ascii_split_whitespace(pc.binary_join_element_wise(pc.ascii_lower(texts[start:stop]), pa.scalar("", pa.large_string()), space))
+        lower = pc.ascii_lower(pa.array(texts[start:stop], pa.large_string(), from_pandas=True).fill_null(""))
+        parts = pc.ascii_split_whitespace(pc.binary_join_element_wise(lower, pa.scalar("", pa.large_string()), space))
         found, ends = pc.dictionary_encode(parts.flatten()), parts.offsets.to_numpy()
         words, place = found.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist(), found.indices.to_numpy()
         kept = place != words.index(b"")
@@ -95,6 +95,22 @@ def _hashes(words: list[bytes]) -> np.ndarray:
     return np.maximum(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)), np.uint64(1))
 
 
+#: For each byte and n: where its n-th one is, counted from the lowest bit.
+ONES_IN_BYTE = np.array([([i for i in range(8) if byte >> i & 1] + [0] * 8)[:8] for byte in range(256)], np.int64)
+#: A one in each byte of 64 bits, and the highest bit of each.
+EACH_BYTE, HIGHEST_BITS = np.uint64(0x0101010101010101), np.uint64(0x8080808080808080)
+
+
+def _place_of_one(words: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Where the one with ``rank`` ones below it is in each 64-bit word."""
+    # the ones in each byte and all lower bytes, in that byte
+    upto = np.bitwise_count(words.view(np.uint8)).view(np.uint64) * EACH_BYTE
+    rank = rank.astype(np.uint64)
+    lower = np.bitwise_count(((rank * EACH_BYTE | HIGHEST_BITS) - upto) & HIGHEST_BITS).astype(np.uint64) * np.uint64(8)
+    rank -= (upto << np.uint64(8)) >> lower & np.uint64(255)
+    return ONES_IN_BYTE[words >> lower & np.uint64(255), rank] + lower.astype(np.int64)
+
+
 class GrowingPointers:
     """An Elias-Fano sequence: low bits as they are, high bits as the gaps between ones in a bit vector."""
 
@@ -117,14 +133,7 @@ class GrowingPointers:
     def __getitem__(self, i: np.ndarray) -> np.ndarray:
         """The values at places i."""
         word = np.searchsorted(self.ones, i, "right") - 1
-        rank, rest, at = i - self.ones[word], self.bits[word], np.zeros(len(i), np.int64)
-        for width in (32, 16, 8, 4, 2, 1):
-            below = np.bitwise_count(rest & np.uint64((1 << width) - 1)).astype(np.int64)
-            up = rank >= below
-            rank = np.where(up, rank - below, rank)
-            rest = np.where(up, rest >> np.uint64(width), rest)
-            at += width * up
-        high = word * 64 + at - i
+        high = word * 64 + _place_of_one(self.bits[word], i - self.ones[word]) - i
         return (high << self.n_low) | self.low[i].astype(np.int64) if self.n_low else high
 
 
@@ -254,25 +263,33 @@ class NgramModel:
 
     def pairs_of(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The number of the pair that each token of some texts makes with the one before it."""
-        contexts = _before(ids, lengths, self.start_id())
-        order, numbers = np.argsort(contexts), np.empty(len(ids), np.int64)
-        numbers[order] = self.following(self.pairs, contexts[order], ids[order], None)[1]
-        return numbers
+        return self._in_order(self.pairs, _before(ids, lengths, self.start_id()), ids, None)[1]
 
     def after_two(self, ids: np.ndarray, lengths: np.ndarray, pairs: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """log10 probability of each token of some texts after the pair before it; the first has none."""
         return self._in_order(self.triples, _before(pairs, lengths, -1), ids, lower)[0]
 
-    def _in_order(self, level: Followers, contexts: np.ndarray, words: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """As ``following``, for contexts in any order."""
-        order = np.argsort(contexts)
-        out, numbers = np.empty(len(words)), np.empty(len(words), np.int64)
-        out[order], numbers[order] = self.following(level, contexts[order], words[order], lower[order])
+    def _in_order(self, level: Followers, contexts: np.ndarray, words: np.ndarray, lower: np.ndarray | None) -> tuple[np.ndarray | None, np.ndarray]:
+        """As ``following``, for contexts in any order; a word that comes again after the same context is looked up once."""
+        out, numbers = None if lower is None else lower.copy(), np.full(len(words), -1, np.int64)
+        seen = np.flatnonzero(contexts >= 0)
+        keys = (contexts[seen] << (self.n_words + 1).bit_length()) + words[seen] + 1
+        order = np.argsort(keys)
+        keys, seen = keys[order], seen[order]
+        starts = np.flatnonzero(np.diff(keys, prepend=-1))
+        repeats, first = np.diff(np.append(starts, len(keys))), seen[starts]
+        values, found = self.following(level, contexts[first], words[first], None if lower is None else lower[first])
+        numbers[seen] = np.repeat(found, repeats)
+        if out is not None:
+            out[seen] = np.repeat(values, repeats)
         return out, numbers
 
     def score(self, hashes: np.ndarray, lengths: np.ndarray) -> pd.DataFrame:
         """Token counts and scores of texts given as token hashes."""
-        distinct, place = np.unique(hashes, return_inverse=True)
+        return self.score_block(*np.unique(hashes, return_inverse=True), lengths)
+
+    def score_block(self, distinct: np.ndarray, place: np.ndarray, lengths: np.ndarray) -> pd.DataFrame:
+        """The same for a block of ``word_blocks``."""
         ids, counts = self.words(distinct)
         of_token, own, ids = self.base(counts)[place], counts[place] > 0, ids[place]
         after_one, pairs = self.after_one(ids, lengths, of_token)
@@ -368,8 +385,8 @@ def _count_words(texts: DataFrame) -> DataFrame:
     def count(batches):
         def each():
             for batch in batches:
-                for hashes, lengths in hashed_blocks(batch["text"]):
-                    yield np.unique(np.concatenate([hashes, np.full(len(lengths), START)]), return_counts=True)
+                for distinct, place, lengths in word_blocks(batch["text"]):
+                    yield np.append(distinct, START), np.append(np.bincount(place, minlength=len(distinct)), len(lengths))
 
         for hashes, n in _summed(each()):
             for i in range(0, len(hashes), 500_000):
@@ -406,8 +423,7 @@ def _count_followers(texts: DataFrame, model: NgramModel, name: str, word_bits:
     def count(batches):
         def each():
             for batch in batches:
-                for hashes, lengths in hashed_blocks(batch["text"]):
-                    distinct, place = np.unique(hashes, return_inverse=True)
+                for distinct, place, lengths in word_blocks(batch["text"]):
                     ids = model.words(distinct)[0][place]
                     if name == "pairs":
                         context = _before(ids, lengths, model.start_id())
@@ -499,7 +515,7 @@ def ngram_score(model: NgramModel, text: Column, spark) -> Column:
 
     @F.pandas_udf("n_tokens long, n_known long, base_score double, score double")
     def scored(texts: pd.Series) -> pd.DataFrame:
-        parts = [shared.value.score(hashes, lengths) for hashes, lengths in hashed_blocks(texts)]
+        parts = [shared.value.score_block(*block) for block in word_blocks(texts)]
         return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({"n_tokens": [], "n_known": [], "base_score": [], "score": []})
 
     return scored(text)

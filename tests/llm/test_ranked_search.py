@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 
+from cohortlake.llm import ngram_model
 from cohortlake.llm import search as s
 
 
@@ -80,3 +81,14 @@ def test_a_long_query_is_searched_with_all_its_words(spark, monkeypatch):
     for size in (s.QUERY_BLOCK_WORDS, 50):
         monkeypatch.setattr(s, "QUERY_BLOCK_WORDS", size)
         assert [(r.query_id, r["rank"], r.doc_id) for r in s.search(docs, queries).orderBy("query_id", "rank").collect()] == want
+
+
+def test_each_different_word_is_hashed_once(monkeypatch):
+    """Space of all kinds, blank and missing texts give the same tokens as taking each text apart alone."""
+    texts = ["", None, " \t", " Aa  aa\x0bÉ\x1c ", "aa\x85b\xa0c\r\n", "aa " * 50]
+    tokens = [ngram_model.tokens_of(t or "") for t in texts]
+    want, hashed, plain = ngram_model._hashes(sum(tokens, [])), [], ngram_model._hashes
+    monkeypatch.setattr(ngram_model, "_hashes", lambda words: hashed.extend(words) or plain(words))
+    ((hashes, lengths),) = ngram_model.hashed_blocks(texts)
+    assert (hashes == want).all() and lengths.tolist() == [len(t) for t in tokens]
+    assert sorted(hashed) == sorted(set(sum(tokens, [])))
